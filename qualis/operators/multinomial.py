@@ -172,7 +172,7 @@ def score_rows(rows: DataFrame, models: ModelSet, grid: list[float], keys: list[
         F.array(*[F.array(*[score(g, c) for c in range(K)]) for g in range(G)]).alias("scores"))
     return scored.select(
         *keys, "model", "copies", "scores",
-        F.transform("scores", softmax).alias("probabilities"),
+        softmax(F.col("scores")).alias("probabilities"),
         F.transform("scores", argmax).alias("prediction_index"))
 
 
@@ -182,10 +182,15 @@ def argmax(scores: Column) -> Column:
 
 
 def softmax(scores: Column) -> Column:
-    m = F.array_max(scores)
-    ex = F.transform(scores, lambda s: F.exp(s - m))
-    z = F.aggregate(ex, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(ex, lambda e: e / z)
+    """Softmax of each inner array of ``array<array<double>>``.
+
+    Lambdas refer only to their own arguments so that the maxima and sums are
+    computed once per array, not once per element.
+    """
+    top = F.transform(scores, lambda s: F.array_max(s))
+    ex = F.zip_with(scores, top, lambda s, m: F.transform(s, lambda x: F.exp(x - m)))
+    z = F.transform(ex, lambda e: F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x))
+    return F.zip_with(ex, z, lambda e, t: F.transform(e, lambda x: x / t))
 
 
 def log_theta_table(models: ModelSet, labels: DataFrame, a: float = 1.0, model: int = FULL_MODEL) -> DataFrame:

@@ -1,0 +1,54 @@
+"""Bounded-memory summaries: heavy hitters by merged Misra-Gries counters.
+
+Each task folds its token batches into at most ``k`` counters (counts are
+added, then the ``(k+1)``-th largest count is subtracted from every counter
+and non-positive ones are dropped).  Task summaries are merged the same way
+on Spark's side.  An estimate never exceeds the true count and falls short by
+at most ``T / (k + 1)`` for ``T`` tokens in total.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        for pdf in batches:
+            toks = pdf["tokens"].explode().dropna()
+            if toks.empty:
+                continue
+            acc = _reduce(acc.add(toks.value_counts(), fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"term": acc.index.astype(str), "c": acc.values.astype("int64")})
+    return run
+
+
+def heavy_hitters(tokens: DataFrame, k: int, report_fraction: float) -> DataFrame:
+    """``(term, est_count)`` for terms whose estimate reaches ``report_fraction`` of all tokens.
+
+    ``tokens`` has one ``array<string>`` column ``tokens``.  Memory per task is
+    ``O(k)`` counters plus one Arrow batch.
+    """
+    per_task = tokens.select("tokens").mapInPandas(_summaries(k), "term string, c long")
+    merged = per_task.groupBy("term").agg(F.sum("c").alias("c"))
+    # The merged table holds at most k rows per task; the (k+1)-th largest count is a small top-k.
+    cut = merged.orderBy(F.desc("c")).limit(k + 1).agg(
+        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut"))
+    total = tokens.agg(F.sum(F.size("tokens")).alias("T"))
+    est = merged.crossJoin(F.broadcast(cut)).select("term", (F.col("c") - F.col("cut")).alias("est"))
+    return (est.crossJoin(F.broadcast(total))
+            .where(F.col("est") >= F.lit(report_fraction) * F.col("T"))
+            .select("term", F.col("est").cast("double").alias("est_count")))

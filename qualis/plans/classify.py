@@ -138,6 +138,21 @@ def classify_questions(spark: SparkSession, tables_dir: str, stop: str = "file",
     return out
 
 
+def classify_questions_no_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned job with tokens only: no stop word is removed."""
+    return classify_questions(spark, tables_dir, stop="none")
+
+
+def classify_questions_seven_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned job with the seven-word inline stop list."""
+    return classify_questions(spark, tables_dir, stop="seven")
+
+
+def classify_questions_stemmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned job with every remaining token replaced by its English stem."""
+    return classify_questions(spark, tables_dir, stem=True)
+
+
 def tune_smoothing(spark: SparkSession, tables_dir: str, grid: list | None = None) -> DataFrame:
     fit = fit_and_score(spark, tables_dir, grid=grid)
     return fold_scores(fit).select("smoothing", "f1_fold0", "f1_fold1", "f1_fold2", "mean_f1", "chosen")
