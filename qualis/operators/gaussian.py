@@ -37,14 +37,14 @@ def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
     bags = train.select("label", F.explode(term_bag(F.col("tokens"))).alias("e"))
     sums = bags.groupBy("label", F.col("e.term").alias("term")).agg(
         F.sum("e.tf").cast("double").alias("s1"), F.sum(F.col("e.tf") * F.col("e.tf")).cast("double").alias("s2"))
-    N = labels.agg(F.sum("n").alias("N"))
-    overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2")).crossJoin(F.broadcast(N))
-    eps = overall.agg((F.lit(1e-9) * F.max(F.col("a2") / F.col("N") - F.pow(F.col("a1") / F.col("N"), 2))).alias("eps"))
+    total = labels.agg(F.sum("n").alias("n_all"))
+    overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2")).crossJoin(F.broadcast(total))
+    eps = overall.agg((F.lit(1e-9) * F.max(F.col("a2") / F.col("n_all") - F.pow(F.col("a1") / F.col("n_all"), 2))).alias("eps"))
     # Every (class, term) pair, zeros included: classes are few (checked when indexed).
     grid = vocab.select("term").crossJoin(lab)
-    model = (grid.join(sums, ["label", "term"], "left").crossJoin(F.broadcast(N)).crossJoin(F.broadcast(eps))
+    model = (grid.join(sums, ["label", "term"], "left").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(eps))
              .select("label", F.col("class_index").cast("int"), "term",
-                     (F.col("n") / F.col("N")).alias("prior"),
+                     (F.col("n") / F.col("n_all")).alias("prior"),
                      (F.coalesce("s1", F.lit(0.0)) / F.col("n")).alias("mean"),
                      (F.coalesce("s2", F.lit(0.0)) / F.col("n")
                       - F.pow(F.coalesce("s1", F.lit(0.0)) / F.col("n"), 2) + F.col("eps")).alias("variance")))

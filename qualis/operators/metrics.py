@@ -43,22 +43,24 @@ def weighted_metrics(confusion: DataFrame, keys: list[str], label: str = "label"
     )
 
 
-def area_under_roc(scored: DataFrame, score: str, positive: Column, weight: str | None = None) -> DataFrame:
-    """ROC area: P(random positive scores above random negative), ties counting one half.
+def area_under_roc(scored: DataFrame, score: str, positive: Column, weight: str | None = None,
+                   keys: list[str] | None = None) -> DataFrame:
+    """ROC area per ``keys`` group: P(random positive scores above random negative), ties half.
 
     Computed from counts per distinct score: for each score value the
-    negatives strictly below it come from a running sum over the sorted
-    distinct scores.  Only the table of distinct scores is ordered globally.
+    negatives strictly below it come from a running sum over that group's
+    distinct scores, so only the small table of distinct scores is ordered.
     Null when either class is empty.
     """
     from pyspark.sql import Window
+    keys = keys or []
     w = F.col(weight) if weight else F.lit(1)
-    per_score = scored.groupBy(F.col(score).alias("score")).agg(
+    per_score = scored.groupBy(*keys, F.col(score).alias("score")).agg(
         F.sum(F.when(positive, w).otherwise(0)).alias("pos"),
         F.sum(F.when(~positive, w).otherwise(0)).alias("neg"))
-    below = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return ranked.agg(
+    return ranked.groupBy(*keys).agg(
         F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
                F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).cast("double")
                / (F.sum("pos").cast("double") * F.sum("neg"))).alias("area_under_roc"))

@@ -41,11 +41,13 @@ class Fitted:
 
 def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem: bool = False,
                   grid: list | None = None, folds: int = 3, log: StageLog | None = None,
-                  extra_keys: list | None = None) -> Fitted:
+                  extra_keys: list | None = None, random_fold_seed: int | None = None) -> Fitted:
     """Fit every model of the grid search and score all rows in one pass.
 
     ``folds = 1`` skips cross-validation: only the full model is fitted and
-    only validation rows are scored.
+    only validation rows are scored.  ``random_fold_seed`` draws folds at
+    random (``rand(seed)``) instead of by id hash; the training rows are then
+    materialized once so counting and scoring see the same draw.
     """
     grid = list(NB.GRID if grid is None else grid)
     log = log or StageLog()
@@ -56,6 +58,8 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
         K = labels.count()
     with log.stage("count_terms"):
         train = NB.labelled_training(docs, labels, folds)
+        if random_fold_seed is not None:
+            train = materialize(train.withColumn("fold", F.floor(F.rand(random_fold_seed) * folds).cast("int")))
         counts = materialize(NB.fold_class_term_counts(train))
     with log.stage("build_vocabulary"):
         vocab = NB.vocabulary_from_counts(counts, FT.MAX_VOCABULARY)
@@ -231,3 +235,57 @@ def top_terms_per_class(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     return (top.join(F.broadcast(totals), "label_index").join(F.broadcast(lab), "label_index")
             .select("label", F.col("rank").cast("int"), "term", F.col("count").cast("bigint"),
                     (F.col("count") / F.col("T_c")).alias("share")))
+
+
+def cross_validate_random_folds(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
+    """Smoothing tuned on three folds drawn at random, as a library cross-validator draws them.
+
+    The seed defaults to a per-process value, so folds (and scores) change
+    from one process to the next; pass ``seed`` to repeat a draw.
+    """
+    if seed is None:
+        seed = hash("CrossValidator") & 0x7FFFFFFF
+    fit = fit_and_score(spark, tables_dir, random_fold_seed=seed)
+    return fold_scores(fit).select("smoothing", "f1_fold0", "f1_fold1", "f1_fold2", "mean_f1", "chosen")
+
+
+def random_split_dataset(spark: SparkSession, tables_dir: str, seed: int = 1234) -> DataFrame:
+    """The library's seeded 70/30 ``randomSplit`` of stored training rows: ``Id, side``.
+
+    Unlike the id-hash split, which rows fall on each side depends on how the
+    table is partitioned.
+    """
+    from qualis.sources.tables import read_table
+    rows = read_table(spark, tables_dir, "train_questions")
+    a, b = rows.randomSplit([0.7, 0.3], seed)
+    return (a.select("Id", F.lit("train").alias("side"))
+            .unionByName(b.select("Id", F.lit("test").alias("side"))))
+
+
+def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None = None, folds: int = 3) -> DataFrame:
+    """Split labelled training rows 70/30 by id hash, tune smoothing by ROC area on the 70%, score the 30%.
+
+    Vocabulary and label index come from all labelled training rows; the fold
+    models and the final model are fitted on the 70% part only.
+    """
+    from qualis.functions.hashing import holdout_side
+    grid = list(NB.GRID if grid is None else grid)
+    docs = FT.load_documents(spark, tables_dir, "ascii", "file", split="train")
+    labels = materialize(FT.frequency_label_index(docs))
+    K = labels.count()
+    every = NB.labelled_training(docs, labels, folds).withColumn("side", holdout_side(F.col("Id")))
+    vocab = NB.vocabulary_from_counts(materialize(NB.fold_class_term_counts(every)), FT.MAX_VOCABULARY)
+    part = every.where(F.col("side") == "train")
+    models = NB.ModelSet(materialize(NB.fold_class_term_counts(part)), part, vocab, K, folds)
+    rows = every.withColumn("model", F.when(F.col("side") == "train", F.col("fold")).otherwise(F.lit(NB.FULL_MODEL)))
+    scored = materialize(NB.score_rows(rows.select(*KEYS, "model", "tokens"), models, grid, KEYS))
+    at = _at_grid(scored)
+    positive = F.col("label_index") != 0
+    cv = M.area_under_roc(at.where(F.col("model") >= 0), "pred", positive, "copies", ["g", "model"])
+    mean = cv.groupBy("g").agg((F.sum(F.coalesce("area_under_roc", F.lit(0.0))) / folds).alias("m"))
+    best = mean.agg(F.min_by("g", F.struct(-F.col("m"), F.col("g"))).alias("g")).collect()[0]["g"]
+    held = at.where((F.col("model") == NB.FULL_MODEL) & (F.col("g") == best))
+    auc = M.area_under_roc(held, "pred", positive, "copies")
+    acc = held.agg((F.sum(F.when(F.col("pred") == F.col("label_index"), F.col("copies")).otherwise(0))
+                    / F.sum("copies")).alias("accuracy"))
+    return auc.crossJoin(acc).select(F.lit(float(grid[best])).alias("smoothing"), "area_under_roc", "accuracy")
