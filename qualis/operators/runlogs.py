@@ -126,7 +126,7 @@ def process_usage(processes: DataFrame, runs: DataFrame) -> DataFrame:
     """Python and Java processes with uptime, CPU time and memory in GiB of host memory."""
     kept = processes.where(F.col("name").contains("python") | F.col("name").contains("java"))
     host = runs.select("run_id", "mem_total_gib")
-    uptime = F.timestampdiff("MICROSECOND", F.col("created_at"), F.col("sampled_at")) / 1e6
+    uptime = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("sampled_at")) / 1e6
     return (kept.join(host, "run_id", "left")
             .select("path", "pos", "run_id", "pid", "name", uptime.alias("uptime_s"), "cpu_time_s", "cpu_pct",
                     "threads", (F.col("mem_total_gib") * F.col("mem_pct") / 100).alias("mem_gib"),

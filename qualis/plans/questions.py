@@ -225,7 +225,7 @@ def late_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions created before some question with a smaller Id, with the lag in seconds."""
     q = distinct_questions(spark, tables_dir).select("split", "Id", "CreationDate")
     prior = max_before(q, "Id", "CreationDate", "latest_before")
-    lag = F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("CreationDate").cast("timestamp"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("CreationDate"), F.col("latest_before"))
     return (prior.where(F.col("latest_before") > F.col("CreationDate"))
             .select("split", "Id", "CreationDate", (lag / 1e6).alias("lag_s")))
 

@@ -66,7 +66,7 @@ def stream_score_questions(spark: SparkSession, tables_dir: str, out_dir: str |
 def stream_stage_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "stream_stage_log_files")
     stages = J.stage_log_files(spark, table_stream(spark, tables_dir, "stage_logs"), out_dir)
-    return stages.select("run_id", "stage_pos", "stage", "duration_s", "before", "after")
+    return stages.select("run_id", "stage_pos", "stage", "duration_s")
 
 
 def stream_process_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if hasattr(v, "asDict"):
