@@ -285,5 +285,5 @@ def compare_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.col("shared").alias("shared_terms"), F.col("empty_a").alias("questions_without_tokens")),
         F.struct(F.lit("unicode").alias("profile"), F.col("tok_u").alias("tokens"), F.col("terms_u").alias("terms"),
                  F.col("shared").alias("shared_terms"), F.col("empty_u").alias("questions_without_tokens")))).alias("r")
-    ).select(F.col("r.profile"), F.col("r.tokens").cast("bigint"), F.col("r.terms").cast("bigint"),
-             F.col("r.shared_terms").cast("bigint"), F.col("r.questions_without_tokens").cast("bigint"))
+    ).select(F.col("r.profile").alias("profile"),
+             *[F.col(f"r.{c}").cast("bigint").alias(c) for c in ("tokens", "terms", "shared_terms", "questions_without_tokens")])
