@@ -47,7 +47,8 @@ def ascii_documents(rows: DataFrame, stop: list[str] | None, stem: bool = False)
     tokens = T.ascii_tokens(T.question_text())
     if stop:
         tokens = T.drop_words(tokens, stop)
-    out = rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"))
+    extra = ["copies"] if "copies" in rows.columns else []
+    out = rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra)
     if stem:
         from qualis.functions.stemmer import stem_tokens
         out = out.withColumn("tokens", stem_tokens(F.col("tokens")))
@@ -61,18 +62,21 @@ def unicode_documents(rows: DataFrame, stop: list[str] | None, min_chars: int =
         tokens = T.drop_words(tokens, stop)
     if min_chars > 1:
         tokens = T.long_tokens(tokens, min_chars)
-    return rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"))
+    extra = ["copies"] if "copies" in rows.columns else []
+    return rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra)
 
 
 def load_documents(spark: SparkSession, tables_dir: str, profile: str = "ascii",
-                   stop: str = "file", stem: bool = False, split: str | None = None) -> DataFrame:
+                   stop: str = "file", stem: bool = False, split: str | None = None,
+                   distinct: bool = False) -> DataFrame:
     """Document table of a table folder.
 
     ``stop`` is ``'file'`` (the stop_words table), ``'seven'`` (the seven-word
-    inline list) or ``'none'``.
+    inline list) or ``'none'``.  With ``distinct`` there is one row per
+    question and a ``copies`` column instead of one row per stored row.
     """
-    from qualis.sources.tables import stop_words
-    rows = question_rows(spark, tables_dir, split)
+    from qualis.sources.tables import distinct_question_rows, stop_words
+    rows = distinct_question_rows(spark, tables_dir, split) if distinct else question_rows(spark, tables_dir, split)
     if profile == "ascii":
         words = None
         if stop == "file":
@@ -84,16 +88,24 @@ def load_documents(spark: SparkSession, tables_dir: str, profile: str = "ascii",
     return unicode_documents(rows, words)
 
 
+def copies_of(docs: DataFrame) -> Column:
+    """Stored rows a document row stands for: its ``copies``, or 1 for stored rows."""
+    return F.col("copies") if "copies" in docs.columns else F.lit(1)
+
+
 def term_frequencies(docs: DataFrame) -> DataFrame:
-    """``(term, tf, df)`` over the labelled training rows of ``docs``.
+    """``(term, tf, df)`` over the labelled training rows of ``docs`` (stored rows, repeats counted).
 
-    One explode of each row's term bag feeds both counts; partial aggregation
-    collapses frequent terms before the shuffle.
+    Every token adds to ``tf`` and every distinct token of a row to ``df``;
+    both streams meet in one aggregation whose partial step collapses
+    frequent terms before the shuffle.
     """
-    bags = (docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-            .select(F.explode(T.term_bag(F.col("tokens"))).alias("e")))
-    return bags.groupBy(F.col("e.term").alias("term")).agg(
-        F.sum("e.tf").cast("bigint").alias("tf"), F.count(F.lit(1)).alias("df"))
+    train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
+    w = copies_of(docs)
+    occurrences = train.select(F.explode("tokens").alias("term"), w.alias("o"), F.lit(0).alias("d"))
+    presence = train.select(F.explode(F.array_distinct("tokens")).alias("term"), F.lit(0).alias("o"), w.alias("d"))
+    return occurrences.unionByName(presence).groupBy("term").agg(
+        F.sum("o").cast("bigint").alias("tf"), F.sum("d").cast("bigint").alias("df"))
 
 
 def frequency_vocabulary(docs: DataFrame, cap: int = MAX_VOCABULARY) -> DataFrame:
@@ -111,7 +123,7 @@ def alphabetical_vocabulary(docs: DataFrame) -> DataFrame:
 
 def label_counts(docs: DataFrame) -> DataFrame:
     return (docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-            .groupBy("label").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("label").agg(F.sum(copies_of(docs)).cast("bigint").alias("n")))
 
 
 def _index_labels(counts: DataFrame, order: list[Column]) -> DataFrame:
@@ -131,51 +143,30 @@ def alphabetical_label_index(docs: DataFrame) -> DataFrame:
     return _index_labels(label_counts(docs), [F.asc("label")])
 
 
-def vocabulary_join(df: DataFrame, vocab: DataFrame, term_col: str = "term", how: str = "inner") -> DataFrame:
-    """Join a term column to a vocabulary, broadcasting it when its size is bounded.
-
-    A capped vocabulary (at most ``MAX_VOCABULARY`` rows) is broadcast so the
-    large side keeps its partitioning; an uncapped one is left to the adaptive
-    planner, which broadcasts only when the measured size is small.
-    """
-    v = vocab.select(F.col("term").alias(term_col), "term_id")
-    return df.join(v, term_col, how)
-
-
-def broadcast_capped(vocab: DataFrame) -> DataFrame:
-    return F.broadcast(vocab)
-
-
 def document_terms(docs: DataFrame, vocab: DataFrame, capped: bool = True) -> DataFrame:
     """``(split, Id, term_id, term, tf)``: in-vocabulary term counts per question.
 
-    Counts come from each row's own term bag; ``max`` over the copies of one
-    question returns the count of a single copy.
+    ``docs`` has one row per question (``distinct=True``) and is partitioned
+    by ``(split, Id)``, so counting per ``(split, Id, term)`` needs no new
+    shuffle; the (capped) vocabulary is broadcast.
     """
     v = vocab.select("term", "term_id")
     v = F.broadcast(v) if capped else v
-    exploded = docs.select("split", "Id", F.explode(T.term_bag(F.col("tokens"))).alias("e"))
-    joined = exploded.select("split", "Id", F.col("e.term").alias("term"), F.col("e.tf").alias("tf")).join(v, "term")
-    return (joined.groupBy("split", "Id", "term_id", "term").agg(F.max("tf").cast("int").alias("tf")))
+    toks = docs.select("split", "Id", F.explode("tokens").alias("term")).join(v, "term")
+    return toks.groupBy("split", "Id", "term_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
 def question_features(docs: DataFrame, vocab: DataFrame, labels: DataFrame, capped: bool = True) -> DataFrame:
     """One row per question: ``split, Id, label_index, term_ids, counts``.
 
-    Terms are gathered with ``collect_set`` of ``(term_id, tf)`` pairs, which
-    is unchanged by exact copies; a question with no vocabulary term keeps a
+    ``docs`` has one row per question.  Term counts per question are gathered
+    into arrays sorted by term id; a question with no vocabulary term keeps a
     row with two empty arrays.
     """
-    v = vocab.select("term", "term_id")
-    v = F.broadcast(v) if capped else v
-    exploded = docs.select("split", "Id", "label",
-                           F.explode_outer(T.term_bag(F.col("tokens"))).alias("e"))
-    joined = (exploded.select("split", "Id", "label", F.col("e.term").alias("term"), F.col("e.tf").alias("tf"))
-              .join(v, "term", "left"))
-    pair = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))
-    per_doc = joined.groupBy("split", "Id", "label").agg(F.array_sort(F.collect_set(pair)).alias("pairs"))
+    counts = document_terms(docs, vocab, capped)
+    pairs = counts.groupBy("split", "Id").agg(F.array_sort(F.collect_list(F.struct("term_id", "tf"))).alias("pairs"))
     lab = F.broadcast(labels.select("label", "label_index"))
-    return (per_doc.join(lab, "label", "left")
+    return (docs.select("split", "Id", "label").join(pairs, ["split", "Id"], "left").join(lab, "label", "left")
             .select("split", "Id", F.col("label_index").cast("int"),
-                    F.transform("pairs", lambda p: p["term_id"]).alias("term_ids"),
-                    F.transform("pairs", lambda p: p["tf"].cast("int")).alias("counts")))
+                    F.coalesce(F.transform("pairs", lambda p: p["term_id"]), F.array().cast("array<int>")).alias("term_ids"),
+                    F.coalesce(F.transform("pairs", lambda p: p["tf"]), F.array().cast("array<int>")).alias("counts")))

@@ -20,23 +20,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualis.functions.text import term_bag
 from qualis.session import materialize
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``(split, Id, label, copies, term, x)``: each question's count of each of its terms.
+
+    ``docs`` has one row per question and is partitioned by ``(split, Id)``,
+    so this aggregation runs without a shuffle.
+    """
+    toks = docs.select("split", "Id", "label", "copies", F.explode("tokens").alias("term"))
+    return toks.groupBy("split", "Id", "label", "copies", "term").agg(F.count(F.lit(1)).cast("double").alias("x"))
+
+
 def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
     """``(label, class_index, term, prior, mean, variance)`` for every class and vocabulary term.
 
-    ``docs``: stored rows ``split, Id, label, tokens``; labelled training rows
-    are used, repeats counted.
+    ``docs``: one row per question with ``copies``; labelled training
+    questions are used, each weighted by its number of stored rows.
     """
     train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
     lab = F.broadcast(labels.select("label", F.col("label_index").alias("class_index"), "n"))
-    bags = train.select("label", F.explode(term_bag(F.col("tokens"))).alias("e"))
-    sums = bags.groupBy("label", F.col("e.term").alias("term")).agg(
-        F.sum("e.tf").cast("double").alias("s1"), F.sum(F.col("e.tf") * F.col("e.tf")).cast("double").alias("s2"))
+    x = term_counts(train)
+    sums = x.groupBy("label", "term").agg(
+        F.sum(F.col("copies") * F.col("x")).alias("s1"), F.sum(F.col("copies") * F.col("x") * F.col("x")).alias("s2"))
     total = labels.agg(F.sum("n").alias("n_all"))
     overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2")).crossJoin(F.broadcast(total))
     eps = overall.agg((F.lit(1e-9) * F.max(F.col("a2") / F.col("n_all") - F.pow(F.col("a1") / F.col("n_all"), 2))).alias("eps"))
@@ -78,17 +87,15 @@ def score(docs: DataFrame, model: DataFrame, num_classes: int, vocab_size: int)
     per_term = materialize(_per_term(model, K))
     if vocab_size * K * 16 + vocab_size * 64 <= BROADCAST_LIMIT_BYTES:
         per_term = F.broadcast(per_term)
-    marker = F.array(F.lit(None).cast("struct<term:string,tf:int>"))
-    ex = docs.select("split", "Id", "label", F.explode(F.concat(term_bag(F.col("tokens")), marker)).alias("e"))
-    ex = ex.select("split", "Id", "label", F.col("e.term").alias("term"), F.col("e.tf").cast("double").alias("x"))
-    joined = ex.join(per_term, "term", "left")
+    joined = term_counts(docs).join(per_term, "term")
     sums = [F.sum((F.col("x") * F.col("x") - 2 * F.col("x") * F.col("mean")[k]) * F.col("inv")[k]) for k in range(K)]
-    agg = joined.groupBy("split", "Id", "label").agg(
-        F.count_if(F.col("term").isNull()).alias("copies"),
-        F.array(*[F.coalesce(s, F.lit(0.0)) for s in sums]).alias("q"))
+    agg = joined.groupBy("split", "Id").agg(F.array(*sums).alias("q"))
+    # Questions without any vocabulary term score the class bases alone.
+    per_doc = docs.select("split", "Id", "label", "copies").join(agg, ["split", "Id"], "left")
     base = F.broadcast(_base(model, K))
-    scored = agg.crossJoin(base).select(
+    zero = F.array(*[F.lit(0.0)] * K)
+    scored = per_doc.crossJoin(base).select(
         "split", "Id", "label", "copies",
-        F.zip_with("base", "q", lambda b, q: b - 0.5 * q / F.col("copies")).alias("scores"))
+        F.zip_with("base", F.coalesce("q", zero), lambda b, q: b - 0.5 * q).alias("scores"))
     return scored.select("split", "Id", "label", "copies", "scores",
                          (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction_index"))

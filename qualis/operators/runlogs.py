@@ -44,7 +44,8 @@ def single_json_value(content: Column) -> Column:
 
 
 def is_blank(content: Column) -> Column:
-    return F.coalesce(F.trim(content) == "", F.lit(True))
+    """Empty or only JSON white space (space, tab, line feed, carriage return)."""
+    return F.coalesce(F.regexp_replace(content, "[ \t\n\r]", "") == "", F.lit(True))
 
 
 def _field(v: Column, key: str, kind: str = "string") -> Column:

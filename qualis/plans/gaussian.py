@@ -22,7 +22,7 @@ class GaussianFit:
 
 
 def fit_gaussian(spark: SparkSession, tables_dir: str) -> GaussianFit:
-    docs = FT.load_documents(spark, tables_dir, "unicode", "file")
+    docs = FT.load_documents(spark, tables_dir, "unicode", "file", distinct=True)
     labels = materialize(FT.alphabetical_label_index(docs))
     vocab = FT.alphabetical_vocabulary(docs)
     model = G.fit(docs, vocab, labels)

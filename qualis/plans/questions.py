@@ -107,8 +107,8 @@ def alphabetical_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_question_docs(spark: SparkSession, tables_dir: str, profile: str = "ascii") -> DataFrame:
-    docs = FT.load_documents(spark, tables_dir, profile, "file")
-    return docs
+    """One row per question with its token array and number of stored copies."""
+    return FT.load_documents(spark, tables_dir, profile, "file", distinct=True)
 
 
 def document_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,21 +118,24 @@ def document_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_term_rows(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
-    """Counts of the ``k`` most frequent vocabulary terms as a dense ``array<int>`` per question."""
+    """Counts of the ``k`` most frequent vocabulary terms as a dense ``array<int>`` per question.
+
+    Only the sparse counts are shuffled; each question's dense row is filled
+    in place from its own (at most ``k``) entries.
+    """
     docs = _per_question_docs(spark, tables_dir)
-    vocab = FT.frequency_vocabulary(docs)
-    top = vocab.where(F.col("term_id") < k)
+    top = FT.frequency_vocabulary(docs).where(F.col("term_id") < k)
     kk = min(k, top.count())
-    feats = FT.question_features(docs, top, FT.frequency_label_index(docs))
-    labels = distinct_questions(spark, tables_dir).select("split", "Id", F.col("Y").alias("label"))
+    counts = FT.document_terms(docs, top)
+    pairs = counts.groupBy("split", "Id").agg(F.map_from_entries(F.collect_list(F.struct("term_id", "tf"))).alias("m"))
+    per = docs.select("split", "Id", "label").join(pairs, ["split", "Id"], "left")
     if kk > 0:
         zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(kk - 1)), F.array_repeat(F.lit(0), kk))
-        filled = F.map_zip_with(zeros, F.map_from_arrays("term_ids", "counts"), lambda _, z, c: F.coalesce(c, z))
-        counts = F.map_values(filled)
+        filled = F.map_zip_with(zeros, F.coalesce("m", F.create_map().cast("map<int,int>")), lambda _, z, c: F.coalesce(c, z))
+        dense = F.map_values(filled)
     else:
-        counts = F.array().cast("array<int>")
-    return (feats.join(labels, ["split", "Id"])
-            .select("split", "Id", counts.cast("array<int>").alias("counts"), "label"))
+        dense = F.array().cast("array<int>")
+    return per.select("split", "Id", dense.cast("array<int>").alias("counts"), "label")
 
 
 def frequency_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,24 +246,21 @@ def question_length_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unseen_term_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of validation tokens outside the training vocabulary, per validation label.
 
-    Each stored row's tokens are exploded with one null marker and matched
-    against the (capped, broadcast) vocabulary; per-question sums divided by
-    the marker count give one copy's figures, which are then weighted by the
-    number of copies.
+    Per question, in-vocabulary tokens are counted against the (capped,
+    broadcast) vocabulary; the figures are then weighted by each question's
+    number of stored copies.
     """
     docs = _per_question_docs(spark, tables_dir)
-    vocab = F.broadcast(FT.frequency_vocabulary(docs).select("term", "term_id"))
-    marker = F.array(F.lit(None).cast("string"))
-    v = docs.where(F.col("split") == "valid").select("Id", "label", F.explode(F.concat("tokens", marker)).alias("term"))
-    per = (v.join(vocab, "term", "left").groupBy("Id", "label")
-           .agg(F.count_if(F.col("term").isNull()).alias("copies"), F.count("term").alias("toks"),
-                F.count("term_id").alias("known")))
-    per = per.select("label", "copies", (F.col("toks") / F.col("copies")).alias("t"),
-                     (F.col("known") / F.col("copies")).alias("k"))
+    vocab = F.broadcast(FT.frequency_vocabulary(docs).select("term"))
+    v = docs.where(F.col("split") == "valid")
+    known = (v.select("split", "Id", F.explode("tokens").alias("term")).join(vocab, "term")
+             .groupBy("split", "Id").agg(F.count(F.lit(1)).alias("known")))
+    per = v.select("split", "Id", "label", "copies", F.size("tokens").alias("t")) \
+        .join(known, ["split", "Id"], "left").withColumn("known", F.coalesce("known", F.lit(0)))
     return per.groupBy("label").agg(
         F.sum(F.col("copies") * F.col("t")).cast("bigint").alias("tokens"),
-        F.sum(F.col("copies") * (F.col("t") - F.col("k"))).cast("bigint").alias("unseen"),
-        F.sum(F.when(F.col("k") == 0, F.col("copies")).otherwise(0)).cast("bigint").alias("questions_without_terms"),
+        F.sum(F.col("copies") * (F.col("t") - F.col("known"))).cast("bigint").alias("unseen"),
+        F.sum(F.when(F.col("known") == 0, F.col("copies")).otherwise(0)).cast("bigint").alias("questions_without_terms"),
     ).withColumn("rate", F.try_divide(F.col("unseen").cast("double"), F.col("tokens"))) \
         .select("label", "tokens", "unseen", "rate", "questions_without_terms")
 

@@ -25,5 +25,5 @@ process AS (
            coalesce(json_type(pr.j) = 'OBJECT' AND json_type(pr.j -> 'processes') = 'ARRAY'
                     AND coalesce(pr_items.ok, true), false) AS valid
     FROM pr LEFT JOIN pr_items USING (path))
-SELECT path, run_id, kind, CASE WHEN trim(coalesce(content, ''), ' \t\n\r') = '' THEN 'empty' ELSE 'invalid' END AS reason
+SELECT path, run_id, kind, CASE WHEN regexp_full_match(coalesce(content, ''), '[ \t\n\r]*') THEN 'empty' ELSE 'invalid' END AS reason
 FROM (SELECT * FROM stage UNION ALL SELECT * FROM process) WHERE NOT valid

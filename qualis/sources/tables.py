@@ -20,6 +20,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than the cluster has cores.
+
+    A question table stored as a few large row groups would otherwise be
+    tokenized by a few tasks; a table already split into many partitions
+    (every table at scale) is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def questions_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One question table, spread over the cluster's cores."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def question_rows(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
     """All rows of the training and/or validation question tables, tagged with ``split``.
 
@@ -29,7 +47,7 @@ def question_rows(spark: SparkSession, tables_dir: str, split: str | None = None
     parts = []
     for name, tag in (("train_questions", "train"), ("valid_questions", "valid")):
         if split in (None, tag):
-            parts.append(read_table(spark, tables_dir, name).select(F.lit(tag).alias("split"), *QUESTION_COLUMNS))
+            parts.append(questions_table(spark, tables_dir, name).select(F.lit(tag).alias("split"), *QUESTION_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -39,3 +57,15 @@ def question_rows(spark: SparkSession, tables_dir: str, split: str | None = None
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stop-word table ``(line_no, word)``."""
     return read_table(spark, tables_dir, "stop_words").select("line_no", "word")
+
+
+def distinct_question_rows(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    """One row per ``(split, Id)`` with ``copies``, the number of stored rows of that question.
+
+    Stored rows sharing an Id are exact copies, so any one of them stands for
+    the question.  The grouping hash-partitions the result by ``(split, Id)``,
+    which later per-question aggregations reuse without another shuffle.
+    """
+    rows = question_rows(spark, tables_dir, split)
+    return rows.groupBy("split", "Id").agg(
+        *[F.first(c).alias(c) for c in QUESTION_COLUMNS if c != "Id"], F.count(F.lit(1)).alias("copies"))
