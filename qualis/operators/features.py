@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions import text as T
 from qualis.operators.ranking import with_position
-from qualis.session import bounded_count, materialize
+from qualis.session import materialize
 from qualis.sources.tables import question_rows
 
 MAX_VOCABULARY = 262_144
@@ -32,10 +32,12 @@ SEVEN_STOP_WORDS = ["the", "a", "be", "of", "and", "to", "why"]
 
 
 def word_list(words: DataFrame, column: str = "word", lowercase: bool = False) -> list[str]:
-    """Fetch a stop-word list for inlining, after checking it is small."""
-    bounded_count(words, MAX_STOP_WORDS, "stop-word list")
+    """Fetch a stop-word list for inlining; lists over ``MAX_STOP_WORDS`` entries are refused."""
     col = F.lower(F.col(column)) if lowercase else F.col(column)
-    return sorted({r[0] for r in words.select(col).distinct().collect() if r[0] is not None})
+    rows = words.select(col).distinct().limit(MAX_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"stop-word list has more than {MAX_STOP_WORDS} entries; refusing to inline it")
+    return sorted({r[0] for r in rows if r[0] is not None})
 
 
 def ascii_documents(rows: DataFrame, stop: list[str] | None, stem: bool = False) -> DataFrame:
@@ -127,10 +129,18 @@ def label_counts(docs: DataFrame) -> DataFrame:
 
 
 def _index_labels(counts: DataFrame, order: list[Column]) -> DataFrame:
-    bounded_count(counts, MAX_CLASSES, "label set")
-    # At most MAX_CLASSES rows, so numbering them in one task is bounded.
+    """Number the labels; the label set is checked to be small and kept as a local table.
+
+    A class index is a tiny dimension (at most ``MAX_CLASSES`` rows): holding
+    it locally lets every later join broadcast it without recomputing the
+    label counts.
+    """
     w = Window.orderBy(*order)
-    return counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_index"), "n")
+    ranked = counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_index"), "n")
+    rows = ranked.limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} class labels")
+    return counts.sparkSession.createDataFrame(rows, "label string, label_index int, n bigint")
 
 
 def frequency_label_index(docs: DataFrame) -> DataFrame:

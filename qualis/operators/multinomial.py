@@ -98,7 +98,8 @@ class ModelSet:
         zeros = F.array(*[F.lit(0).cast("bigint")] * self.K)
         self.terms = materialize(every.join(arrays, ["model", "term"], "left")
                                  .select("model", "term", F.coalesce("T", zeros).alias("T")))
-        self.V = vocab.count()
+        # Vocabulary size as a one-row table, joined where needed instead of fetched.
+        self.size = vocab.agg(F.count(F.lit(1)).alias("V"))
         rows = train.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n_c"))
         if folds > 1:
             rows = rows.withColumn("model", F.explode(_targets(folds)))
@@ -114,16 +115,16 @@ class ModelSet:
         classes = (shell.join(tok, ["model", "label_index"], "left").join(n_c, ["model", "label_index"], "left")
                    .select("model", "label_index", F.coalesce("n_c", F.lit(0)).alias("n_c"),
                            F.coalesce("T_c", F.lit(0)).alias("T_c")))
-        self.classes = materialize(classes)
+        self.classes = classes
 
     def constants(self, grid: list[float]) -> DataFrame:
         """``(model, lp array[G][K], lz array[G][K])``: log priors and ``ln(T_c + V a)``."""
-        K, V = self.K, self.V
-        c = self.classes
-        N = F.sum("n_c").over(Window.partitionBy("model"))
-        per = c.withColumn("N", N)
-        lp = [safe_ln(F.col("n_c") + a) - safe_ln(F.col("N") + K * a) for a in grid]
-        lz = [safe_ln(F.col("T_c") + V * a) for a in grid]
+        K = self.K
+        c = self.classes.crossJoin(F.broadcast(self.size))
+        N = F.sum("n_c").over(Window.partitionBy("model"))  # K rows per model
+        per = c.withColumn("n_all", N)
+        lp = [safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a) for a in grid]
+        lz = [safe_ln(F.col("T_c") + F.col("V") * a) for a in grid]
         per = per.select("model", "label_index", F.array(*lp).alias("lp"), F.array(*lz).alias("lz"))
         by = per.groupBy("model").agg(F.array_sort(F.collect_list(F.struct("label_index", "lp", "lz"))).alias("cls"))
         # cls holds K entries, so regrouping it per grid value stays per-row work.
@@ -195,12 +196,12 @@ def softmax(scores: Column) -> Column:
 
 def log_theta_table(models: ModelSet, labels: DataFrame, a: float = 1.0, model: int = FULL_MODEL) -> DataFrame:
     """``(label, label_index, term, count, log_prior, log_theta)`` for one model."""
-    K, V = models.K, models.V
+    K = models.K
     t = models.terms.where(F.col("model") == model).select("term", F.posexplode("T").alias("label_index", "count"))
-    c = models.classes.where(F.col("model") == model)
-    c = c.withColumn("N", F.sum("n_c").over(Window.partitionBy("model")))
-    c = c.select("label_index", (safe_ln(F.col("n_c") + a) - safe_ln(F.col("N") + K * a)).alias("log_prior"),
-                 safe_ln(F.col("T_c") + V * a).alias("lz"))
+    c = models.classes.where(F.col("model") == model).crossJoin(F.broadcast(models.size))
+    c = c.withColumn("n_all", F.sum("n_c").over(Window.partitionBy("model")))
+    c = c.select("label_index", (safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a)).alias("log_prior"),
+                 safe_ln(F.col("T_c") + F.col("V") * a).alias("lz"))
     lab = labels.select("label", "label_index")
     return (t.join(F.broadcast(c), "label_index").join(F.broadcast(lab), "label_index")
             .select("label", F.col("label_index").cast("int"), "term", F.col("count").cast("bigint"),

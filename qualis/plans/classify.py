@@ -54,7 +54,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
     with log.stage("load_data"):
         docs = FT.load_documents(spark, tables_dir, "ascii", stop, stem)
     with log.stage("build_labels"):
-        labels = materialize(FT.frequency_label_index(docs))
+        labels = FT.frequency_label_index(docs)
         K = labels.count()
     with log.stage("count_terms"):
         train = NB.labelled_training(docs, labels, folds)
@@ -271,7 +271,7 @@ def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None =
     from qualis.functions.hashing import holdout_side
     grid = list(NB.GRID if grid is None else grid)
     docs = FT.load_documents(spark, tables_dir, "ascii", "file", split="train")
-    labels = materialize(FT.frequency_label_index(docs))
+    labels = FT.frequency_label_index(docs)
     K = labels.count()
     every = NB.labelled_training(docs, labels, folds).withColumn("side", holdout_side(F.col("Id")))
     vocab = NB.vocabulary_from_counts(materialize(NB.fold_class_term_counts(every)), FT.MAX_VOCABULARY)

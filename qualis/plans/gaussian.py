@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from qualis.operators import features as FT
 from qualis.operators import gaussian as G
 from qualis.operators import metrics as M
-from qualis.session import materialize
 
 
 @dataclass
@@ -23,7 +22,7 @@ class GaussianFit:
 
 def fit_gaussian(spark: SparkSession, tables_dir: str) -> GaussianFit:
     docs = FT.load_documents(spark, tables_dir, "unicode", "file", distinct=True)
-    labels = materialize(FT.alphabetical_label_index(docs))
+    labels = FT.alphabetical_label_index(docs)
     vocab = FT.alphabetical_vocabulary(docs)
     model = G.fit(docs, vocab, labels)
     return GaussianFit(docs, labels, vocab, model)
