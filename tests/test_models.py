@@ -105,12 +105,12 @@ def _vectors(spark, feats, size):
 def test_multinomial_matches_mllib(spark, small_dir):
     from pyspark.ml.classification import NaiveBayes
     from qualis.operators import features as FT
-    docs = FT.load_documents(spark, str(small_dir), "ascii", "file")
+    docs = FT.load_documents(spark, str(small_dir), "ascii", "file", distinct=True)
     vocab = FT.frequency_vocabulary(docs)
     feats = FT.question_features(docs, vocab, FT.frequency_label_index(docs))
     data = _vectors(spark, feats, vocab.count())
     # Training rows repeated under one Id count once per stored copy, as in the job.
-    copies = docs.groupBy("split", "Id").count()
+    copies = docs.select("split", "Id", F.col("copies").alias("count"))
     train = data.where("split = 'train' AND label IS NOT NULL").join(copies, ["split", "Id"]) \
         .select("label", "features", F.explode(F.array_repeat(F.lit(1), F.col("count").cast("int"))).alias("_"))
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
@@ -123,11 +123,11 @@ def test_multinomial_matches_mllib(spark, small_dir):
 def test_gaussian_matches_mllib(spark, small_dir):
     from pyspark.ml.classification import NaiveBayes
     from qualis.operators import features as FT
-    docs = FT.load_documents(spark, str(small_dir), "unicode", "file")
+    docs = FT.load_documents(spark, str(small_dir), "unicode", "file", distinct=True)
     vocab = FT.alphabetical_vocabulary(docs)
     feats = FT.question_features(docs, vocab, FT.alphabetical_label_index(docs), capped=False)
     data = _vectors(spark, feats, vocab.count())
-    copies = docs.groupBy("split", "Id").count()
+    copies = docs.select("split", "Id", F.col("copies").alias("count"))
     train = data.where("split = 'train' AND label IS NOT NULL").join(copies, ["split", "Id"]) \
         .select("label", "features", F.explode(F.array_repeat(F.lit(1), F.col("count").cast("int"))).alias("_"))
     model = NaiveBayes(modelType="gaussian").fit(train)
