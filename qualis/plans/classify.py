@@ -24,7 +24,7 @@ from qualis.operators import features as FT
 from qualis.operators import metrics as M
 from qualis.operators import multinomial as NB
 from qualis.plans.stagelog import StageLog
-from qualis.session import materialize
+from qualis.session import fresh_dir, materialize
 
 KEYS = ["split", "Id", "label", "label_index"]
 
@@ -127,7 +127,11 @@ def validation_metrics(fit: Fitted, g: int) -> DataFrame:
 
 def classify_questions(spark: SparkSession, tables_dir: str, stop: str = "file", stem: bool = False,
                        stage_log_dir: str | None = None) -> DataFrame:
-    """Tune smoothing on three hash folds, refit, and report validation metrics."""
+    """Tune smoothing on three hash folds, refit, and report validation metrics.
+
+    Seconds per job stage are written as a stage log to ``stage_log_dir``
+    (by default a new folder under the shared folder).
+    """
     log = StageLog()
     fit = fit_and_score(spark, tables_dir, stop, stem, log=log)
     with log.stage("tune"):
@@ -137,8 +141,7 @@ def classify_questions(spark: SparkSession, tables_dir: str, stop: str = "file",
         out = materialize(validation_metrics(fit, g).select(
             F.lit(float(a)).alias("smoothing"), "accuracy", "weighted_f1", "weighted_precision",
             "weighted_recall"))
-    if stage_log_dir:
-        log.write(spark, stage_log_dir)
+    log.write(spark, stage_log_dir or fresh_dir(spark, "classify-stage-log"))
     return out
 
 
@@ -289,3 +292,21 @@ def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None =
     acc = held.agg((F.sum(F.when(F.col("pred") == F.col("label_index"), F.col("copies")).otherwise(0))
                     / F.sum("copies")).alias("accuracy"))
     return auc.crossJoin(acc).select(F.lit(float(grid[best])).alias("smoothing"), "area_under_roc", "accuracy")
+
+
+def term_log_odds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Per class, the ``k`` terms whose smoothing-1 probability most exceeds the other classes' mean.
+
+    ``log_odds = log_theta(c, t) - ln(mean over other classes of theta(c', t))``;
+    ties by term.  Explains which words drive each class in the model.
+    """
+    from pyspark.sql import Window
+    m = fit_multinomial_model(spark, tables_dir)
+    K = m.select("label").distinct().count()
+    per_term = m.groupBy("term").agg(F.sum(F.exp("log_theta")).alias("total"))
+    odds = m.join(per_term, "term").select(
+        "label", "term", "log_theta",
+        (F.col("log_theta") - F.log((F.col("total") - F.exp("log_theta")) / F.lit(max(K - 1, 1)))).alias("log_odds"))
+    w = Window.partitionBy("label").orderBy(F.desc("log_odds"), F.asc("term"))
+    return (odds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("label", F.col("rank").cast("int"), "term", "log_theta", "log_odds"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qualis.operators import features as FT
 from qualis.operators import gaussian as G
 from qualis.operators import metrics as M
+from qualis.session import fresh_dir
 
 
 @dataclass
@@ -28,8 +29,19 @@ def fit_gaussian(spark: SparkSession, tables_dir: str) -> GaussianFit:
     return GaussianFit(docs, labels, vocab, model)
 
 
-def fit_gaussian_question_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_gaussian(spark, tables_dir).model
+def validation_term_counts(fit: GaussianFit) -> DataFrame:
+    """Sparse ``(Id, term_id, x)`` counts of validation questions under the training vocabulary."""
+    valid = fit.docs.where(F.col("split") == "valid")
+    return G.term_counts(valid).join(fit.vocab.select("term", "term_id"), "term").select("Id", "term_id", "x")
+
+
+def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the Gaussian model; validation questions are counted sparsely under the training vocabulary
+    and written to ``out_dir/validation_counts`` (by default a new folder under the shared folder)."""
+    fit = fit_gaussian(spark, tables_dir)
+    out_dir = out_dir or fresh_dir(spark, "gaussian-fit")
+    validation_term_counts(fit).write.mode("errorifexists").parquet(f"{out_dir}/validation_counts")
+    return fit.model
 
 
 def _validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +64,15 @@ def gaussian_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _validation_predictions(spark, tables_dir).where(F.col("label").isNotNull())
     confusion = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
     return M.weighted_metrics(confusion, [], "label", "prediction")
+
+
+def gaussian_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled validation rows (repeats counted) by true and predicted class under the Gaussian model."""
+    fit = fit_gaussian(spark, tables_dir)
+    p = _validation_predictions(spark, tables_dir).where(F.col("label").isNotNull())
+    counts = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
+    names = fit.labels.select("label")
+    # The label set is bounded (checked when indexed), so all K*K cells are few.
+    cells = names.crossJoin(names.select(F.col("label").alias("prediction")))
+    return (cells.join(counts, ["label", "prediction"], "left")
+            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

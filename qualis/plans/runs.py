@@ -169,3 +169,18 @@ def max_concurrent_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alive.groupBy("run_id").agg(
         F.max("alive").cast("int").alias("max_alive"),
         F.min_by("t", F.struct(-F.col("alive"), F.col("t"))).alias("at"))
+
+
+def stage_cpu_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host CPU seconds per wall-clock second of each stage, per engine and version.
+
+    Stages without ``Time on CPU`` in both snapshots, or with no duration,
+    are left out.  ``runs`` counts runs contributing to the mean.
+    """
+    s = stage_cpu_time(spark, tables_dir).where(F.col("cpu_s").isNotNull() & (F.col("duration_s") > 0))
+    eng = _runs(spark, tables_dir).select("run_id", "engine", "engine_version")
+    j = s.join(eng, "run_id", "left")
+    return j.groupBy("engine", "engine_version", "stage").agg(
+        F.count_distinct("run_id").alias("runs"),
+        F.avg(F.col("cpu_s") / F.col("duration_s")).alias("mean_cpu_per_s"),
+        F.max(F.col("cpu_s") / F.col("duration_s")).alias("max_cpu_per_s"))

@@ -34,8 +34,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def questions_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One question table, spread over the cluster's cores."""
-    return spread(read_table(spark, tables_dir, name))
+    """One question table read with the explicit question schema, spread over the cluster's cores."""
+    from qualis.sources.files import QUESTION_SCHEMA
+    return spread(spark.read.schema(QUESTION_SCHEMA).parquet(table_path(tables_dir, name)))
 
 
 def question_rows(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
