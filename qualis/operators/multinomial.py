@@ -113,14 +113,20 @@ class ModelSet:
         tok = (self.terms.select("model", F.posexplode("T").alias("label_index", "t"))
                .groupBy("model", "label_index").agg(F.sum("t").alias("T_c")))
         classes = (shell.join(tok, ["model", "label_index"], "left").join(n_c, ["model", "label_index"], "left")
-                   .select("model", "label_index", F.coalesce("n_c", F.lit(0)).alias("n_c"),
-                           F.coalesce("T_c", F.lit(0)).alias("T_c")))
-        self.classes = classes
+                   .select("model", "label_index", F.coalesce("n_c", F.lit(0)).cast("bigint").alias("n_c"),
+                           F.coalesce("T_c", F.lit(0)).cast("bigint").alias("T_c"),
+                           F.lit(None).cast("bigint").alias("V")))
+        # (folds + 1) * K rows, K checked when the labels were indexed: kept as a local table
+        # together with the vocabulary size, so every later use is a broadcast of a few rows.
+        V = self.size.first()["V"]
+        local = [r.asDict() | {"V": V} for r in classes.collect()]
+        self.classes = vocab.sparkSession.createDataFrame(
+            local, "model int, label_index int, n_c bigint, T_c bigint, V bigint")
 
     def constants(self, grid: list[float]) -> DataFrame:
         """``(model, lp array[G][K], lz array[G][K])``: log priors and ``ln(T_c + V a)``."""
         K = self.K
-        c = self.classes.crossJoin(F.broadcast(self.size))
+        c = self.classes
         N = F.sum("n_c").over(Window.partitionBy("model"))  # K rows per model
         per = c.withColumn("n_all", N)
         lp = [safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a) for a in grid]
@@ -198,7 +204,7 @@ def log_theta_table(models: ModelSet, labels: DataFrame, a: float = 1.0, model:
     """``(label, label_index, term, count, log_prior, log_theta)`` for one model."""
     K = models.K
     t = models.terms.where(F.col("model") == model).select("term", F.posexplode("T").alias("label_index", "count"))
-    c = models.classes.where(F.col("model") == model).crossJoin(F.broadcast(models.size))
+    c = models.classes.where(F.col("model") == model)
     c = c.withColumn("n_all", F.sum("n_c").over(Window.partitionBy("model")))
     c = c.select("label_index", (safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a)).alias("log_prior"),
                  safe_ln(F.col("T_c") + F.col("V") * a).alias("lz"))
