@@ -61,12 +61,17 @@ def snapshot(v: Column) -> Column:
     return F.when(_is_object(v), F.struct(*parts))
 
 
+def stage_log_valid(content: Column) -> Column:
+    """True when ``content`` is exactly one JSON object whose every value is ``[object, object, number]``."""
+    root = single_json_value(content)
+    m = F.when(_is_object(root), F.from_json(content, "map<string,variant>"))
+    checks = F.forall(F.map_values(m), lambda v: _stage_value_ok(v))
+    return F.coalesce(_is_object(root) & checks, F.lit(False))
+
+
 def stage_file_status(files: DataFrame) -> DataFrame:
     """``path, run_id, kind='stage', valid, reason`` for every stage-log file."""
-    root = single_json_value(F.col("content"))
-    m = F.when(_is_object(root), F.from_json("content", "map<string,variant>"))
-    checks = F.forall(F.map_values(m), lambda v: _stage_value_ok(v))
-    valid = F.coalesce(_is_object(root) & checks, F.lit(False))
+    valid = stage_log_valid(F.col("content"))
     return files.select("path", "run_id", F.lit("stage").alias("kind"), valid.alias("valid"),
                         F.when(valid, F.lit(None)).when(is_blank(F.col("content")), "empty")
                         .otherwise("invalid").alias("reason"))
@@ -79,9 +84,12 @@ def _stage_value_ok(v: Column) -> Column:
 
 
 def parse_stage_logs(files: DataFrame) -> DataFrame:
-    """One row per stage of every valid stage-log file, in file order."""
-    status = stage_file_status(files).where("valid").select("path")
-    good = files.join(status, "path", "left_semi")
+    """One row per stage of every valid stage-log file, in file order.
+
+    Validity is a per-row expression, so invalid files are filtered where
+    they are read; no join on the file path is needed.
+    """
+    good = files.where(stage_log_valid(F.col("content")))
     m = F.from_json("content", "map<string,variant>")
     e = good.select("run_id", F.posexplode(m).alias("pos", "stage", "value"))
     arr = F.try_variant_get(F.col("value"), "$", "array<variant>")
@@ -90,20 +98,24 @@ def parse_stage_logs(files: DataFrame) -> DataFrame:
                     snapshot(arr[0]).alias("before"), snapshot(arr[1]).alias("after"))
 
 
+def process_log_valid(content: Column) -> Column:
+    """True when ``content`` is exactly one JSON object holding a ``processes`` array of objects."""
+    root = single_json_value(content)
+    procs = F.try_variant_get(root, "$.processes", "array<variant>")
+    return F.coalesce(_is_object(root) & F.forall(procs, lambda p: _is_object(p)), F.lit(False))
+
+
 def process_file_status(files: DataFrame) -> DataFrame:
     """``path, run_id, kind='process', valid, reason`` for every process-log file."""
-    root = single_json_value(F.col("content"))
-    procs = F.try_variant_get(root, "$.processes", "array<variant>")
-    valid = F.coalesce(_is_object(root) & F.forall(procs, lambda p: _is_object(p)), F.lit(False))
+    valid = process_log_valid(F.col("content"))
     return files.select("path", "run_id", F.lit("process").alias("kind"), valid.alias("valid"),
                         F.when(valid, F.lit(None)).when(is_blank(F.col("content")), "empty")
                         .otherwise("invalid").alias("reason"))
 
 
 def parse_process_logs(files: DataFrame) -> DataFrame:
-    """One row per listed process of every valid process-log file."""
-    status = process_file_status(files).where("valid").select("path")
-    good = files.join(status, "path", "left_semi")
+    """One row per listed process of every valid process-log file (filtered where read)."""
+    good = files.where(process_log_valid(F.col("content")))
     procs = F.try_variant_get(F.parse_json("content"), "$.processes", "array<variant>")
     e = good.select("path", "run_id", F.posexplode(procs).alias("pos", "p"))
     p = F.col("p")

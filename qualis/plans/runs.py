@@ -58,7 +58,7 @@ def stage_cpu_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run with a valid stage log: stage count, total, costliest stage, CPU peak, memory range."""
     files = _stage_files(spark, tables_dir)
-    valid = R.stage_file_status(files).where("valid").select("path", "run_id")
+    valid = files.where(R.stage_log_valid(F.col("content"))).select("run_id")
     s = R.parse_stage_logs(files)
     per = s.groupBy("run_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_stages"), F.sum("duration_s").alias("total_s"),
