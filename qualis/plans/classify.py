@@ -307,6 +307,7 @@ def term_log_odds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
     odds = m.join(per_term, "term").select(
         "label", "term", "log_theta",
         (F.col("log_theta") - F.log((F.col("total") - F.exp("log_theta")) / F.lit(max(K - 1, 1)))).alias("log_odds"))
-    w = Window.partitionBy("label").orderBy(F.desc("log_odds"), F.asc("term"))
+    # Ranked on the value rounded to 1e-9, so terms with equal counts tie exactly and fall back to term order.
+    w = Window.partitionBy("label").orderBy(F.desc(F.round("log_odds", 9)), F.asc("term"))
     return (odds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("label", F.col("rank").cast("int"), "term", "log_theta", "log_odds"))
