@@ -132,3 +132,84 @@ def test_auc_tuning_against_brute_force(spark, small_dir):
     assert got["smoothing"] == grid[best]
     assert abs(got["area_under_roc"] - auc(preds)) < 1e-9
     assert abs(got["accuracy"] - sum(p == y for p, y in preds) / len(preds)) < 1e-9
+
+
+def test_stage_duration_quantiles_within_rank_bounds(spark, mid_dir):
+    from qualis.plans import runs
+    stages = runs.parse_stage_logs(spark, str(mid_dir)).collect()
+    by = {}
+    for r in stages:
+        by.setdefault(r["stage"], []).append(r["duration_s"])
+    got = runs.approx_stage_duration_quantiles(spark, str(mid_dir)).collect()
+    assert {r["stage"] for r in got} == set(by)
+    for r in got:
+        vals = sorted(by[r["stage"]])
+        n = len(vals)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (r["stage"], q, v)
+
+
+def test_stemmed_job_against_brute_force(spark, small_dir):
+    """The stemmed tuned job recomputed in plain Python: tokens, stems, hash folds, grid, refit, metrics."""
+    import hashlib
+    import math
+    from collections import Counter
+    words = {r["word"].lower() for r in read_table(spark, str(small_dir), "stop_words").collect()}
+
+    def docs_of(table):
+        return [(r["Id"], r["Y"], [stem(t) for t in _tokens(r["Title"], r["Body"], words)])
+                for r in read_table(spark, str(small_dir), table).collect() if r["Y"] is not None]
+
+    train, valid = docs_of("train_questions"), docs_of("valid_questions")
+    labels = sorted(Counter(y for _, y, _ in train).items(), key=lambda kv: (-kv[1], kv[0]))
+    index = {y: i for i, (y, _) in enumerate(labels)}
+    tf = Counter(t for _, _, ts in train for t in ts)
+    vocab = {t for t, _ in sorted(tf.items(), key=lambda kv: (-kv[1], kv[0]))[:262144]}
+    K, V = len(index), len(vocab)
+
+    def ln(x):
+        return math.log(x) if x > 0 else float("-inf")
+
+    def fit(rows_):
+        n = Counter(index[y] for _, y, _ in rows_)
+        T = Counter((index[y], t) for _, y, ts in rows_ for t in ts if t in vocab)
+        Tc = Counter()
+        for (c, _), v in T.items():
+            Tc[c] += v
+        return n, T, Tc
+
+    def predict(model, ts, a):
+        n, T, Tc = model
+        N = sum(n.values())
+        scores = []
+        for c in range(K):
+            s = ln(n[c] + a) - ln(N + K * a)
+            for t in ts:
+                if t in vocab:
+                    s += ln(T[(c, t)] + a) - ln(Tc[c] + V * a)
+            scores.append(s)
+        return max(range(K), key=lambda c: (scores[c], -c))
+
+    def f1(pairs):
+        s, p, tp = Counter(y for y, _ in pairs), Counter(q for _, q in pairs), Counter(y for y, q in pairs if y == q)
+        return sum(s[c] * 2 * tp[c] / (s[c] + p[c]) for c in s) / len(pairs)
+
+    fold = {d[0]: int(hashlib.md5(f"fold:{d[0]}".encode()).hexdigest()[:8], 16) % 3 for d in train}
+    grid = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    means = []
+    for a in grid:
+        vals = []
+        for f in range(3):
+            model = fit([d for d in train if fold[d[0]] != f])
+            vals.append(f1([(index[y], predict(model, ts, a)) for i, y, ts in train if fold[i] == f]))
+        means.append(sum(vals) / 3)
+    best = max(range(len(grid)), key=lambda g: (means[g], -g))
+    model = fit(train)
+    names = {i: y for y, i in index.items()}
+    pairs = [(y, names[predict(model, ts, grid[best])]) for _, y, ts in valid]
+    got = classify.classify_questions_stemmed(spark, str(small_dir)).first()
+    assert got["smoothing"] == grid[best]
+    assert abs(got["accuracy"] - sum(y == q for y, q in pairs) / len(pairs)) < 1e-9
+    assert abs(got["weighted_f1"] - f1(pairs)) < 1e-9
