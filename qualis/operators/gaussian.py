@@ -42,21 +42,23 @@ def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
     questions are used, each weighted by its number of stored rows.
     """
     train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-    lab = F.broadcast(labels.select("label", F.col("label_index").alias("class_index"), "n"))
+    classes = labels.collect()  # bounded when the labels were indexed
+    n_all = float(sum(r["n"] for r in classes))
     x = term_counts(train)
     sums = x.groupBy("label", "term").agg(
         F.sum(F.col("copies") * F.col("x")).alias("s1"), F.sum(F.col("copies") * F.col("x") * F.col("x")).alias("s2"))
-    total = labels.agg(F.sum("n").alias("n_all"))
-    overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2")).crossJoin(F.broadcast(total))
-    eps = overall.agg((F.lit(1e-9) * F.max(F.col("a2") / F.col("n_all") - F.pow(F.col("a1") / F.col("n_all"), 2))).alias("eps"))
-    # Every (class, term) pair, zeros included: classes are few (checked when indexed).
-    grid = vocab.select("term").crossJoin(lab)
-    model = (grid.join(sums, ["label", "term"], "left").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(eps))
+    overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2"))
+    eps = 1e-9 * overall.agg(F.max(F.col("a2") / n_all - F.pow(F.col("a1") / n_all, 2))).first()[0]
+    # Every (class, term) pair, zeros included: each term is paired with the (few) classes.
+    per_class = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["label_index"]).alias("class_index"),
+                                   F.lit(r["n"]).cast("double").alias("n")) for r in classes])
+    grid = vocab.select("term", F.explode(per_class).alias("c")).select("term", "c.*")
+    model = (grid.join(sums, ["label", "term"], "left")
              .select("label", F.col("class_index").cast("int"), "term",
-                     (F.col("n") / F.col("n_all")).alias("prior"),
+                     (F.col("n") / n_all).alias("prior"),
                      (F.coalesce("s1", F.lit(0.0)) / F.col("n")).alias("mean"),
                      (F.coalesce("s2", F.lit(0.0)) / F.col("n")
-                      - F.pow(F.coalesce("s1", F.lit(0.0)) / F.col("n"), 2) + F.col("eps")).alias("variance")))
+                      - F.pow(F.coalesce("s1", F.lit(0.0)) / F.col("n"), 2) + F.lit(eps)).alias("variance")))
     return materialize(model)
 
 
@@ -68,12 +70,13 @@ def _per_term(model: DataFrame, num_classes: int) -> DataFrame:
                                      by_class(1.0 / F.col("variance")).alias("inv"))
 
 
-def _base(model: DataFrame, num_classes: int) -> DataFrame:
+def _base(model: DataFrame, num_classes: int) -> list[float]:
+    """``base(c)`` for every class: one aggregate over the model, K values fetched."""
     per = model.groupBy("class_index").agg(
         (F.log(F.first("prior")) - 0.5 * F.sum(F.log("variance") + F.col("mean") * F.col("mean") / F.col("variance")))
-        .alias("base"))
-    return per.agg(F.array(*[F.max(F.when(F.col("class_index") == k, F.col("base")))
-                             for k in range(num_classes)]).alias("base"))
+        .alias("base")).collect()
+    values = {r["class_index"]: r["base"] for r in per}
+    return [values[k] for k in range(num_classes)]
 
 
 def score(docs: DataFrame, model: DataFrame, num_classes: int, vocab_size: int) -> DataFrame:
@@ -92,10 +95,10 @@ def score(docs: DataFrame, model: DataFrame, num_classes: int, vocab_size: int)
     agg = joined.groupBy("split", "Id").agg(F.array(*sums).alias("q"))
     # Questions without any vocabulary term score the class bases alone.
     per_doc = docs.select("split", "Id", "label", "copies").join(agg, ["split", "Id"], "left")
-    base = F.broadcast(_base(model, K))
+    base = F.array(*[F.lit(b) for b in _base(model, K)])
     zero = F.array(*[F.lit(0.0)] * K)
-    scored = per_doc.crossJoin(base).select(
+    scored = per_doc.select(
         "split", "Id", "label", "copies",
-        F.zip_with("base", F.coalesce("q", zero), lambda b, q: b - 0.5 * q).alias("scores"))
+        F.zip_with(base, F.coalesce("q", zero), lambda b, q: b - 0.5 * q).alias("scores"))
     return scored.select("split", "Id", "label", "copies", "scores",
                          (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction_index"))

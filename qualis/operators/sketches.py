@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qualis.session import materialize
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -44,11 +46,11 @@ def heavy_hitters(tokens: DataFrame, k: int, report_fraction: float) -> DataFram
     """
     per_task = tokens.select("tokens").mapInPandas(_summaries(k), "term string, c long")
     merged = per_task.groupBy("term").agg(F.sum("c").alias("c"))
+    merged = materialize(merged)
     # The merged table holds at most k rows per task; the (k+1)-th largest count is a small top-k.
-    cut = merged.orderBy(F.desc("c")).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut"))
-    total = tokens.agg(F.sum(F.size("tokens")).alias("T"))
-    est = merged.crossJoin(F.broadcast(cut)).select("term", (F.col("c") - F.col("cut")).alias("est"))
-    return (est.crossJoin(F.broadcast(total))
-            .where(F.col("est") >= F.lit(report_fraction) * F.col("T"))
+    top = merged.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("c")).first()
+    cut = top["c"] if top["n"] > k else 0
+    total = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    est = merged.select("term", (F.col("c") - F.lit(cut)).alias("est"))
+    return (est.where(F.col("est") >= F.lit(report_fraction * total))
             .select("term", F.col("est").cast("double").alias("est_count")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualis.operators import features as FT
@@ -104,10 +104,9 @@ def fold_scores(fit: Fitted) -> DataFrame:
     per = wide.select("g", smoothing.alias("smoothing"),
                       *[F.coalesce(F.col(str(f)), F.lit(0.0)).alias(f"f1_fold{f}") for f in range(folds)])
     per = per.withColumn("mean_f1", sum(F.col(f"f1_fold{f}") for f in range(folds)) / folds)
-    # At most len(grid) rows: picking the first best in grid order is a tiny aggregate.
-    best = per.agg(F.min_by("g", F.struct(-F.col("mean_f1"), F.col("g"))).alias("best"))
-    return (per.crossJoin(F.broadcast(best)).withColumn("chosen", F.col("g") == F.col("best"))
-            .drop("best"))
+    # At most len(grid) rows: picking the first best in grid order over all of them is a tiny window.
+    best = F.min_by("g", F.struct(-F.col("mean_f1"), F.col("g"))).over(Window.partitionBy())
+    return per.withColumn("chosen", F.col("g") == best)
 
 
 def validation_predictions(fit: Fitted, g: int) -> DataFrame:
@@ -184,9 +183,17 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = holdout_fit(spark, tables_dir)
     v = validation_predictions(fit, 0).where(F.col("label").isNotNull())
     counts = v.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
-    names = fit.labels.select("label")
-    # The label set is bounded (checked when indexed), so all K*K cells are few.
-    cells = names.crossJoin(names.select(F.col("label").alias("prediction")))
+    return all_label_pairs(fit.labels, counts)
+
+
+def all_label_pairs(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(label, prediction, n)`` for every pair of labels, zeros included.
+
+    The label set is bounded (checked when indexed), so its K*K cells are
+    few; they are made by exploding the label list beside each label.
+    """
+    names = [r["label"] for r in labels.select("label").collect()]
+    cells = labels.select("label", F.explode(F.array(*[F.lit(x) for x in names])).alias("prediction"))
     return (cells.join(counts, ["label", "prediction"], "left")
             .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
@@ -196,9 +203,9 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = validation_predictions(fit, 0).where(F.col("label").isNotNull())
     confusion = v.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
     pc = M.per_class_counts(confusion, [], "label", "prediction")
-    total = pc.agg(F.sum("s").alias("total"))
     names = fit.labels.select(F.col("label").alias("cls"))
-    r = names.join(pc, "cls", "left").crossJoin(F.broadcast(total))
+    # One row per class (bounded): the total over all of them is a tiny window.
+    r = names.join(pc, "cls", "left").withColumn("total", F.sum(F.coalesce("s", F.lit(0))).over(Window.partitionBy()))
     s, p, tp = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("s", "p", "tp"))
     return r.select(F.col("cls").alias("label"), s.alias("support"), p.alias("predicted"), tp.alias("tp"),
                     M._ratio(tp, p).alias("precision"), M._ratio(tp, s).alias("recall"),
@@ -288,10 +295,11 @@ def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None =
     mean = cv.groupBy("g").agg((F.sum(F.coalesce("area_under_roc", F.lit(0.0))) / folds).alias("m"))
     best = mean.agg(F.min_by("g", F.struct(-F.col("m"), F.col("g"))).alias("g")).collect()[0]["g"]
     held = at.where((F.col("model") == NB.FULL_MODEL) & (F.col("g") == best))
-    auc = M.area_under_roc(held, "pred", positive, "copies")
+    auc = M.area_under_roc(held, "pred", positive, "copies").first()["area_under_roc"]
     acc = held.agg((F.sum(F.when(F.col("pred") == F.col("label_index"), F.col("copies")).otherwise(0))
-                    / F.sum("copies")).alias("accuracy"))
-    return auc.crossJoin(acc).select(F.lit(float(grid[best])).alias("smoothing"), "area_under_roc", "accuracy")
+                    / F.sum("copies")).alias("accuracy")).first()["accuracy"]
+    return spark.createDataFrame([(float(grid[best]), auc, acc)],
+                                 "smoothing double, area_under_roc double, accuracy double")
 
 
 def term_log_odds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -71,8 +71,5 @@ def gaussian_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame
     fit = fit_gaussian(spark, tables_dir)
     p = _validation_predictions(spark, tables_dir).where(F.col("label").isNotNull())
     counts = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
-    names = fit.labels.select("label")
-    # The label set is bounded (checked when indexed), so all K*K cells are few.
-    cells = names.crossJoin(names.select(F.col("label").alias("prediction")))
-    return (cells.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    from qualis.plans.classify import all_label_pairs
+    return all_label_pairs(fit.labels, counts)

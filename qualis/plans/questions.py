@@ -273,17 +273,14 @@ def compare_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = rows.select(a.alias("ascii"), u.alias("unicode"))
     totals = both.agg(
         F.sum(F.size("ascii")).alias("tok_a"), F.sum(F.size("unicode")).alias("tok_u"),
-        F.count_if(F.size("ascii") == 0).alias("empty_a"), F.count_if(F.size("unicode") == 0).alias("empty_u"))
+        F.count_if(F.size("ascii") == 0).alias("empty_a"), F.count_if(F.size("unicode") == 0).alias("empty_u")).first()
     terms = (both.select(F.explode("ascii").alias("term"), F.lit(1).alias("a"), F.lit(0).alias("u"))
              .unionByName(both.select(F.explode("unicode").alias("term"), F.lit(0).alias("a"), F.lit(1).alias("u")))
              .groupBy("term").agg(F.max("a").alias("a"), F.max("u").alias("u")))
     sets = terms.agg(F.sum("a").alias("terms_a"), F.sum("u").alias("terms_u"),
-                     F.count_if((F.col("a") == 1) & (F.col("u") == 1)).alias("shared"))
-    j = totals.crossJoin(sets)
-    return j.select(F.explode(F.array(
-        F.struct(F.lit("ascii").alias("profile"), F.col("tok_a").alias("tokens"), F.col("terms_a").alias("terms"),
-                 F.col("shared").alias("shared_terms"), F.col("empty_a").alias("questions_without_tokens")),
-        F.struct(F.lit("unicode").alias("profile"), F.col("tok_u").alias("tokens"), F.col("terms_u").alias("terms"),
-                 F.col("shared").alias("shared_terms"), F.col("empty_u").alias("questions_without_tokens")))).alias("r")
-    ).select(F.col("r.profile").alias("profile"),
-             *[F.col(f"r.{c}").cast("bigint").alias(c) for c in ("tokens", "terms", "shared_terms", "questions_without_tokens")])
+                     F.count_if((F.col("a") == 1) & (F.col("u") == 1)).alias("shared")).first()
+    rows = [("ascii", totals["tok_a"], sets["terms_a"], sets["shared"], totals["empty_a"]),
+            ("unicode", totals["tok_u"], sets["terms_u"], sets["shared"], totals["empty_u"])]
+    return spark.createDataFrame([tuple(r[0:1]) + tuple(int(x or 0) for x in r[1:]) for r in rows],
+                                 "profile string, tokens bigint, terms bigint, shared_terms bigint, "
+                                 "questions_without_tokens bigint")
