@@ -68,23 +68,3 @@ def long_tokens(tokens: Column, min_chars: int = 2) -> Column:
 
 def join_tokens(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
-
-
-def term_bag(tokens: Column) -> Column:
-    """Distinct terms of one token array with their counts, sorted by term.
-
-    Returns ``array<struct<term string, tf int>>``.  The array is sorted and
-    each run of equal neighbours becomes one entry, so the work per row is
-    O(n log n) and no shuffle is needed: each row is counted where it is read.
-    Every lambda refers only to its own arguments; Spark re-evaluates any
-    other expression captured by a lambda once per element.
-    """
-    s = F.array_sort(tokens)
-    nxt = F.concat(F.slice(s, 2, F.greatest(F.size(s), F.lit(1))), F.array(F.lit(None).cast("string")))
-    last = F.zip_with(s, nxt, lambda a, b: b.isNull() | (a != b))
-    ends = F.filter(F.transform(last, lambda f, i: F.when(f, i)), lambda x: x.isNotNull())
-    prev = F.concat(F.array(F.lit(-1)), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
-    counts = F.zip_with(ends, prev, lambda e, p: e - p)
-    terms = F.filter(F.zip_with(s, last, lambda t, f: F.when(f, t)), lambda x: x.isNotNull())
-    bag_type = "array<struct<term:string,tf:int>>"
-    return F.when(F.size(s) > 0, F.arrays_zip(terms, counts).cast(bag_type)).otherwise(F.array().cast(bag_type))

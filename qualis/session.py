@@ -44,15 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_count(df: DataFrame, limit: int, what: str) -> int:
-    """Count ``df`` and fail clearly if it exceeds ``limit`` rows.
-
-    Guards every place where a table is inlined into an expression or
-    broadcast, so the size bound is checked rather than assumed.
-    """
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to inline it")
-    return n

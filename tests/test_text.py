@@ -47,20 +47,6 @@ def test_question_text_nulls(spark):
     assert [r[0] for r in df.select(T.question_text()).collect()] == [" ", "NA b"]
 
 
-def test_term_bag(spark):
-    bag = one(spark, T.term_bag(F.col("t")), ["b", "a", "b", "c", "a", "b"], "t array<string>")
-    assert [(r["term"], r["tf"]) for r in bag] == [("a", 2), ("b", 3), ("c", 1)]
-    assert one(spark, T.term_bag(F.col("t")), [], "t array<string>") == []
-
-
-@settings(max_examples=12, deadline=None)
-@given(st.lists(st.sampled_from(["a", "b", "c", "zz", "é"]), max_size=30))
-def test_term_bag_matches_counter(spark, tokens):
-    from collections import Counter
-    bag = one(spark, T.term_bag(F.col("t")), tokens, "t array<string>")
-    assert {r["term"]: r["tf"] for r in bag} == dict(Counter(tokens))
-
-
 @settings(max_examples=12, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("aZ_9 -.é\n<>'")), max_size=40))
 def test_ascii_tokens_match_python(spark, text):
