@@ -2,15 +2,16 @@
 
 Representation
 --------------
-A *document table* has one row per stored question row: ``split, Id, label,
-tokens`` (``array<string>``).  Repeated rows stay repeated so statistics count
-them; outputs that need one row per question aggregate with functions that
-are unchanged by exact copies (``max``, ``collect_set``) or divide by the copy
-count.
-
-A *vocabulary* is a table ``(term_id, term, tf, df)``; a *label index* is
-``(label, label_index, n)``.  Both are ordinary tables: they never pass
-through the driver and can be joined like any dimension.
+A *document table* has ``split, Id, label, tokens`` (``array<string>``) and
+either one row per stored question row, or (``distinct=True``) one row per
+question with ``copies``, the number of stored rows it stands for.  Corpus
+statistics count every stored row in both forms (weighting by ``copies``);
+per-question outputs use the second form, which is partitioned by
+``(split, Id)`` so their per-question aggregations need no further shuffle.
+
+A *vocabulary* is a table ``(term_id, term, tf, df)`` that never passes
+through the driver; a *label index* ``(label, label_index, n)`` is a small
+dimension fetched once after a bound check and then broadcast.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ MAX_VOCABULARY = 262_144
 MAX_STOP_WORDS = 100_000
 MAX_CLASSES = 10_000
 
-# The seven inline stop words of the draft notebook variant, in its order.
+# A seven-word inline stop list, the alternative to a stop-word file.
 SEVEN_STOP_WORDS = ["the", "a", "be", "of", "and", "to", "why"]
 
 
