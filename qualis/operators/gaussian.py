@@ -45,8 +45,9 @@ def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
     classes = labels.collect()  # bounded when the labels were indexed
     n_all = float(sum(r["n"] for r in classes))
     x = term_counts(train)
-    sums = x.groupBy("label", "term").agg(
-        F.sum(F.col("copies") * F.col("x")).alias("s1"), F.sum(F.col("copies") * F.col("x") * F.col("x")).alias("s2"))
+    # Per-class sums are read twice (the variance floor and the model): written once.
+    sums = materialize(x.groupBy("label", "term").agg(
+        F.sum(F.col("copies") * F.col("x")).alias("s1"), F.sum(F.col("copies") * F.col("x") * F.col("x")).alias("s2")))
     overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2"))
     eps = 1e-9 * overall.agg(F.max(F.col("a2") / n_all - F.pow(F.col("a1") / n_all, 2))).first()[0]
     # Every (class, term) pair, zeros included: each term is paired with the (few) classes.

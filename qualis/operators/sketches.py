@@ -27,14 +27,18 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 
 
 def _summaries(k: int):
+    """Per task: at most ``k`` counters, plus one row with a null term holding the task's token count."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
             toks = pdf["tokens"].explode().dropna()
+            seen += len(toks)
             if toks.empty:
                 continue
             acc = _reduce(acc.add(toks.value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"term": acc.index.astype(str), "c": acc.values.astype("int64")})
+        yield pd.DataFrame({"term": list(acc.index.astype(str)) + [None],
+                            "c": list(acc.values.astype("int64")) + [seen]})
     return run
 
 
@@ -45,12 +49,12 @@ def heavy_hitters(tokens: DataFrame, k: int, report_fraction: float) -> DataFram
     ``O(k)`` counters plus one Arrow batch.
     """
     per_task = tokens.select("tokens").mapInPandas(_summaries(k), "term string, c long")
-    merged = per_task.groupBy("term").agg(F.sum("c").alias("c"))
-    merged = materialize(merged)
+    merged = materialize(per_task.groupBy("term").agg(F.sum("c").alias("c")))
+    total = merged.where(F.col("term").isNull()).agg(F.sum("c")).first()[0] or 0
+    merged = merged.where(F.col("term").isNotNull())
     # The merged table holds at most k rows per task; the (k+1)-th largest count is a small top-k.
     top = merged.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("c")).first()
     cut = top["c"] if top["n"] > k else 0
-    total = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
     est = merged.select("term", (F.col("c") - F.lit(cut)).alias("est"))
     return (est.where(F.col("est") >= F.lit(report_fraction * total))
             .select("term", F.col("est").cast("double").alias("est_count")))

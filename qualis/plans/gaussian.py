@@ -44,8 +44,7 @@ def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: s
     return fit.model
 
 
-def _validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = fit_gaussian(spark, tables_dir)
+def _validation_predictions(fit: GaussianFit) -> DataFrame:
     K = fit.labels.count()
     V = fit.vocab.count()
     valid = fit.docs.where(F.col("split") == "valid")
@@ -56,12 +55,12 @@ def _validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_questions_gaussian(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _validation_predictions(spark, tables_dir)
+    p = _validation_predictions(fit_gaussian(spark, tables_dir))
     return p.select("Id", "label", "prediction", "prediction_index")
 
 
 def gaussian_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _validation_predictions(spark, tables_dir).where(F.col("label").isNotNull())
+    p = _validation_predictions(fit_gaussian(spark, tables_dir)).where(F.col("label").isNotNull())
     confusion = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
     return M.weighted_metrics(confusion, [], "label", "prediction")
 
@@ -69,7 +68,7 @@ def gaussian_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gaussian_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled validation rows (repeats counted) by true and predicted class under the Gaussian model."""
     fit = fit_gaussian(spark, tables_dir)
-    p = _validation_predictions(spark, tables_dir).where(F.col("label").isNotNull())
+    p = _validation_predictions(fit).where(F.col("label").isNotNull())
     counts = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
     from qualis.plans.classify import all_label_pairs
     return all_label_pairs(fit.labels, counts)
