@@ -15,6 +15,7 @@ from qualis.functions import hashing as H
 from qualis.functions import text as T
 from qualis.operators import features as FT
 from qualis.operators.ordering import max_before
+from qualis.session import fresh_dir
 from qualis.sources.tables import QUESTION_COLUMNS, question_rows, read_table, stop_words
 
 VALID_LABELS = ["HQ", "LQ_EDIT", "LQ_CLOSE"]
@@ -172,7 +173,8 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_questions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Questions breaking the input rules, one row per ``(split, Id)`` with an issue.
 
-    With ``out_dir`` the report is written there as parquet and read back.
+    The report is written as parquet to ``out_dir`` (by default a new folder
+    under the shared folder) and read back.
     """
     rows = question_rows(spark, tables_dir)
     text_empty = (F.coalesce(F.col("Title"), F.lit("")) == "") & (F.coalesce(F.col("Body"), F.lit("")) == "")
@@ -184,10 +186,9 @@ def validate_questions(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.max(bad).alias("bad_label"),
         (F.count(F.lit(1)) > 1).alias("repeated"))
     issues = per.where("null_title OR null_body OR empty_text OR bad_label OR repeated")
-    if out_dir:
-        issues.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return issues
+    out_dir = out_dir or fresh_dir(spark, "question-issues")
+    issues.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualis.operators import runlogs as R
+from qualis.session import fresh_dir
 from qualis.sources.tables import read_table
 
 
@@ -26,15 +27,16 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_stage_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stages of valid stage-log files; with ``out_dir``, stages and quarantined files are written there."""
+    """Stages of valid stage-log files, written to ``out_dir/stages``; invalid files go to ``out_dir/quarantine``.
+
+    ``out_dir`` defaults to a new folder under the shared folder.
+    """
     files = _stage_files(spark, tables_dir)
-    stages = R.parse_stage_logs(files)
-    if out_dir:
-        stages.write.mode("errorifexists").parquet(f"{out_dir}/stages")
-        (R.stage_file_status(files).where("NOT valid").drop("valid")
-         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-        return spark.read.parquet(f"{out_dir}/stages")
-    return stages
+    out_dir = out_dir or fresh_dir(spark, "stage-logs")
+    R.parse_stage_logs(files).write.mode("errorifexists").parquet(f"{out_dir}/stages")
+    (R.stage_file_status(files).where("NOT valid").drop("valid")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    return spark.read.parquet(f"{out_dir}/stages")
 
 
 def stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,14 +115,13 @@ def invalid_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_process_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Processes of valid process-log files, written to ``out_dir/processes``; invalid files to ``out_dir/quarantine``."""
     files = _process_files(spark, tables_dir)
-    procs = R.parse_process_logs(files)
-    if out_dir:
-        procs.write.mode("errorifexists").parquet(f"{out_dir}/processes")
-        (R.process_file_status(files).where("NOT valid").drop("valid")
-         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-        return spark.read.parquet(f"{out_dir}/processes")
-    return procs
+    out_dir = out_dir or fresh_dir(spark, "process-logs")
+    R.parse_process_logs(files).write.mode("errorifexists").parquet(f"{out_dir}/processes")
+    (R.process_file_status(files).where("NOT valid").drop("valid")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    return spark.read.parquet(f"{out_dir}/processes")
 
 
 def _usage(spark: SparkSession, tables_dir: str) -> DataFrame:
