@@ -32,9 +32,16 @@ def question_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_questions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` training questions with the smallest Ids, all columns, ascending Id."""
-    q = read_table(spark, tables_dir, "train_questions").dropDuplicates(["Id"])
-    return q.orderBy("Id").limit(n).select(*QUESTION_COLUMNS)
+    """The ``n`` training questions with the smallest Ids, all columns, ascending Id.
+
+    The smallest Ids are found first (a top-n over the Id column only, each
+    task keeping ``n``); only the rows of those Ids are then read whole and
+    their copies collapsed.
+    """
+    rows = read_table(spark, tables_dir, "train_questions")
+    first = rows.select("Id").distinct().orderBy("Id").limit(n)
+    picked = rows.join(F.broadcast(first), "Id", "left_semi").dropDuplicates(["Id"])
+    return picked.orderBy("Id").select(*QUESTION_COLUMNS)
 
 
 def tokenize_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
