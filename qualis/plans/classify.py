@@ -319,3 +319,18 @@ def term_log_odds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
     w = Window.partitionBy("label").orderBy(F.desc(F.round("log_odds", 9)), F.asc("term"))
     return (odds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("label", F.col("rank").cast("int"), "term", "log_theta", "log_odds"))
+
+
+def per_fold_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the tuning pass: per smoothing and fold, labelled training rows by true and predicted class.
+
+    Shows which classes each smoothing value trades off; comes from the same
+    single scoring pass as ``tune_smoothing`` (repeats counted).
+    """
+    fit = fit_and_score(spark, tables_dir)
+    cv = _at_grid(fit.scored.where((F.col("split") == "train") & (F.col("model") >= 0)))
+    smoothing = F.element_at(F.array(*[F.lit(float(a)) for a in fit.grid]), F.col("g") + 1)
+    names = F.broadcast(fit.labels.select(F.col("label_index").alias("pred"), F.col("label").alias("prediction")))
+    counts = cv.groupBy("g", "model", "label", "pred").agg(F.sum("copies").alias("n"))
+    return counts.join(names, "pred").select(smoothing.alias("smoothing"), F.col("model").cast("int").alias("fold"),
+                                             "label", "prediction", F.col("n").cast("bigint").alias("n"))
