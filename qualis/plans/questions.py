@@ -292,3 +292,22 @@ def compare_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(r[0:1]) + tuple(int(x or 0) for x in r[1:]) for r in rows],
                                  "profile string, tokens bigint, terms bigint, shared_terms bigint, "
                                  "questions_without_tokens bigint")
+
+
+def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stemmed variant's vocabulary: stems by count (ties by stem), with the surface terms each merges.
+
+    Over labelled training rows (repeats counted), stop words removed. ``tf``
+    and ``df`` count the stem; ``surface_terms`` is the number of distinct
+    tokens that share it.  Capped like the frequency vocabulary.
+    """
+    from qualis.functions.stemmer import stem_tokens
+    rows = question_rows(spark, tables_dir, "train").where(F.col("Y").isNotNull())
+    toks = rows.select(T.drop_words(T.ascii_tokens(T.question_text()), _ascii_stop(spark, tables_dir)).alias("t"))
+    pairs = toks.select(F.arrays_zip("t", stem_tokens(F.col("t")).alias("s")).alias("z"))
+    docs = pairs.select(F.transform("z", lambda p: p["s"]).alias("tokens"), "z")
+    ranked = FT.frequency_vocabulary(docs.select(F.lit("train").alias("split"), F.lit("x").alias("label"), "tokens"))
+    surface = (docs.select(F.explode("z").alias("p")).select(F.col("p.t").alias("term"), F.col("p.s").alias("stem"))
+               .groupBy("stem").agg(F.count_distinct("term").alias("surface_terms")))
+    return (ranked.join(surface, ranked["term"] == surface["stem"])
+            .select("term_id", F.col("term").alias("stem"), "tf", "df", "surface_terms"))

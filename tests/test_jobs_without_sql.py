@@ -213,3 +213,22 @@ def test_stemmed_job_against_brute_force(spark, small_dir):
     assert got["smoothing"] == grid[best]
     assert abs(got["accuracy"] - sum(y == q for y, q in pairs) / len(pairs)) < 1e-9
     assert abs(got["weighted_f1"] - f1(pairs)) < 1e-9
+
+
+def test_stemmed_vocabulary_against_brute_force(spark, small_dir):
+    from collections import Counter, defaultdict
+    words = {r["word"].lower() for r in read_table(spark, str(small_dir), "stop_words").collect()}
+    tf, df, surface = Counter(), Counter(), defaultdict(set)
+    for r in read_table(spark, str(small_dir), "train_questions").collect():
+        if r["Y"] is None:
+            continue
+        toks = _tokens(r["Title"], r["Body"], words)
+        stems = [stem(t) for t in toks]
+        tf.update(stems)
+        df.update(set(stems))
+        for t, s in zip(toks, stems):
+            surface[s].add(t)
+    order = sorted(tf, key=lambda s: (-tf[s], s.encode("utf-8")))[:262144]
+    want = [(i, s, tf[s], df[s], len(surface[s])) for i, s in enumerate(order)]
+    got = sorted(tuple(r) for r in questions.stemmed_vocabulary(spark, str(small_dir)).collect())
+    assert got == want
