@@ -300,14 +300,30 @@ def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Over labelled training rows (repeats counted), stop words removed. ``tf``
     and ``df`` count the stem; ``surface_terms`` is the number of distinct
     tokens that share it.  Capped like the frequency vocabulary.
+
+    Each row is stemmed once: one explode emits a tagged row per token
+    occurrence, per distinct stem of the row and per distinct (token, stem)
+    pair, and one aggregation counts them.
     """
     from qualis.functions.stemmer import stem_tokens
+    from qualis.operators.ranking import with_position
+    from qualis.session import materialize
     rows = question_rows(spark, tables_dir, "train").where(F.col("Y").isNotNull())
     toks = rows.select(T.drop_words(T.ascii_tokens(T.question_text()), _ascii_stop(spark, tables_dir)).alias("t"))
-    pairs = toks.select(F.arrays_zip("t", stem_tokens(F.col("t")).alias("s")).alias("z"))
-    docs = pairs.select(F.transform("z", lambda p: p["s"]).alias("tokens"), "z")
-    ranked = FT.frequency_vocabulary(docs.select(F.lit("train").alias("split"), F.lit("x").alias("label"), "tokens"))
-    surface = (docs.select(F.explode("z").alias("p")).select(F.col("p.t").alias("term"), F.col("p.s").alias("stem"))
-               .groupBy("stem").agg(F.count_distinct("term").alias("surface_terms")))
-    return (ranked.join(surface, ranked["term"] == surface["stem"])
-            .select("term_id", F.col("term").alias("stem"), "tf", "df", "surface_terms"))
+    z = toks.select(F.arrays_zip("t", stem_tokens(F.col("t")).alias("s")).alias("z"))
+
+    def tagged(kind: int, stem_of, term_of):
+        return lambda p: F.struct(F.lit(kind).alias("k"), stem_of(p).alias("stem"), term_of(p).alias("term"))
+
+    none = F.lit(None).cast("string")
+    rows_out = F.concat(
+        F.transform("z", tagged(0, lambda p: p["s"], lambda p: none)),
+        F.transform(F.array_distinct(F.transform("z", lambda p: p["s"])), tagged(1, lambda x: x, lambda x: none)),
+        F.transform(F.array_distinct("z"), tagged(2, lambda p: p["s"], lambda p: p["t"])))
+    e = z.select(F.explode(rows_out).alias("r")).select("r.*")
+    counts = e.groupBy("stem").agg(
+        F.count_if(F.col("k") == 0).alias("tf"), F.count_if(F.col("k") == 1).alias("df"),
+        F.count_distinct(F.when(F.col("k") == 2, F.col("term"))).alias("surface_terms"))
+    ranked = with_position(counts, [F.desc("tf"), F.asc("stem")], "term_id")
+    return materialize(ranked.where(F.col("term_id") < FT.MAX_VOCABULARY)
+                       .select(F.col("term_id").cast("int"), "stem", "tf", "df", "surface_terms"))
