@@ -16,7 +16,7 @@ from qualis.functions import text as T
 from qualis.operators import features as FT
 from qualis.operators.ordering import max_before
 from qualis.session import fresh_dir
-from qualis.sources.tables import QUESTION_COLUMNS, question_rows, read_table, stop_words
+from qualis.sources.tables import QUESTION_COLUMNS, question_rows, questions_table, read_table, stop_words
 
 VALID_LABELS = ["HQ", "LQ_EDIT", "LQ_CLOSE"]
 
@@ -99,7 +99,7 @@ def long_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every ASCII token over all stored training rows, before stop words."""
-    rows = read_table(spark, tables_dir, "train_questions")
+    rows = questions_table(spark, tables_dir, "train_questions")
     toks = rows.select(F.explode(T.ascii_tokens(T.question_text())).alias("term"))
     return toks.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qualis.functions import text as T
 from qualis.operators import features as FT
 from qualis.operators.sketches import heavy_hitters
-from qualis.sources.tables import question_rows, read_table
+from qualis.sources.tables import question_rows, questions_table
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 2000) -> Dat
     count; terms are reported from an estimate of ``0.0075 T``, so every term
     with 1% is reported and none under 0.5% is.
     """
-    rows = read_table(spark, tables_dir, "train_questions")
+    rows = questions_table(spark, tables_dir, "train_questions")
     toks = rows.select(T.ascii_tokens(T.question_text()).alias("tokens"))
     return heavy_hitters(toks, k, 0.0075)
 
