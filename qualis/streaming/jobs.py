@@ -15,7 +15,11 @@ from qualis.streaming.sinks import BatchLog, run_available
 
 
 def source(spark: SparkSession, path: str, like: str, max_files: int | None = None) -> DataFrame:
-    """Stream the parquet files under ``path`` with the schema of the table at ``like``."""
+    """Stream the parquet files under ``path`` with the schema of the table at ``like``.
+
+    ``path`` is a folder or a glob; new files must land in a folder it
+    matches (the file source does not descend into deeper folders).
+    """
     schema = spark.read.parquet(like).schema
     r = spark.readStream.schema(schema)
     if max_files:

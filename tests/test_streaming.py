@@ -9,10 +9,10 @@ from qualis.sources.tables import read_table
 from qualis.streaming import jobs as J
 
 
-def _land(df, folder, parts):
-    """Write ``df`` as several parquet files, one per part, in arrival order."""
+def _land(df, folder, parts, tag="a"):
+    """Write ``df`` as several parquet folders beside each other, one per part, in arrival order."""
     for i, cond in enumerate(parts):
-        df.where(cond).coalesce(1).write.mode("append").parquet(str(folder / f"part{i}"))
+        df.where(cond).coalesce(1).write.mode("append").parquet(str(folder / f"{tag}{i}"))
 
 
 def test_word_counts_resume(spark, small_dir, tmp_path):
@@ -23,7 +23,7 @@ def test_word_counts_resume(spark, small_dir, tmp_path):
     _land(rows, landing, [F.col("Id") < mid])
     stream = J.source(spark, str(landing / "*"), str(small_dir / "train_questions.parquet"), 1)
     J.word_counts(spark, stream, out)
-    _land(rows, landing, [F.col("Id") >= mid])
+    _land(rows, landing, [F.col("Id") >= mid], tag="b")
     stream = J.source(spark, str(landing / "*"), str(small_dir / "train_questions.parquet"), 1)
     got = J.word_counts(spark, stream, out)
     want = questions.corpus_word_counts(spark, str(small_dir))
@@ -37,7 +37,7 @@ def test_daily_counts_ignore_redelivered_ids(spark, small_dir, tmp_path):
     like = str(small_dir / "train_questions.parquet")
     J.daily_class_counts(spark, J.source(spark, str(landing / "*"), like), out)
     # The whole table arrives a second time, after a restart.
-    _land(rows, landing / "again", [F.lit(True)])
+    _land(rows, landing, [F.lit(True)], tag="again")
     got = J.daily_class_counts(spark, J.source(spark, str(landing / "*"), like), out)
     want = rows.dropDuplicates(["Id"]).groupBy(F.to_date("CreationDate").alias("day"), F.col("Y").alias("label")) \
         .agg(F.count(F.lit(1)).alias("n"))
@@ -50,7 +50,7 @@ def test_stage_call_compaction_resume(spark, small_dir, tmp_path):
     _land(calls, landing, [F.col("call_seq") <= 3])
     like = str(small_dir / "stage_calls.parquet")
     J.compact_stage_calls(spark, J.source(spark, str(landing / "*"), like, 1), out)
-    _land(calls, landing, [F.col("call_seq") > 3, F.col("call_seq") == 2])  # late and repeated deliveries
+    _land(calls, landing, [F.col("call_seq") > 3, F.col("call_seq") == 2], tag="b")  # late and repeated deliveries
     got = J.compact_stage_calls(spark, J.source(spark, str(landing / "*"), like, 1), out)
     c = calls.dropDuplicates(["run_id", "call_seq"])
     last = c.groupBy("run_id", "stage").agg(F.max("call_seq").alias("call_seq"), F.count(F.lit(1)).alias("calls"),
@@ -68,3 +68,22 @@ def test_stage_log_stream_equals_batch(spark, small_dir, tmp_path):
                             str(tmp_path / "out"))
     want = runs.parse_stage_logs(spark, str(small_dir))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_scoring_scores_each_id_once(spark, small_dir, tmp_path):
+    from qualis.plans import classify, streams
+    rows = read_table(spark, str(small_dir), "valid_questions")
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    like = str(small_dir / "valid_questions.parquet")
+    scorer = streams.multinomial_scorer(spark, str(small_dir))
+    ids = sorted(r["Id"] for r in rows.select("Id").distinct().collect())
+    mid = ids[len(ids) // 2]
+    _land(rows, landing, [F.col("Id") < mid])
+    J.score_stream(spark, J.source(spark, str(landing / "*"), like), out, scorer)
+    # After a restart, the rest arrives together with a second copy of the first half.
+    _land(rows, landing, [F.col("Id") >= mid, F.col("Id") < mid], tag="b")
+    got = J.score_stream(spark, J.source(spark, str(landing / "*"), like), out, scorer).collect()
+    assert len(got) == len({r["Id"] for r in got}) == len(ids)
+    want = classify.score_questions_multinomial(spark, str(small_dir)) \
+        .select("Id", "label", "prediction", "prediction_index").collect()
+    assert sorted(got) == sorted(want)
