@@ -1,28 +1,27 @@
-"""Session-level helpers: the shared work folder and size guards."""
+"""Session-level helpers: the shared work folder, checkpoints and the package on the executors."""
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Without a scheme the path belongs to the cluster's default file system, which all hosts share.
+DEFAULT_SHARED_DIR = "/tmp/checkpoints"
+_shipped: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir`` (or the one set with
-    ``SparkContext.setCheckpointDir``).  Nothing is ever written to a
-    machine-local temporary folder, because executors on other hosts could not
-    read it back.
+    It is the folder named by ``spark.checkpoint.dir``, else the one set with
+    ``SparkContext.setCheckpointDir``, else ``DEFAULT_SHARED_DIR``.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (base or DEFAULT_SHARED_DIR).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -31,7 +30,7 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable when only the conf value is set."""
+    """Make ``DataFrame.checkpoint`` usable when no folder is set on the context."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
@@ -44,3 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='qualis-')}/{root.name}", "zip", root.parent, root.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualis.session import ship_package
+
 QUESTION_COLUMNS = ["Id", "Title", "Body", "Tags", "CreationDate", "Y"]
 
 
@@ -17,6 +19,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table as stored; jobs start here, so the executors get the package first."""
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -36,6 +40,7 @@ def spread(df: DataFrame) -> DataFrame:
 def questions_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One question table read with the explicit question schema, spread over the cluster's cores."""
     from qualis.sources.files import QUESTION_SCHEMA
+    ship_package(spark)
     return spread(spark.read.schema(QUESTION_SCHEMA).parquet(table_path(tables_dir, name)))
 
 
