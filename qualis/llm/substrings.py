@@ -1,7 +1,7 @@
 """Removing long repeated substrings with a distributed suffix merge sort.
 
 Which strings of ``length`` bytes also occur in an earlier document?  Every
-such string is tied to its anchor, the 12-byte string in it with the lowest
+such string is tied to its anchor, the 8-byte string in it with the lowest
 hash, so equal strings have equal anchors at equal offsets, and the suffixes
 that start at anchors stand for all others.
 
@@ -27,10 +27,10 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from qualis.llm.common import widened
 
-ANCHOR = 12
+ANCHOR = 8
 LONGEST = ANCHOR + 63  # offsets of an anchor fit the bits of one word
 BUCKET_BYTES = 16 << 20
-RUN_BYTES = 8 << 20
+RUN_BYTES = 6 << 20
 PIECE_BYTES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HIGH, LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF)
@@ -55,8 +55,7 @@ def anchored(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     ends = np.cumsum(sizes)
     size = int(ends[-1])
     codes = np.frombuffer(b"".join(texts) + bytes(length + 8), dtype=np.uint8)
-    words = np.ndarray((size + 4,), "<u8", codes, strides=(1,))
-    hashes = _mix(words[:size] + _mix(words[4:size + 4]))
+    hashes = _mix(np.ndarray((size,), "<u8", codes, strides=(1,)))  # of the 8 bytes from each on
     lowest = hashes & HIGH | np.arange(size, dtype=np.uint64)
     span, offsets = 1, length - ANCHOR + 1
     while 2 * span <= offsets:
@@ -104,23 +103,27 @@ def _values(planes: np.ndarray, kind: type) -> np.ndarray:
 def front_coded(part: dict[str, np.ndarray], ids: np.ndarray, checks: np.ndarray) -> bytes:
     """One sorted run as compressed bytes."""
     shared = np.minimum(common_prefixes(part["suffix"]), part["right"])
-    column, behind = np.arange(part["suffix"].shape[1]), np.arange(part["before"].shape[1])
-    rest = part["suffix"][(column >= shared[:, None]) & (column < part["right"][:, None])]
-    return ZstdCompressor(level=3).compress(pickle.dumps((
-        part["suffix"].shape[1], shared, part["left"], part["right"], rest, part["before"][behind < part["left"][:, None]],
-        _planes(part["doc"]), _planes(part["at"]), part["known"], _planes(np.diff(ids, prepend=0)), checks.astype(np.uint32)), protocol=5))
+    text = np.hstack([part["before"][:, ::-1], part["suffix"]])[_sent(part["left"], shared, part["right"], part["suffix"].shape[1])]
+    return ZstdCompressor(level=9).compress(pickle.dumps((
+        part["suffix"].shape[1], shared, part["left"], part["right"], text, _planes(part["doc"]), _planes(part["at"]), part["known"],
+        _planes(np.diff(ids, prepend=0)), checks.astype(np.uint32)), protocol=5))
+
+
+def _sent(left: np.ndarray, shared: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes around each anchor a run holds: those before it, and those past the shared prefix."""
+    place = np.arange(ANCHOR - length, length)
+    return (place >= -left.astype(np.int16)[:, None]) & (place < right[:, None]) & ((place < 0) | (place >= shared[:, None]))
 
 
 def decoded(run: bytes) -> dict[str, np.ndarray]:
     """The suffixes of a run, with the id and text checksum of each one's document."""
-    length, shared, left, right, rest, behind, doc, at, known, ids, checks = pickle.loads(ZstdDecompressor().decompress(run))
-    column, row = np.arange(length), np.arange(len(shared))
-    suffix = np.zeros((len(shared), length), dtype=np.uint8)
-    suffix[(column >= shared[:, None]) & (column < right[:, None])] = rest
+    length, shared, left, right, text, doc, at, known, ids, checks = pickle.loads(ZstdDecompressor().decompress(run))
+    row = np.arange(len(shared))
+    around = np.zeros((len(shared), 2 * length - ANCHOR), dtype=np.uint8)
+    around[_sent(left, shared, right, length)] = text
+    before, suffix = around[:, length - ANCHOR - 1::-1], around[:, length - ANCHOR:]
     for c in range(int(shared.max(initial=0))):
         suffix[:, c] = suffix[np.maximum.accumulate(np.where(shared <= c, row, 0)), c]
-    before = np.zeros((len(shared), length - ANCHOR), dtype=np.uint8)
-    before[np.arange(length - ANCHOR) < left[:, None]] = behind
     doc = _values(doc, np.uint32)
     return {"suffix": suffix, "before": before, "left": left, "right": right, "at": _values(at, np.uint32), "known": known,
             "id": np.cumsum(_values(ids, np.int64))[doc], "check": checks[doc]}
@@ -143,14 +146,16 @@ def sorted_runs(ids: list[int], checks: list[int], texts: list[bytes], length: i
             piece["doc"] += np.uint32(start)
             parts.append(piece)
             start, size = i + 1, 0
-    every = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+    every = {k: np.concatenate([p.pop(k) for p in parts]) for k in list(parts[0])}
     bucket = (_mix(every.pop("hash")) % np.uint64(buckets)).astype(">u4")
-    keys = np.hstack([bucket.view(np.uint8).reshape(-1, 4), every["suffix"], every["before"], every["left"][:, None], every["right"][:, None]])
+    keys = np.hstack([bucket.view(np.uint8).reshape(-1, 4), every.pop("suffix"), every.pop("before"),
+                      every.pop("left")[:, None], every.pop("right")[:, None]])
     rank = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
     keys, bucket = keys[rank], bucket[rank]
-    every = {k: v[rank] for k, v in every.items()}
     new = np.ones(len(keys), dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    every = {k: v[rank] for k, v in every.items()} | {
+        "suffix": keys[:, 4:4 + length], "before": keys[:, 4 + length:-2], "left": keys[:, -2], "right": keys[:, -1]}
     number = numbers[every["doc"]]
     every["known"] = number > number[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
@@ -214,41 +219,51 @@ def merge(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[int, in
     return order, shared
 
 
-def _repeated(rows: np.ndarray) -> np.ndarray:
-    """Which rows may have an equal one, by a hash of their bytes."""
+def _hashes(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), dtype=np.uint64)
     for word in np.ascontiguousarray(rows).view("<u8").T:
         hashes = _mix(hashes + word)
+    return hashes
+
+
+def _repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which of some hashes occur more than once."""
     order = np.argsort(hashes)
     same = np.diff(hashes[order]) == 0
-    found = np.zeros(len(rows), dtype=bool)
+    found = np.zeros(len(hashes), dtype=bool)
     found[order[1:][same]] = found[order[:-1][same]] = True
     return found
 
 
 def repeats(runs: list[bytes], length: int) -> dict[str, np.ndarray]:
-    """The byte ranges ``id, check, start, stop`` of one bucket that earlier documents hold too."""
-    parts = [decoded(run) for run in runs]
-    known = [{k: p[k][p["known"]] for k in ("id", "check", "at", "left", "right")} for p in parts]
-    found = [{"id": p["id"], "check": p["check"], "start": p["at"].astype(np.int64) - p["left"], "stop": p["at"].astype(np.int64) + p["right"]}
-             for p in known]
-    parts = [{k: v[~p["known"]] for k, v in p.items()} for p in parts]
-    # Equal strings share at least 24 bytes after the start of their anchor, or 24 before it and the anchor.
-    half = 24
-    keys = np.concatenate([p["suffix"][:, :half] for p in parts])
-    other = np.hstack([np.concatenate([p["before"][:, :half] for p in parts]), keys[:, :8]])
-    kept = np.split(_repeated(keys) | _repeated(other), np.cumsum([len(p["at"]) for p in parts])[:-1])
-    parts = [{k: v[keep] for k, v in p.items()} for p, keep in zip(parts, kept, strict=True)]
-    sources = []
-    for part in parts:
-        rows = part["suffix"].tobytes()
-        sources.append(([rows[i:i + length] for i in range(0, len(rows), length)], common_prefixes(part["suffix"]).tolist()))
+    """The byte ranges ``id, check, start, stop`` of one bucket that earlier documents hold too.
+
+    Runs are decoded one at a time, first to see which suffixes may have an
+    equal one and then to keep only those.
+    """
+    found, ahead, around = [], [], []
+    for part in map(decoded, runs):
+        known, at = part["known"], part["at"].astype(np.int64)
+        found.append({k: v[known] for k, v in (("id", part["id"]), ("check", part["check"]), ("start", at - part["left"]), ("stop", at + part["right"]))})
+        # Equal strings share 24 bytes from their anchor on, or the anchor and 24 bytes before it.
+        suffix, before = part["suffix"][~known], part["before"][~known]
+        ahead.append(_hashes(suffix[:, :24]))
+        around.append(_hashes(np.hstack([before[:, :24], suffix[:, :ANCHOR]])))
+    kept = np.split(_repeated(np.concatenate(ahead)) | _repeated(np.concatenate(around)), np.cumsum(list(map(len, ahead)))[:-1])
+    parts, sources = [], []
+    for part, keep in zip(map(decoded, runs), kept, strict=True):
+        chosen = np.flatnonzero(~part.pop("known"))[keep]
+        part = {k: v[chosen] for k, v in part.items()}
+        suffix = part.pop("suffix")
+        rows = suffix.tobytes()
+        sources.append(([rows[i:i + length] for i in range(0, len(rows), length)], common_prefixes(suffix).tolist()))
+        parts.append(part)
     order, shared = merge(sources)
     if order:
         starts = np.cumsum([0, *(len(p["at"]) for p in parts)])
         pairs = np.array(order)
         rank = starts[pairs[:, 0]] + pairs[:, 1]
-        every = {k: np.concatenate([p[k] for p in parts])[rank] for k in ("before", "left", "right", "at", "id", "check")}
+        every = {k: np.concatenate([p[k] for p in parts])[rank] for k in parts[0]}
         masks = _earlier(every, np.array(shared), length)
         while (at := np.flatnonzero(masks)).size:  # each run of bits is one range of bytes
             bits = masks[at]
