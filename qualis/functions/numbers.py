@@ -24,3 +24,8 @@ def duration_seconds(s: Column) -> Column:
     secs = F.regexp_extract(s, DURATION, 4).try_cast("double")
     d = F.when(days == "", F.lit(0.0)).otherwise(days.try_cast("double"))
     return F.when(ok, d * 86400.0 + hours * 3600.0 + mins * 60.0 + secs)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one timestamp without zone to another, whatever the session's zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)").cast("double")

@@ -11,12 +11,12 @@ per-question outputs use the second form, which is partitioned by
 
 A *vocabulary* is a table ``(term_id, term, tf, df)`` that never passes
 through the driver; a *label index* ``(label, label_index, n)`` is a small
-dimension fetched once after a bound check and then broadcast.
+table, numbered once and kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.functions import text as T
@@ -25,48 +25,57 @@ from qualis.session import materialize
 from qualis.sources.tables import question_rows
 
 MAX_VOCABULARY = 262_144
-MAX_STOP_WORDS = 100_000
-MAX_CLASSES = 10_000
+INLINE_WORDS = 100_000
 
 # A seven-word inline stop list, the alternative to a stop-word file.
 SEVEN_STOP_WORDS = ["the", "a", "be", "of", "and", "to", "why"]
 
 
-def word_list(words: DataFrame, column: str = "word", lowercase: bool = False) -> list[str]:
-    """Fetch a stop-word list for inlining; lists over ``MAX_STOP_WORDS`` entries are refused."""
+def word_list(words: DataFrame, column: str = "word", lowercase: bool = False) -> list[str] | DataFrame:
+    """The distinct stop words: a list for inlining, or a table ``(term)`` beyond ``INLINE_WORDS``."""
     col = F.lower(F.col(column)) if lowercase else F.col(column)
-    rows = words.select(col).distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list has more than {MAX_STOP_WORDS} entries; refusing to inline it")
-    return sorted({r[0] for r in rows if r[0] is not None})
+    distinct = words.select(col.alias("term")).where("term IS NOT NULL").distinct()
+    rows = distinct.limit(INLINE_WORDS + 1).collect()
+    return sorted(r[0] for r in rows) if len(rows) <= INLINE_WORDS else distinct
 
 
-def ascii_documents(rows: DataFrame, stop: list[str] | None, stem: bool = False) -> DataFrame:
+def without_words(docs: DataFrame, stop: list[str] | DataFrame | None) -> DataFrame:
+    """``docs`` with the stop words removed from ``tokens``; order and repeats of the rest are kept.
+
+    A stop-word table is joined with the tokens of each distinct document, so
+    a list of any size gives the same result.
+    """
+    if not isinstance(stop, DataFrame):
+        return docs.withColumn("tokens", T.drop_words(F.col("tokens"), stop)) if stop else docs
+    kept = (docs.select("tokens").distinct().select("tokens", F.posexplode("tokens").alias("at", "term"))
+            .join(stop, "term", "left_anti").groupBy("tokens")
+            .agg(F.array_sort(F.collect_list(F.struct("at", "term"))).alias("_kept")))
+    tokens = F.coalesce(F.col("_kept.term"), F.array().cast("array<string>"))
+    return docs.join(kept, "tokens", "left").withColumn("tokens", tokens).select(docs.columns)
+
+
+def ascii_documents(rows: DataFrame, stop: list[str] | DataFrame | None, stem: bool = False) -> DataFrame:
     """First-profile tokens per stored row: ``split, Id, label, tokens``.
 
     ``stop`` must already be lowercased (matching ignores case); ``None`` keeps
     every token.  With ``stem`` each remaining token is replaced by its stem.
     """
     tokens = T.ascii_tokens(T.question_text())
-    if stop:
-        tokens = T.drop_words(tokens, stop)
     extra = ["copies"] if "copies" in rows.columns else []
-    out = rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra)
+    out = without_words(rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra), stop)
     if stem:
         from qualis.functions.stemmer import stem_tokens
         out = out.withColumn("tokens", stem_tokens(F.col("tokens")))
     return out
 
 
-def unicode_documents(rows: DataFrame, stop: list[str] | None, min_chars: int = 2) -> DataFrame:
+def unicode_documents(rows: DataFrame, stop: list[str] | DataFrame | None, min_chars: int = 2) -> DataFrame:
     """Second-profile tokens per stored row: Unicode words, exact stop words, ``min_chars``+."""
     tokens = T.unicode_tokens(T.question_text())
-    if stop:
-        tokens = T.drop_words(tokens, stop)
     if min_chars > 1:
         tokens = T.long_tokens(tokens, min_chars)
     extra = ["copies"] if "copies" in rows.columns else []
-    return rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra)
+    return without_words(rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra), stop)
 
 
 def load_documents(spark: SparkSession, tables_dir: str, profile: str = "ascii",
@@ -99,16 +108,16 @@ def copies_of(docs: DataFrame) -> Column:
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """``(term, tf, df)`` over the labelled training rows of ``docs`` (stored rows, repeats counted).
 
-    Every token adds to ``tf`` and every distinct token of a row to ``df``;
-    both streams meet in one aggregation whose partial step collapses
-    frequent terms before the shuffle.
+    Each row is read once: every token adds to ``tf`` and every distinct one
+    to ``df``.  The partial step collapses frequent terms before the
+    shuffle.
     """
     train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-    w = copies_of(docs)
-    occurrences = train.select(F.explode("tokens").alias("term"), w.alias("o"), F.lit(0).alias("d"))
-    presence = train.select(F.explode(F.array_distinct("tokens")).alias("term"), F.lit(0).alias("o"), w.alias("d"))
-    return occurrences.unionByName(presence).groupBy("term").agg(
-        F.sum("o").cast("bigint").alias("tf"), F.sum("d").cast("bigint").alias("df"))
+    once = F.transform(F.array_distinct("tokens"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d")))
+    every = F.transform("tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d")))
+    entries = train.select(F.explode(F.concat(every, once)).alias("e"), copies_of(docs).alias("w"))
+    return entries.groupBy("e.term").agg(F.sum(F.col("e.o") * F.col("w")).cast("bigint").alias("tf"),
+                                         F.sum(F.col("e.d") * F.col("w")).cast("bigint").alias("df"))
 
 
 def frequency_vocabulary(docs: DataFrame, cap: int = MAX_VOCABULARY) -> DataFrame:
@@ -130,18 +139,9 @@ def label_counts(docs: DataFrame) -> DataFrame:
 
 
 def _index_labels(counts: DataFrame, order: list[Column]) -> DataFrame:
-    """Number the labels; the label set is checked to be small and kept as a local table.
-
-    A class index is a tiny dimension (at most ``MAX_CLASSES`` rows): holding
-    it locally lets every later join broadcast it without recomputing the
-    label counts.
-    """
-    w = Window.orderBy(*order)
-    ranked = counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_index"), "n")
-    rows = ranked.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} class labels")
-    return counts.sparkSession.createDataFrame(rows, "label string, label_index int, n bigint")
+    """Number the labels in ``order``; any number of them."""
+    ranked = with_position(counts, order, "label_index")
+    return materialize(ranked.select("label", F.col("label_index").cast("int"), "n"))
 
 
 def frequency_label_index(docs: DataFrame) -> DataFrame:

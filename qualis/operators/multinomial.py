@@ -171,7 +171,8 @@ def score_rows(rows: DataFrame, models: ModelSet, grid: list[float], keys: list[
     def score(g: int, c: int) -> Column:
         s = F.col("S")[g * K + c] / F.col("copies")
         x = F.col("n_terms") / F.col("copies")
-        body = F.when(x > 0, s - x * F.col("lz")[g][c]).otherwise(F.lit(0.0))
+        # A class without any count has ln 0 on both sides of the difference; it stays impossible.
+        body = F.when(s == NEG_INF, s).when(x > 0, s - x * F.col("lz")[g][c]).otherwise(F.lit(0.0))
         return F.col("lp")[g][c] + body
 
     scored = agg.join(consts, "model").select(

@@ -7,9 +7,9 @@ strings such as ``"12.80%"``, ``"7.15GiB"`` or ``"1 day, 0:00:01.5"``.
 Process log: ``{"processes": [...]}`` with one object per process.
 
 A file is valid only when its whole content is exactly one JSON value of the
-right shape.  Strictness comes from parsing the content wrapped in ``[...]``
-as a variant: text after the first value makes the wrapper invalid, and a
-second value makes the array longer than one.  Keys are then read with
+right shape.  Strictness comes from parsing the content wrapped as the only
+item of an array and as the only field of an object: text after the value
+breaks at least one of them, also where it closes the other early.  Keys are then read with
 ``from_json`` into a map, which keeps their order in the file.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualis.functions.numbers import duration_seconds, leading_decimal
+from qualis.functions.numbers import duration_seconds, leading_decimal, seconds_between
 
 NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 SNAPSHOT_FIELDS = [  # output field, JSON key, parser
@@ -29,7 +29,7 @@ SNAPSHOT_FIELDS = [  # output field, JSON key, parser
     ("disk_free_gib", "Disk free", "decimal"),
 ]
 SNAPSHOT_TYPE = "struct<" + ",".join(f"{f}:double" for f, _, _ in SNAPSHOT_FIELDS) + ">"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def _is_object(v: Column) -> Column:
@@ -40,7 +40,8 @@ def single_json_value(content: Column) -> Column:
     """The content's only JSON value as a variant; null if empty, invalid or followed by more text."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, items[0])
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), content, F.lit("}")))
+    return F.when((F.size(items) == 1) & field.isNotNull(), items[0])
 
 
 def is_blank(content: Column) -> Column:
@@ -121,7 +122,8 @@ def parse_process_logs(files: DataFrame) -> DataFrame:
     p = F.col("p")
 
     def ts(key: str) -> Column:
-        return F.try_to_timestamp(_field(p, key), F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+        text = _field(p, key)
+        return F.when(text.rlike(TIME), text.try_cast("timestamp_ntz"))
 
     return e.select(
         "path", "run_id", (F.col("pos") + 1).cast("int").alias("pos"),
@@ -135,12 +137,15 @@ def parse_process_logs(files: DataFrame) -> DataFrame:
         leading_decimal(_field(p, "Memory_usage")).alias("mem_gib"))
 
 
+def python_or_java(processes: DataFrame) -> DataFrame:
+    return processes.where(F.col("name").contains("python") | F.col("name").contains("java"))
+
+
 def process_usage(processes: DataFrame, runs: DataFrame) -> DataFrame:
     """Python and Java processes with uptime, CPU time and memory in GiB of host memory."""
-    kept = processes.where(F.col("name").contains("python") | F.col("name").contains("java"))
     host = runs.select("run_id", "mem_total_gib")
-    uptime = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("sampled_at")) / 1e6
-    return (kept.join(host, "run_id", "left")
+    uptime = seconds_between(F.col("created_at"), F.col("sampled_at"))
+    return (python_or_java(processes).join(host, "run_id", "left")
             .select("path", "pos", "run_id", "pid", "name", uptime.alias("uptime_s"), "cpu_time_s", "cpu_pct",
                     "threads", (F.col("mem_total_gib") * F.col("mem_pct") / 100).alias("mem_gib"),
                     "created_at", "sampled_at"))

@@ -36,14 +36,17 @@ class Fitted:
     vocab: DataFrame
     models: NB.ModelSet
     grid: list
-    scored: DataFrame
+    scored: DataFrame | None
 
 
 def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem: bool = False,
                   grid: list | None = None, folds: int = 3, log: StageLog | None = None,
-                  extra_keys: list | None = None, random_fold_seed: int | None = None) -> Fitted:
+                  extra_keys: list | None = None, random_fold_seed: int | None = None, valid: bool = True) -> Fitted:
     """Fit every model of the grid search and score all rows in one pass.
 
+    Without ``valid`` only the training table is read, and only the folds are
+    scored, if there are any.
+
     ``folds = 1`` skips cross-validation: only the full model is fitted and
     only validation rows are scored.  ``random_fold_seed`` draws folds at
     random (``rand(seed)``) instead of by id hash; the training rows are then
@@ -52,7 +55,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
     grid = list(NB.GRID if grid is None else grid)
     log = log or StageLog()
     with log.stage("load_data"):
-        docs = FT.load_documents(spark, tables_dir, "ascii", stop, stem)
+        docs = FT.load_documents(spark, tables_dir, "ascii", stop, stem, split=None if valid else "train")
     with log.stage("build_labels"):
         labels = FT.frequency_label_index(docs)
         K = labels.count()
@@ -65,18 +68,22 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
         vocab = NB.vocabulary_from_counts(counts, FT.MAX_VOCABULARY)
     with log.stage("fit_models"):
         models = NB.ModelSet(counts, train, vocab, K, folds)
+    if folds == 1 and not valid:
+        return Fitted(docs, labels, vocab, models, grid, None)
     keys = KEYS + (extra_keys or [])
     with log.stage("score"):
         lab = F.broadcast(labels.select("label", "label_index"))
-        valid = (docs.where(F.col("split") == "valid").join(lab, "label", "left")
+        held = (docs.where(F.col("split") == "valid").join(lab, "label", "left")
                  .withColumn("model", F.lit(NB.FULL_MODEL)))
         if extra_keys:
-            valid = valid.join(_extra(spark, tables_dir, extra_keys), ["split", "Id"], "left")
-        rows = valid.select(*keys, "model", "tokens")
+            held = held.join(_extra(spark, tables_dir, extra_keys), ["split", "Id"], "left")
+        rows = held.select(*keys, "model", "tokens")
         if folds > 1:
             rows = train.select(*KEYS, *[F.lit(None).cast("string").alias(k) for k in (extra_keys or [])],
                                 F.col("fold").alias("model"), "tokens").unionByName(rows)
-        scored = materialize(NB.score_rows(rows, models, grid, keys))
+        scored = NB.score_rows(rows, models, grid, keys)
+        # Tuning compares predictions only; their scores for the whole grid need not be stored.
+        scored = materialize(scored.drop("scores", "probabilities") if folds > 1 else scored)
     return Fitted(docs, labels, vocab, models, grid, scored)
 
 
@@ -113,8 +120,8 @@ def validation_predictions(fit: Fitted, g: int) -> DataFrame:
     """Validation questions at grid position ``g``: label and predicted label strings."""
     lab = F.broadcast(fit.labels.select(F.col("label_index").alias("pred"), F.col("label").alias("prediction")))
     v = fit.scored.where(F.col("split") == "valid").select(
-        "*", F.col("prediction_index")[g].alias("pred"), F.col("scores")[g].alias("score"),
-        F.col("probabilities")[g].alias("prob"))
+        "*", F.col("prediction_index")[g].alias("pred"),
+        *[F.col(c)[g].alias(name) for c, name in (("scores", "score"), ("probabilities", "prob")) if c in fit.scored.columns])
     return v.join(lab, "pred", "left")
 
 
@@ -160,13 +167,13 @@ def classify_questions_stemmed(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def tune_smoothing(spark: SparkSession, tables_dir: str, grid: list | None = None) -> DataFrame:
-    fit = fit_and_score(spark, tables_dir, grid=grid)
+    fit = fit_and_score(spark, tables_dir, grid=grid, valid=False)
     return fold_scores(fit).select("smoothing", "f1_fold0", "f1_fold1", "f1_fold2", "mean_f1", "chosen")
 
 
-def holdout_fit(spark: SparkSession, tables_dir: str, extra_keys: list | None = None) -> Fitted:
-    """The full model at smoothing 1, scoring only validation rows."""
-    return fit_and_score(spark, tables_dir, grid=[1.0], folds=1, extra_keys=extra_keys)
+def holdout_fit(spark: SparkSession, tables_dir: str, extra_keys: list | None = None, valid: bool = True) -> Fitted:
+    """The full model at smoothing 1, scoring only validation rows, or none without ``valid``."""
+    return fit_and_score(spark, tables_dir, grid=[1.0], folds=1, extra_keys=extra_keys, valid=valid)
 
 
 def holdout_metrics_multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,8 +211,9 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     confusion = v.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
     pc = M.per_class_counts(confusion, [], "label", "prediction")
     names = fit.labels.select(F.col("label").alias("cls"))
-    # One row per class (bounded): the total over all of them is a tiny window.
-    r = names.join(pc, "cls", "left").withColumn("total", F.sum(F.coalesce("s", F.lit(0))).over(Window.partitionBy()))
+    # All labelled validation rows, those of labels that training lacks included.
+    total = confusion.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    r = names.join(pc, "cls", "left").withColumn("total", F.lit(total))
     s, p, tp = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("s", "p", "tp"))
     return r.select(F.col("cls").alias("label"), s.alias("support"), p.alias("predicted"), tp.alias("tp"),
                     M._ratio(tp, p).alias("precision"), M._ratio(tp, s).alias("recall"),
@@ -227,14 +235,14 @@ def misclassified_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_multinomial_model(spark: SparkSession, tables_dir: str, smoothing: float = 1.0) -> DataFrame:
-    fit = fit_and_score(spark, tables_dir, grid=[smoothing], folds=1)
+    fit = fit_and_score(spark, tables_dir, grid=[smoothing], folds=1, valid=False)
     return NB.log_theta_table(fit.models, fit.labels, smoothing)
 
 
 def top_terms_per_class(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent vocabulary terms per class, with their share of the class's tokens."""
     from pyspark.sql import Window
-    fit = fit_and_score(spark, tables_dir, grid=[1.0], folds=1)
+    fit = holdout_fit(spark, tables_dir, valid=False)
     t = fit.models.terms.where(F.col("model") == NB.FULL_MODEL) \
         .select("term", F.posexplode("T").alias("label_index", "count")).where(F.col("count") > 0)
     w = Window.partitionBy("label_index").orderBy(F.desc("count"), F.asc("term"))
@@ -255,7 +263,7 @@ def cross_validate_random_folds(spark: SparkSession, tables_dir: str, seed: int
     """
     if seed is None:
         seed = hash("CrossValidator") & 0x7FFFFFFF
-    fit = fit_and_score(spark, tables_dir, random_fold_seed=seed)
+    fit = fit_and_score(spark, tables_dir, random_fold_seed=seed, valid=False)
     return fold_scores(fit).select("smoothing", "f1_fold0", "f1_fold1", "f1_fold2", "mean_f1", "chosen")
 
 
@@ -327,7 +335,7 @@ def per_fold_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows which classes each smoothing value trades off; comes from the same
     single scoring pass as ``tune_smoothing`` (repeats counted).
     """
-    fit = fit_and_score(spark, tables_dir)
+    fit = fit_and_score(spark, tables_dir, valid=False)
     cv = _at_grid(fit.scored.where((F.col("split") == "train") & (F.col("model") >= 0)))
     smoothing = F.element_at(F.array(*[F.lit(float(a)) for a in fit.grid]), F.col("g") + 1)
     names = F.broadcast(fit.labels.select(F.col("label_index").alias("pred"), F.col("label").alias("prediction")))

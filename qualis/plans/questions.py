@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions import hashing as H
 from qualis.functions import text as T
+from qualis.functions.numbers import seconds_between
 from qualis.operators import features as FT
 from qualis.operators.ordering import max_before
 from qualis.session import fresh_dir
@@ -214,16 +215,12 @@ def duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reposted_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts shared by two or more distinct Ids, over both tables.
 
-    The texts are grouped first by a 256-bit digest (only digests and ids are
-    shuffled); the exact texts are then regrouped for the candidate digests,
-    so the result is exact even if two texts shared a digest.
+    Texts are compared by a 256-bit digest taken where they are read, so only
+    digests, ids and labels are shuffled.
     """
-    q = distinct_questions(spark, tables_dir).select(
-        "split", "Id", F.col("Y").alias("label"), T.question_text().alias("text"))
-    q = q.withColumn("h", F.sha2("text", 256))
-    cand = q.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
-    hits = q.join(cand, "h", "left_semi")
-    g = hits.groupBy("text").agg(
+    rows = question_rows(spark, tables_dir).select(
+        "split", "Id", F.col("Y").alias("label"), F.sha2(T.question_text(), 256).alias("digest"))
+    g = rows.groupBy("digest").agg(
         F.array_sort(F.collect_set("Id")).alias("ids"),
         F.array_sort(F.collect_set("split")).alias("splits"),
         F.array_sort(F.collect_set("label")).alias("labels"))
@@ -236,9 +233,9 @@ def late_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions created before some question with a smaller Id, with the lag in seconds."""
     q = distinct_questions(spark, tables_dir).select("split", "Id", "CreationDate")
     prior = max_before(q, "Id", "CreationDate", "latest_before")
-    lag = F.timestamp_diff("MICROSECOND", F.col("CreationDate"), F.col("latest_before"))
+    lag = seconds_between(F.col("CreationDate"), F.col("latest_before"))
     return (prior.where(F.col("latest_before") > F.col("CreationDate"))
-            .select("split", "Id", "CreationDate", (lag / 1e6).alias("lag_s")))
+            .select("split", "Id", "CreationDate", lag.alias("lag_s")))
 
 
 def question_length_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,12 +128,16 @@ def _usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.process_usage(R.parse_process_logs(_process_files(spark, tables_dir)), _runs(spark, tables_dir))
 
 
+def _python_or_java(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.python_or_java(R.parse_process_logs(_process_files(spark, tables_dir)))
+
+
 def process_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _usage(spark, tables_dir).drop("created_at", "sampled_at")
 
 
 def process_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    u = _usage(spark, tables_dir)
+    u = _python_or_java(spark, tables_dir)
     is_py = F.col("name") == "python3.6"
     w = Window.partitionBy("path", is_py).orderBy("pos")  # one file's processes
     task = F.when(is_py, F.concat(F.col("name"), F.lit("-"), (F.row_number().over(w) - 1).cast("string"))) \
@@ -157,9 +161,8 @@ def peak_process_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_concurrent_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest number of a run's Python/Java pids alive at one instant (closed intervals)."""
-    u = _usage(spark, tables_dir)
-    life = (u.groupBy("run_id", "pid").agg(F.min("created_at").alias("s"), F.max("sampled_at").alias("e"))
-            .where(F.col("s").isNotNull() & F.col("e").isNotNull()))
+    known = _python_or_java(spark, tables_dir).where("created_at IS NOT NULL AND sampled_at IS NOT NULL")
+    life = known.groupBy("run_id", "pid").agg(F.min("created_at").alias("s"), F.max("sampled_at").alias("e"))
     ev = life.select("run_id", F.explode(F.array(
         F.struct(F.col("s").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("d")),
         F.struct(F.col("e").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("d")))).alias("x")) \

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from qualis.functions import text as T
 from qualis.operators import features as FT
-from qualis.operators.sketches import heavy_hitters
 from qualis.sources.tables import question_rows, questions_table
 
 
@@ -21,16 +20,17 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms"))
 
 
-def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 2000) -> DataFrame:
-    """Tokens holding at least about 1% of the training corpus, with bounded-memory counts.
+def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 200, tracked: int = 100_000) -> DataFrame:
+    """Tokens holding about 1% of the training corpus or more, with estimated counts.
 
-    With ``k = 2000`` counters an estimate is at most ``T/2001`` below the true
-    count; terms are reported from an estimate of ``0.0075 T``, so every term
-    with 1% is reported and none under 0.5% is.
+    One mergeable sketch of ``tracked`` counters estimates the counts; terms
+    are reported from 0.75% of all tokens on.
     """
     rows = questions_table(spark, tables_dir, "train_questions")
-    toks = rows.select(T.ascii_tokens(T.question_text()).alias("tokens"))
-    return heavy_hitters(toks, k, 0.0075)
+    terms = rows.select(F.explode(T.ascii_tokens(T.question_text())).alias("term"))
+    top = terms.agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"), F.count("term").alias("total"))
+    return (top.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= 0.0075 * F.col("total"))
+            .select(F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("est_count")))
 
 
 def approx_question_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

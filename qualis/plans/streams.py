@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualis.operators.runlogs import single_json_value
 from qualis.plans import classify
 from qualis.session import fresh_dir
 from qualis.sources.tables import table_path
@@ -17,9 +18,9 @@ from qualis.streaming import jobs as J
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream a table's parquet files; the trailing ``*`` lets one file or a folder of files be streamed."""
+    """Stream a table's parquet files; a pattern for just its name lets one file or a folder of files be streamed."""
     path = table_path(tables_dir, name)
-    return J.source(spark, path + "*", path, max_files)
+    return J.source(spark, f"{path[:-1]}[{path[-1]}]", path, max_files)
 
 
 def stream_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def multinomial_scorer(spark: SparkSession, tables_dir: str):
     from qualis.operators import multinomial as NB
     from qualis.sources.tables import stop_words
 
-    fit = classify.holdout_fit(spark, tables_dir)
+    fit = classify.holdout_fit(spark, tables_dir, valid=False)
     words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
     labels = fit.labels
 
@@ -99,7 +100,7 @@ def stage_log_documents(compacted: DataFrame) -> DataFrame:
     has a bounded number of stages).
     """
     def snap(c: str):
-        ok = F.try_parse_json(F.col(c)).isNotNull() & F.col(c).rlike(r"^\s*\{")
+        ok = single_json_value(F.col(c)).isNotNull() & F.col(c).rlike(r"^\s*\{")
         return F.when(ok, F.col(c)).otherwise(F.to_json(F.array(F.col(c))).substr(F.lit(2), F.length(F.to_json(F.array(F.col(c)))) - 2))
 
     entry = F.concat(F.to_json(F.array("stage")).substr(F.lit(2), F.length(F.to_json(F.array("stage"))) - 2),
@@ -119,7 +120,8 @@ def export_stage_logs_json(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or fresh_dir(spark, "export_stage_logs_json")
     docs = stage_log_documents(_compacted(spark, tables_dir, out_dir))
     write_stage_logs(docs, f"{out_dir}/stage_logs")
-    return spark.read.text(f"{out_dir}/stage_logs").select(F.col("run_id").cast("bigint"), F.col("value").alias("content"))
+    written = spark.read.text(f"{out_dir}/stage_logs", wholetext=True)  # a snapshot may hold line feeds
+    return written.select(F.col("run_id").cast("bigint"), F.regexp_replace("value", "\n\\z", "").alias("content"))
 
 
 def stream_run_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,12 +56,10 @@ def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a stop-word file: ``line_no`` (from 1), ``word`` as written, ``usable``.
 
     The file is read whole (a stop-word list is small) and split on line
-    feeds, so empty lines and edge spaces survive; a final line feed ends the
-    last line rather than starting an empty one.  ``usable`` marks entries
+    feeds, so empty lines and edge spaces survive, an empty last line too.  ``usable`` marks entries
     that can equal an ASCII word token once lowercased.
     """
     text = spark.read.text(path, wholetext=True)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = text.select(F.posexplode(F.split(body, "\n", -1)).alias("i", "word"))
+    lines = text.select(F.posexplode(F.split("value", "\n", -1)).alias("i", "word"))
     return lines.select((F.col("i") + 1).cast("int").alias("line_no"), "word",
                         F.lower(F.col("word")).rlike("^[a-z0-9_]+\\z").alias("usable"))

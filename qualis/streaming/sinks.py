@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ class BatchLog:
             reader = reader.schema(schema)
         try:
             rows = reader.parquet(self.path)
-        except Exception:
-            if schema is None:
+        except AnalysisException as error:  # nothing written yet; any other failure is the caller's to see
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], schema)
         if not self.keys:
