@@ -104,7 +104,7 @@ def front_coded(part: dict[str, np.ndarray], ids: np.ndarray, checks: np.ndarray
     """One sorted run as compressed bytes."""
     shared = np.minimum(common_prefixes(part["suffix"]), part["right"])
     text = np.hstack([part["before"][:, ::-1], part["suffix"]])[_sent(part["left"], shared, part["right"], part["suffix"].shape[1])]
-    return ZstdCompressor(level=9).compress(pickle.dumps((
+    return ZstdCompressor(level=6).compress(pickle.dumps((
         part["suffix"].shape[1], shared, part["left"], part["right"], text, _planes(part["doc"]), _planes(part["at"]), part["known"],
         _planes(np.diff(ids, prepend=0)), checks.astype(np.uint32)), protocol=5))
 
