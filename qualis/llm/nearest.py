@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from qualis.session import materialize
 
-QUERY_PLANES = 8
+QUERY_PLANES = 4
 QUERY_BATCH = 32
 
 
@@ -47,7 +47,7 @@ class Codes:
     """One-bit codes and correction scalars of a block of vectors."""
 
     def __init__(self, vectors: np.ndarray, turn: np.ndarray, confidence: float):
-        self.dim = vectors.shape[1]
+        self.dim, self.confidence = vectors.shape[1], confidence
         rotated = vectors @ turn
         self.length = np.linalg.norm(rotated, axis=1)
         self.words = _pack(rotated > 0)
@@ -61,13 +61,13 @@ class Codes:
         low = queries.min(axis=1, keepdims=True)
         step = np.maximum(queries.max(axis=1, keepdims=True) - low, 1e-300) / (2**QUERY_PLANES - 1)
         level = np.rint((queries - low) / step).astype(np.uint8)
-        total = np.zeros((len(queries), len(self.words)), dtype=np.int64)
+        total = np.zeros((len(queries), len(self.words)), dtype=np.int32)
         for plane in range(QUERY_PLANES):
             mask = _pack((level >> plane) & 1)
             for word in range(mask.shape[1]):
-                total += np.bitwise_count(mask[:, word, None] & self.words[None, :, word]).astype(np.int64) << plane
+                total += np.bitwise_count(mask[:, word, None] & self.words[None, :, word]) * np.int32(1 << plane)
         on_code = (2 * (low * self.ones + step * total) - queries.sum(axis=1, keepdims=True)) / np.sqrt(self.dim)
-        rounding = step * np.sqrt(self.dim) * (self.length / self.match)
+        rounding = step * self.confidence / np.sqrt(12) * (self.length / self.match)
         bound = np.linalg.norm(queries, axis=1)[:, None] * self.error + rounding
         return on_code * (self.length / self.match), bound
 
@@ -97,8 +97,9 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             if not len(first):
                 continue
             floor = (vectors[first] * query).sum(axis=1).min() if len(first) == k else -np.inf
-            chosen = np.flatnonzero((estimate + bounds[i] >= floor) & (estimate > -np.inf))
-            chosen = np.union1d(chosen, first)
+            possible = estimate + bounds[i] >= floor
+            possible[first] = True
+            chosen = np.flatnonzero(possible & (ids != query_id))
             scores = (vectors[chosen] * query).sum(axis=1)
             top = _best(ids[chosen], scores, k)
             yield query_id, ids[chosen][top], scores[top]
