@@ -59,9 +59,10 @@ def ascii_documents(rows: DataFrame, stop: list[str] | DataFrame | None, stem: b
 
     ``stop`` must already be lowercased (matching ignores case); ``None`` keeps
     every token.  With ``stem`` each remaining token is replaced by its stem.
+    ``copies`` and ``year`` are kept if ``rows`` has them.
     """
     tokens = T.ascii_tokens(T.question_text())
-    extra = ["copies"] if "copies" in rows.columns else []
+    extra = [c for c in ("copies", "year") if c in rows.columns]
     out = without_words(rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra), stop)
     if stem:
         from qualis.functions.stemmer import stem_tokens
@@ -146,7 +147,12 @@ def _index_labels(counts: DataFrame, order: list[Column]) -> DataFrame:
 
 def frequency_label_index(docs: DataFrame) -> DataFrame:
     """Labels by training count descending, ties alphabetical: ``(label, label_index, n)``."""
-    return _index_labels(label_counts(docs), [F.desc("n"), F.asc("label")])
+    return index_by_count(label_counts(docs))
+
+
+def index_by_count(counts: DataFrame) -> DataFrame:
+    """``frequency_label_index`` from ``(label, n)``."""
+    return _index_labels(counts, [F.desc("n"), F.asc("label")])
 
 
 def alphabetical_label_index(docs: DataFrame) -> DataFrame:

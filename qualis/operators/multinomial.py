@@ -32,6 +32,7 @@ from qualis.functions.hashing import fold_of
 from qualis.session import materialize
 
 FULL_MODEL = -1
+BROADCAST_BYTES = 512 << 20
 GRID = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 NEG_INF = float("-inf")
 
@@ -72,16 +73,52 @@ def _targets(folds: int) -> Column:
     return F.filter(ids, lambda m: m != F.col("fold"))
 
 
-class ModelSet:
-    """Count tables of the full model and of each fold model.
+def class_rows(train: DataFrame) -> DataFrame:
+    """``(fold, label_index, n_c)``: training rows by fold and class, repeats counted."""
+    return train.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n_c"))
+
+
+class Models:
+    """Count tables that questions are scored with.
 
     ``terms``: ``(model, term, T array<bigint>[K])`` for every vocabulary term
     of every model (zeros included); ``classes``: ``(model, label_index, n_c,
-    T_c)``.  Sizes are bounded by ``(folds + 1) * V`` and ``(folds + 1) * K``,
-    and ``V`` is capped, so ``terms`` is broadcast to the scoring pass.
+    T_c, V)``.
+    """
+
+    def __init__(self, terms: DataFrame, classes: DataFrame, num_classes: int, num_terms: int):
+        self.terms, self.classes, self.K = terms, classes, num_classes
+        self.num_terms = num_terms
+
+    def to_join(self) -> DataFrame:
+        """``terms``, broadcast where its counts fit in ``BROADCAST_BYTES``."""
+        return F.broadcast(self.terms) if self.num_terms * (8 * self.K + 64) <= BROADCAST_BYTES else self.terms
+
+    def constants(self, grid: list[float]) -> DataFrame:
+        """``(model, lp array[G][K], lz array[G][K])``: log priors and ``ln(T_c + V a)``."""
+        K = self.K
+        c = self.classes
+        N = F.sum("n_c").over(Window.partitionBy("model"))  # K rows per model
+        per = c.withColumn("n_all", N)
+        lp = [safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a) for a in grid]
+        lz = [safe_ln(F.col("T_c") + F.col("V") * a) for a in grid]
+        per = per.select("model", "label_index", F.array(*lp).alias("lp"), F.array(*lz).alias("lz"))
+        by = per.groupBy("model").agg(F.array_sort(F.collect_list(F.struct("label_index", "lp", "lz"))).alias("cls"))
+        # cls holds K entries, so regrouping it per grid value stays per-row work.
+        return by.select(
+            "model",
+            F.array(*[F.transform("cls", _pick("lp", g)) for g in range(len(grid))]).alias("lp"),
+            F.array(*[F.transform("cls", _pick("lz", g)) for g in range(len(grid))]).alias("lz"))
+
+
+class ModelSet(Models):
+    """The full model and each fold model, from ``counts`` per fold, class and term and the ``rows`` per fold and class.
+
+    Sizes are bounded by ``(folds + 1) * V`` terms and ``(folds + 1) * K``
+    classes, and ``V`` is capped.
     """
 
-    def __init__(self, counts: DataFrame, train: DataFrame, vocab: DataFrame, num_classes: int,
+    def __init__(self, counts: DataFrame, rows: DataFrame, vocab: DataFrame, num_classes: int,
                  folds: int = 3):
         self.K = num_classes
         self.folds = folds
@@ -100,7 +137,6 @@ class ModelSet:
                                  .select("model", "term", F.coalesce("T", zeros).alias("T")))
         # Vocabulary size as a one-row table, joined where needed instead of fetched.
         self.size = vocab.agg(F.count(F.lit(1)).alias("V"))
-        rows = train.groupBy("fold", "label_index").agg(F.count(F.lit(1)).alias("n_c"))
         if folds > 1:
             rows = rows.withColumn("model", F.explode(_targets(folds)))
         else:
@@ -119,32 +155,17 @@ class ModelSet:
         # (folds + 1) * K rows, K checked when the labels were indexed: kept as a local table
         # together with the vocabulary size, so every later use is a broadcast of a few rows.
         V = self.size.first()["V"]
+        self.num_terms = V * len(ids)
         local = [r.asDict() | {"V": V} for r in classes.collect()]
         self.classes = vocab.sparkSession.createDataFrame(
             local, "model int, label_index int, n_c bigint, T_c bigint, V bigint")
 
-    def constants(self, grid: list[float]) -> DataFrame:
-        """``(model, lp array[G][K], lz array[G][K])``: log priors and ``ln(T_c + V a)``."""
-        K = self.K
-        c = self.classes
-        N = F.sum("n_c").over(Window.partitionBy("model"))  # K rows per model
-        per = c.withColumn("n_all", N)
-        lp = [safe_ln(F.col("n_c") + a) - safe_ln(F.col("n_all") + K * a) for a in grid]
-        lz = [safe_ln(F.col("T_c") + F.col("V") * a) for a in grid]
-        per = per.select("model", "label_index", F.array(*lp).alias("lp"), F.array(*lz).alias("lz"))
-        by = per.groupBy("model").agg(F.array_sort(F.collect_list(F.struct("label_index", "lp", "lz"))).alias("cls"))
-        # cls holds K entries, so regrouping it per grid value stays per-row work.
-        return by.select(
-            "model",
-            F.array(*[F.transform("cls", _pick("lp", g)) for g in range(len(grid))]).alias("lp"),
-            F.array(*[F.transform("cls", _pick("lz", g)) for g in range(len(grid))]).alias("lz"))
-
 
 def _pick(field: str, g: int):
     return lambda e: e[field][g]
 
 
-def score_rows(rows: DataFrame, models: ModelSet, grid: list[float], keys: list[str]) -> DataFrame:
+def score_rows(rows: DataFrame, models: Models, grid: list[float], keys: list[str]) -> DataFrame:
     """Score stored rows ``keys + [model, tokens]`` under their model for every grid value.
 
     One row per distinct ``keys + [model]`` with ``copies`` (stored rows),
@@ -159,7 +180,7 @@ def score_rows(rows: DataFrame, models: ModelSet, grid: list[float], keys: list[
     K = models.K
     marker = F.array(F.lit(None).cast("string"))
     toks = rows.select(*keys, "model", F.explode(F.concat("tokens", marker)).alias("term"))
-    joined = toks.join(F.broadcast(models.terms), ["model", "term"], "left")
+    joined = toks.join(models.to_join(), ["model", "term"], "left")
     sums = [F.sum(safe_ln(F.col("T")[c] + a)) for a in grid for c in range(K)]
     agg = joined.groupBy(*keys, "model").agg(
         F.count_if(F.col("term").isNull()).alias("copies"),
@@ -201,7 +222,7 @@ def softmax(scores: Column) -> Column:
     return F.zip_with(ex, z, lambda e, t: F.transform(e, lambda x: x / t))
 
 
-def log_theta_table(models: ModelSet, labels: DataFrame, a: float = 1.0, model: int = FULL_MODEL) -> DataFrame:
+def log_theta_table(models: Models, labels: DataFrame, a: float = 1.0, model: int = FULL_MODEL) -> DataFrame:
     """``(label, label_index, term, count, log_prior, log_theta)`` for one model."""
     K = models.K
     t = models.terms.where(F.col("model") == model).select("term", F.posexplode("T").alias("label_index", "count"))

@@ -67,7 +67,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
     with log.stage("build_vocabulary"):
         vocab = NB.vocabulary_from_counts(counts, FT.MAX_VOCABULARY)
     with log.stage("fit_models"):
-        models = NB.ModelSet(counts, train, vocab, K, folds)
+        models = NB.ModelSet(counts, NB.class_rows(train), vocab, K, folds)
     if folds == 1 and not valid:
         return Fitted(docs, labels, vocab, models, grid, None)
     keys = KEYS + (extra_keys or [])
@@ -294,7 +294,7 @@ def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None =
     every = NB.labelled_training(docs, labels, folds).withColumn("side", holdout_side(F.col("Id")))
     vocab = NB.vocabulary_from_counts(materialize(NB.fold_class_term_counts(every)), FT.MAX_VOCABULARY)
     part = every.where(F.col("side") == "train")
-    models = NB.ModelSet(materialize(NB.fold_class_term_counts(part)), part, vocab, K, folds)
+    models = NB.ModelSet(materialize(NB.fold_class_term_counts(part)), NB.class_rows(part), vocab, K, folds)
     rows = every.withColumn("model", F.when(F.col("side") == "train", F.col("fold")).otherwise(F.lit(NB.FULL_MODEL)))
     scored = materialize(NB.score_rows(rows.select(*KEYS, "model", "tokens"), models, grid, KEYS))
     at = _at_grid(scored)

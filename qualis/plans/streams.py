@@ -7,13 +7,17 @@ again with the same ``out_dir`` resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualis.operators import features as FT
+from qualis.operators import multinomial as NB
 from qualis.operators.runlogs import single_json_value
-from qualis.plans import classify
+from qualis.plans import classify, saved
 from qualis.session import fresh_dir
-from qualis.sources.tables import table_path
+from qualis.sources.tables import question_rows, stop_words, table_path
 from qualis.streaming import jobs as J
 
 
@@ -33,41 +37,53 @@ def stream_daily_class_counts(spark: SparkSession, tables_dir: str, out_dir: str
     return J.daily_class_counts(spark, table_stream(spark, tables_dir, "train_questions"), out_dir)
 
 
-def multinomial_scorer(spark: SparkSession, tables_dir: str):
-    """Fit the smoothing-1 model on the training table once; return a batch scorer for question rows."""
-    from qualis.functions import text as T
-    from qualis.operators import features as FT
-    from qualis.operators import multinomial as NB
-    from qualis.sources.tables import stop_words
+def multinomial_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A batch scorer for question rows from the model saved in ``model_dir``.
 
-    fit = classify.holdout_fit(spark, tables_dir, valid=False)
+    Without ``model_dir`` the smoothing-1 model is fitted on the training
+    table and saved first.
+    """
+    if model_dir is None:
+        model_dir = fresh_dir(spark, "multinomial-model")
+        fit = classify.holdout_fit(spark, tables_dir, valid=False)
+        saved.save_model(fit.models, fit.labels, 1.0, model_dir)
+    model = saved.load_model(spark, model_dir)
     words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
-    labels = fit.labels
-
-    def score(rows: DataFrame) -> DataFrame:
-        tokens = T.drop_words(T.ascii_tokens(T.question_text()), words)
-        lab = F.broadcast(labels.select("label", "label_index"))
-        docs = (rows.select(F.lit("valid").alias("split"), "Id", F.col("Y").alias("label"), tokens.alias("tokens"))
-                .join(lab, "label", "left").withColumn("model", F.lit(NB.FULL_MODEL)))
-        scored = NB.score_rows(docs, fit.models, [1.0], classify.KEYS)
-        names = F.broadcast(labels.select(F.col("label_index").alias("prediction_index"),
-                                          F.col("label").alias("prediction")))
-        return (scored.select("Id", "label", F.col("prediction_index")[0].alias("prediction_index"))
-                .join(names, "prediction_index", "left")
-                .select("Id", "label", "prediction", "prediction_index"))
-    return score
-
-
-def stream_score_questions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return lambda rows: saved.predict(rows, model, words).drop("probability")
+
+
+def stream_score_questions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           model_dir: str | None = None) -> DataFrame:
+    """Score validation questions as they arrive, with a saved model if ``model_dir`` names one."""
     out_dir = out_dir or fresh_dir(spark, "stream_score_questions")
-    scorer = multinomial_scorer(spark, tables_dir)
+    scorer = multinomial_scorer(spark, tables_dir, model_dir)
     return J.score_stream(spark, table_stream(spark, tables_dir, "valid_questions"), out_dir, scorer)
 
 
+def update_model_from_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add newly labelled questions from a stream to the smoothing-1 model of the training questions.
+
+    The model is saved as token and question counts per class, of all terms,
+    so that terms and classes can still enter it.  The training table is read
+    only if ``out_dir`` has no finished counts of it.  Returns the columns of
+    ``fit_multinomial_model``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "update_model_from_stream")
+    words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return saved.class_counts(FT.ascii_documents(rows.withColumn("split", F.lit("train")), words))
+
+    counts = J.added_counts(spark, question_rows(spark, tables_dir, "train"),
+                            table_stream(spark, tables_dir, "valid_questions"), out_dir, count)
+    labels, models = saved.model_from_counts(counts)
+    return NB.log_theta_table(models, labels, 1.0)
+
+
 def stream_stage_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "stream_stage_log_files")
     stages = J.stage_log_files(spark, table_stream(spark, tables_dir, "stage_logs"), out_dir)
-    return stages.select("run_id", "stage_pos", "stage", "duration_s")
+    return stages.select("run_id", "stage_pos", "stage", "duration_s", "before", "after")
 
 
 def stream_process_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ running a job again with the same ``out_dir`` resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,16 @@ def score_stream(spark: SparkSession, questions: DataFrame, out_dir: str, scorer
     return sink.read(spark, "Id bigint, label string, prediction string, prediction_index int")
 
 
+def added_counts(spark: SparkSession, known: DataFrame, arriving: DataFrame, out_dir: str,
+                 count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The counts ``(label, term, n)`` that ``count`` takes of ``known`` rows, counted once, and of all arriving ones."""
+    sink = BatchLog(f"{out_dir}/counts")
+    if not sink.has(spark, -1):
+        sink.write(count(known), -1)
+    run_available(arriving, f"{out_dir}/checkpoint", lambda df, batch_id: sink.write(count(df), batch_id))
+    return sink.read(spark).groupBy("label", "term").agg(F.sum("n").alias("n"))
+
+
 def stage_log_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     """Parse arriving stage-log files; invalid files go to ``quarantine`` with their reason."""
     stages = BatchLog(f"{out_dir}/stages")

@@ -23,6 +23,11 @@ class BatchLog:
         """Write one micro-batch; rewriting the same ``batch_id`` replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        """True if ``batch_id`` was written to its end."""
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/_SUCCESS")
+        return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read
         if schema is not None:
