@@ -94,6 +94,11 @@ class Models:
         """``terms``, broadcast where its counts fit in ``BROADCAST_BYTES``."""
         return F.broadcast(self.terms) if self.num_terms * (8 * self.K + 64) <= BROADCAST_BYTES else self.terms
 
+    def for_surface_terms(self, stems: DataFrame) -> Models:
+        """The same models for unstemmed text: every ``term`` of ``stems`` has the counts of its ``stem``."""
+        terms = materialize(stems.join(self.terms.withColumnRenamed("term", "stem"), "stem").select("model", "term", "T"))
+        return Models(terms, self.classes, self.K, terms.count())
+
     def constants(self, grid: list[float]) -> DataFrame:
         """``(model, lp array[G][K], lz array[G][K])``: log priors and ``ln(T_c + V a)``."""
         K = self.K

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qualis.functions.stemmer import stem_tokens
 from qualis.operators import features as FT
 from qualis.operators import metrics as M
 from qualis.operators import multinomial as NB
@@ -51,11 +52,14 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
     only validation rows are scored.  ``random_fold_seed`` draws folds at
     random (``rand(seed)``) instead of by id hash; the training rows are then
     materialized once so counting and scoring see the same draw.
+
+    With ``stem`` the model's terms are stems, while ``docs`` keeps the tokens:
+    each distinct token is stemmed once and found through a table.
     """
     grid = list(NB.GRID if grid is None else grid)
     log = log or StageLog()
     with log.stage("load_data"):
-        docs = FT.load_documents(spark, tables_dir, "ascii", stop, stem, split=None if valid else "train")
+        docs = FT.load_documents(spark, tables_dir, "ascii", stop, split=None if valid else "train")
     with log.stage("build_labels"):
         labels = FT.frequency_label_index(docs)
         K = labels.count()
@@ -63,11 +67,17 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
         train = NB.labelled_training(docs, labels, folds)
         if random_fold_seed is not None:
             train = materialize(train.withColumn("fold", F.floor(F.rand(random_fold_seed) * folds).cast("int")))
-        counts = materialize(NB.fold_class_term_counts(train))
+        counts = NB.fold_class_term_counts(train)
+        if stem:
+            stems = stem_table(docs)
+            counts = (counts.join(stems, "term").groupBy("fold", "label_index", F.col("stem").alias("term"))
+                      .agg(F.sum("n").alias("n")))
+        counts = materialize(counts)
     with log.stage("build_vocabulary"):
         vocab = NB.vocabulary_from_counts(counts, FT.MAX_VOCABULARY)
     with log.stage("fit_models"):
         models = NB.ModelSet(counts, NB.class_rows(train), vocab, K, folds)
+        scorer = models.for_surface_terms(stems) if stem else models
     if folds == 1 and not valid:
         return Fitted(docs, labels, vocab, models, grid, None)
     keys = KEYS + (extra_keys or [])
@@ -81,12 +91,18 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
         if folds > 1:
             rows = train.select(*KEYS, *[F.lit(None).cast("string").alias(k) for k in (extra_keys or [])],
                                 F.col("fold").alias("model"), "tokens").unionByName(rows)
-        scored = NB.score_rows(rows, models, grid, keys)
+        scored = NB.score_rows(rows, scorer, grid, keys)
         # Tuning compares predictions only; their scores for the whole grid need not be stored.
         scored = materialize(scored.drop("scores", "probabilities") if folds > 1 else scored)
     return Fitted(docs, labels, vocab, models, grid, scored)
 
 
+def stem_table(docs: DataFrame) -> DataFrame:
+    """``(term, stem)`` for every distinct token."""
+    terms = docs.select(F.explode("tokens").alias("term")).distinct()
+    return materialize(terms.select("term", stem_tokens(F.array("term"))[0].alias("stem")))
+
+
 def _extra(spark: SparkSession, tables_dir: str, cols: list) -> DataFrame:
     from qualis.sources.tables import question_rows
     # Copies of a question are identical, so max() returns the stored value.

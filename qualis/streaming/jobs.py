@@ -135,29 +135,8 @@ def compact_stage_calls(spark: SparkSession, calls: DataFrame, out_dir: str) ->
 
 
 def run_progress(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert one progress row per run from arriving stage calls.
-
-    The state per run is the set of its distinct calls (bounded by the calls
-    of one run), from which the per-stage last calls are derived.
-    """
-    call = F.struct("call_seq", "stage", "duration_s", "logged_at")
-    agg = calls.groupBy("run_id").agg(F.collect_set(call).alias("cs"))
-    sink = BatchLog(f"{out_dir}/progress", ["run_id"])
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        sink.write(progress_of(df), batch_id)
-
-    run_available(agg, f"{out_dir}/checkpoint", on_batch, "update")
-    return sink.read(spark)
-
-
-def progress_of(per_run: DataFrame) -> DataFrame:
-    """``run_id, cs`` (distinct calls of a run) to the run's progress row."""
-    e = per_run.select("run_id", F.explode("cs").alias("c")).select("run_id", "c.*")
-    per_stage = e.groupBy("run_id", "stage").agg(
-        F.max_by("duration_s", "call_seq").alias("d"), F.max("call_seq").alias("seq"),
-        F.count(F.lit(1)).alias("n"), F.max("logged_at").alias("at"))
-    return per_stage.groupBy("run_id").agg(
-        F.sum("n").cast("bigint").alias("calls"), F.count(F.lit(1)).cast("bigint").alias("stages"),
-        F.max_by("stage", "seq").alias("last_stage"), F.sum("d").alias("total_s"),
-        F.max("at").alias("last_logged_at"))
+    """One progress row per run, from the stage entries that ``compact_stage_calls`` keeps up to date."""
+    return compact_stage_calls(spark, calls, out_dir).groupBy("run_id").agg(
+        F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("stages"),
+        F.max_by("stage", "call_seq").alias("last_stage"), F.sum("duration_s").alias("total_s"),
+        F.max("last_logged_at").alias("last_logged_at"))

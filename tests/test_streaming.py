@@ -70,6 +70,25 @@ def test_stage_log_stream_equals_batch(spark, small_dir, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_log_streams_and_progress_resume(spark, small_dir, tmp_path):
+    """Half of each table arrives, the job stops, and the rest arrives with a late part."""
+    from qualis.plans import streams
+    for table, job, batch, cut in (
+            ("stage_logs", J.stage_log_files, runs.parse_stage_logs, F.col("run_id") % 2 == 0),
+            ("process_logs", J.process_log_files, runs.parse_process_logs, F.col("run_id") % 2 == 0),
+            ("stage_calls", J.run_progress, streams.stream_run_progress, F.col("call_seq") % 3 == 1)):
+        rows, like = read_table(spark, str(small_dir), table), str(small_dir / f"{table}.parquet")
+        landing, out = tmp_path / table, str(tmp_path / f"{table}-out")
+        _land(rows, landing, [cut])
+        job(spark, J.source(spark, str(landing / "*"), like, 1), out)
+        _land(rows, landing, [~cut], tag="b")
+        got = job(spark, J.source(spark, str(landing / "*"), like, 1), out)
+        want = batch(spark, str(small_dir))
+        key = [c for c in ("path", "run_id", "pos", "stage") if c in want.columns]
+        near = [F.round(c, 6).alias(c) if c == "total_s" else F.col(c) for c in want.columns]
+        assert got.select(near).orderBy(key).collect() == want.select(near).orderBy(key).collect(), table
+
+
 def test_stream_scoring_scores_each_id_once(spark, small_dir, tmp_path):
     from qualis.plans import classify, streams
     rows = read_table(spark, str(small_dir), "valid_questions")
