@@ -33,7 +33,7 @@ def classify_questions_logistic(spark: SparkSession, tables_dir: str, penalty: f
     rows = with_vectors(docs, FT.frequency_vocabulary(docs)).join(F.broadcast(labels.drop("n")), "label", "left")
     train = materialize(rows.where(F.col("split") == "train").select("label_index", "features"))
     model = LogisticRegression(labelCol="label_index", family="multinomial", regParam=2 * penalty, elasticNetParam=0.0,
-                               standardization=False, maxIter=500, tol=1e-8).fit(train)
+                               standardization=False, maxIter=500, tol=1e-6).fit(train)
     names = F.broadcast(labels.select(F.col("label").alias("prediction"), F.col("label_index").alias("pred")))
     confusion = (model.setPredictionCol("pred").transform(rows.where(F.col("split") == "valid"))
                  .select("label", F.col("pred").cast("int")).join(names, "pred")
