@@ -171,7 +171,7 @@ def _answer(docs: DataFrame, queries: list[tuple[int, Counter]], k: int, segment
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    found = (index.join(counts, "term", "left").groupBy("segment")
+    found = (index.join(F.broadcast(counts), "term", "left").groupBy("segment")
              .applyInArrow(answer, "query_id bigint, doc_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
