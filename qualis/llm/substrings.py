@@ -101,12 +101,13 @@ def _values(planes: np.ndarray, kind: type) -> np.ndarray:
 
 
 def front_coded(part: dict[str, np.ndarray], ids: np.ndarray, checks: np.ndarray) -> bytes:
-    """One sorted run as compressed bytes."""
+    """One sorted run as compressed bytes, with the ids and checksums of just the documents in it."""
+    held, doc = np.unique(part["doc"], return_inverse=True)
     shared = np.minimum(common_prefixes(part["suffix"]), part["right"])
     text = np.hstack([part["before"][:, ::-1], part["suffix"]])[_sent(part["left"], shared, part["right"], part["suffix"].shape[1])]
     return ZstdCompressor(level=6).compress(pickle.dumps((
-        part["suffix"].shape[1], shared, part["left"], part["right"], text, _planes(part["doc"]), _planes(part["at"]), part["known"],
-        _planes(np.diff(ids, prepend=0)), checks.astype(np.uint32)), protocol=5))
+        part["suffix"].shape[1], shared, part["left"], part["right"], text, _planes(doc.astype(np.uint32)), _planes(part["at"]), part["known"],
+        _planes(np.diff(ids[held], prepend=0)), checks[held].astype(np.uint32)), protocol=5))
 
 
 def _sent(left: np.ndarray, shared: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
