@@ -35,8 +35,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return toks.groupBy("split", "Id", "label", "copies", "term").agg(F.count(F.lit(1)).cast("double").alias("x"))
 
 
-def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(label, class_index, term, prior, mean, variance)`` for every class and vocabulary term.
+def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, class_index, term, prior, mean, variance)`` for every class and training term.
 
     ``docs``: one row per question with ``copies``; labelled training
     questions are used, each weighted by its number of stored rows.
@@ -53,7 +53,7 @@ def fit(docs: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:
     # Every (class, term) pair, zeros included: each term is paired with the (few) classes.
     per_class = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["label_index"]).alias("class_index"),
                                    F.lit(r["n"]).cast("double").alias("n")) for r in classes])
-    grid = vocab.select("term", F.explode(per_class).alias("c")).select("term", "c.*")
+    grid = overall.select("term", F.explode(per_class).alias("c")).select("term", "c.*")
     model = (grid.join(sums, ["label", "term"], "left")
              .select("label", F.col("class_index").cast("int"), "term",
                      (F.col("n") / n_all).alias("prior"),
@@ -80,7 +80,7 @@ def _base(model: DataFrame, num_classes: int) -> list[float]:
     return [values[k] for k in range(num_classes)]
 
 
-def score(docs: DataFrame, model: DataFrame, num_classes: int, vocab_size: int) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, num_classes: int) -> DataFrame:
     """Predict ``docs`` rows; one row per distinct ``(split, Id, label)`` with ``prediction_index``.
 
     The per-term model has ``V`` rows; it is broadcast only when ``V * K``
@@ -89,7 +89,7 @@ def score(docs: DataFrame, model: DataFrame, num_classes: int, vocab_size: int)
     """
     K = num_classes
     per_term = materialize(_per_term(model, K))
-    if vocab_size * K * 16 + vocab_size * 64 <= BROADCAST_LIMIT_BYTES:
+    if per_term.count() * (16 * K + 64) <= BROADCAST_LIMIT_BYTES:
         per_term = F.broadcast(per_term)
     joined = term_counts(docs).join(per_term, "term")
     sums = [F.sum((F.col("x") * F.col("x") - 2 * F.col("x") * F.col("mean")[k]) * F.col("inv")[k]) for k in range(K)]

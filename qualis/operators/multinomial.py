@@ -90,9 +90,14 @@ class Models:
         self.terms, self.classes, self.K = terms, classes, num_classes
         self.num_terms = num_terms
 
-    def to_join(self) -> DataFrame:
-        """``terms``, broadcast where its counts fit in ``BROADCAST_BYTES``."""
-        return F.broadcast(self.terms) if self.num_terms * (8 * self.K + 64) <= BROADCAST_BYTES else self.terms
+    def log_counts(self, grid: list[float]) -> DataFrame:
+        """``(model, term, L array[G * K])``: ``ln(T_ct + a)``, taken once for each term, not for each token.
+
+        Broadcast where it fits in ``BROADCAST_BYTES``.
+        """
+        logs = F.array(*[safe_ln(F.col("T")[c] + a) for a in grid for c in range(self.K)])
+        table = self.terms.select("model", "term", logs.alias("L"))
+        return F.broadcast(table) if self.num_terms * (8 * len(grid) * self.K + 64) <= BROADCAST_BYTES else table
 
     def for_surface_terms(self, stems: DataFrame) -> Models:
         """The same models for unstemmed text: every ``term`` of ``stems`` has the counts of its ``stem``."""
@@ -185,11 +190,11 @@ def score_rows(rows: DataFrame, models: Models, grid: list[float], keys: list[st
     K = models.K
     marker = F.array(F.lit(None).cast("string"))
     toks = rows.select(*keys, "model", F.explode(F.concat("tokens", marker)).alias("term"))
-    joined = toks.join(models.to_join(), ["model", "term"], "left")
-    sums = [F.sum(safe_ln(F.col("T")[c] + a)) for a in grid for c in range(K)]
+    joined = toks.join(models.log_counts(grid), ["model", "term"], "left")
+    sums = [F.sum(F.col("L")[i]) for i in range(len(grid) * K)]
     agg = joined.groupBy(*keys, "model").agg(
         F.count_if(F.col("term").isNull()).alias("copies"),
-        F.count("T").alias("n_terms"),
+        F.count("L").alias("n_terms"),
         F.array(*[s.cast("double") for s in sums]).alias("S"))
     consts = F.broadcast(models.constants(grid))
     G = len(grid)

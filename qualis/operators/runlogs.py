@@ -29,6 +29,12 @@ SNAPSHOT_FIELDS = [  # output field, JSON key, parser
     ("disk_free_gib", "Disk free", "decimal"),
 ]
 SNAPSHOT_TYPE = "struct<" + ",".join(f"{f}:double" for f, _, _ in SNAPSHOT_FIELDS) + ">"
+# The stages that a complete run of each engine logs, in order.
+USUAL_STAGES = {
+    "spark": ["init_spark", "load_data", "clean_data", "preprocess_data", "init_bow", "build_bow", "transform_bow",
+              "train", "predict", "evaluate"],
+    "dask": ["load_data", "clean_data", "preprocess_data", "build_bow_model", "train_model"],
+}
 TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 

@@ -26,6 +26,7 @@ from qualis.operators import metrics as M
 from qualis.operators import multinomial as NB
 from qualis.plans.stagelog import StageLog
 from qualis.session import fresh_dir, materialize
+from qualis.sources.tables import question_rows
 
 KEYS = ["split", "Id", "label", "label_index"]
 
@@ -42,7 +43,7 @@ class Fitted:
 
 def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem: bool = False,
                   grid: list | None = None, folds: int = 3, log: StageLog | None = None,
-                  extra_keys: list | None = None, random_fold_seed: int | None = None, valid: bool = True) -> Fitted:
+                  random_fold_seed: int | None = None, valid: bool = True) -> Fitted:
     """Fit every model of the grid search and score all rows in one pass.
 
     Without ``valid`` only the training table is read, and only the folds are
@@ -80,18 +81,14 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
         scorer = models.for_surface_terms(stems) if stem else models
     if folds == 1 and not valid:
         return Fitted(docs, labels, vocab, models, grid, None)
-    keys = KEYS + (extra_keys or [])
     with log.stage("score"):
         lab = F.broadcast(labels.select("label", "label_index"))
         held = (docs.where(F.col("split") == "valid").join(lab, "label", "left")
                  .withColumn("model", F.lit(NB.FULL_MODEL)))
-        if extra_keys:
-            held = held.join(_extra(spark, tables_dir, extra_keys), ["split", "Id"], "left")
-        rows = held.select(*keys, "model", "tokens")
+        rows = held.select(*KEYS, "model", "tokens")
         if folds > 1:
-            rows = train.select(*KEYS, *[F.lit(None).cast("string").alias(k) for k in (extra_keys or [])],
-                                F.col("fold").alias("model"), "tokens").unionByName(rows)
-        scored = NB.score_rows(rows, scorer, grid, keys)
+            rows = train.select(*KEYS, F.col("fold").alias("model"), "tokens").unionByName(rows)
+        scored = NB.score_rows(rows, scorer, grid, KEYS)
         # Tuning compares predictions only; their scores for the whole grid need not be stored.
         scored = materialize(scored.drop("scores", "probabilities") if folds > 1 else scored)
     return Fitted(docs, labels, vocab, models, grid, scored)
@@ -103,13 +100,6 @@ def stem_table(docs: DataFrame) -> DataFrame:
     return materialize(terms.select("term", stem_tokens(F.array("term"))[0].alias("stem")))
 
 
-def _extra(spark: SparkSession, tables_dir: str, cols: list) -> DataFrame:
-    from qualis.sources.tables import question_rows
-    # Copies of a question are identical, so max() returns the stored value.
-    return (question_rows(spark, tables_dir, "valid").groupBy("split", "Id")
-            .agg(*[F.max(c).alias(c) for c in cols]))
-
-
 def _at_grid(scored: DataFrame) -> DataFrame:
     """One row per scored question and grid position ``g`` with its prediction."""
     return scored.select("*", F.posexplode("prediction_index").alias("g", "pred"))
@@ -187,9 +177,9 @@ def tune_smoothing(spark: SparkSession, tables_dir: str, grid: list | None = Non
     return fold_scores(fit).select("smoothing", "f1_fold0", "f1_fold1", "f1_fold2", "mean_f1", "chosen")
 
 
-def holdout_fit(spark: SparkSession, tables_dir: str, extra_keys: list | None = None, valid: bool = True) -> Fitted:
+def holdout_fit(spark: SparkSession, tables_dir: str, valid: bool = True) -> Fitted:
     """The full model at smoothing 1, scoring only validation rows, or none without ``valid``."""
-    return fit_and_score(spark, tables_dir, grid=[1.0], folds=1, extra_keys=extra_keys, valid=valid)
+    return fit_and_score(spark, tables_dir, grid=[1.0], folds=1, valid=valid)
 
 
 def holdout_metrics_multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,10 +234,14 @@ def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def misclassified_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = holdout_fit(spark, tables_dir, extra_keys=["Title"])
-    v = validation_predictions(fit, 0).where(F.col("label").isNotNull() & (F.col("label") != F.col("prediction")))
+    """Wrongly classified validation questions, with the lead of the predicted class; only their titles are gathered."""
+    v = validation_predictions(holdout_fit(spark, tables_dir), 0).where(F.col("label").isNotNull() & (F.col("label") != F.col("prediction")))
     margin = F.col("score")[F.col("pred")] - F.try_element_at(F.col("score"), F.col("label_index") + 1)
-    return v.select("Id", "Title", "label", "prediction", margin.alias("margin"))
+    wrong = v.select("Id", "label", "prediction", margin.alias("margin"))
+    # Copies of a question are identical, so max() returns the stored title.
+    titles = (question_rows(spark, tables_dir, "valid").select("Id", "Title").join(wrong.select("Id"), "Id", "left_semi")
+              .groupBy("Id").agg(F.max("Title").alias("Title")))
+    return wrong.join(titles, "Id").select("Id", "Title", "label", "prediction", "margin")
 
 
 def fit_multinomial_model(spark: SparkSession, tables_dir: str, smoothing: float = 1.0) -> DataFrame:

@@ -10,29 +10,29 @@ from pyspark.sql import functions as F
 from qualis.operators import features as FT
 from qualis.operators import gaussian as G
 from qualis.operators import metrics as M
+from qualis.operators.ranking import with_position
 from qualis.session import fresh_dir
+from qualis.sources.tables import question_rows
 
 
 @dataclass
 class GaussianFit:
     docs: DataFrame
     labels: DataFrame
-    vocab: DataFrame
     model: DataFrame
 
 
 def fit_gaussian(spark: SparkSession, tables_dir: str) -> GaussianFit:
     docs = FT.load_documents(spark, tables_dir, "unicode", "file", distinct=True)
-    labels = FT.alphabetical_label_index(docs)
-    vocab = FT.alphabetical_vocabulary(docs)
-    model = G.fit(docs, vocab, labels)
-    return GaussianFit(docs, labels, vocab, model)
+    labels = FT.alphabetical_label_index(question_rows(spark, tables_dir, "train").select("split", F.col("Y").alias("label")))
+    return GaussianFit(docs, labels, G.fit(docs, labels))
 
 
 def validation_term_counts(fit: GaussianFit) -> DataFrame:
     """Sparse ``(Id, term_id, x)`` counts of validation questions under the training vocabulary."""
     valid = fit.docs.where(F.col("split") == "valid")
-    return G.term_counts(valid).join(fit.vocab.select("term", "term_id"), "term").select("Id", "term_id", "x")
+    vocab = with_position(fit.model.select("term").distinct(), [F.asc("term")], "term_id").withColumn("term_id", F.col("term_id").cast("int"))
+    return G.term_counts(valid).join(vocab, "term").select("Id", "term_id", "x")
 
 
 def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,9 +46,8 @@ def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: s
 
 def _validation_predictions(fit: GaussianFit) -> DataFrame:
     K = fit.labels.count()
-    V = fit.vocab.count()
     valid = fit.docs.where(F.col("split") == "valid")
-    scored = G.score(valid, fit.model, K, V)
+    scored = G.score(valid, fit.model, K)
     names = F.broadcast(fit.labels.select(F.col("label_index").alias("prediction_index"),
                                           F.col("label").alias("prediction")))
     return scored.join(names, "prediction_index", "left")

@@ -121,9 +121,7 @@ def _per_question_docs(spark: SparkSession, tables_dir: str, profile: str = "asc
 
 
 def document_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _per_question_docs(spark, tables_dir)
-    vocab = FT.frequency_vocabulary(docs)
-    return FT.document_terms(docs, vocab)
+    return FT.document_terms(_per_question_docs(spark, tables_dir), frequency_vocabulary(spark, tables_dir))
 
 
 def dense_term_rows(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
@@ -133,7 +131,7 @@ def dense_term_rows(spark: SparkSession, tables_dir: str, k: int = 1000) -> Data
     in place from its own (at most ``k``) entries.
     """
     docs = _per_question_docs(spark, tables_dir)
-    top = FT.frequency_vocabulary(docs).where(F.col("term_id") < k)
+    top = frequency_vocabulary(spark, tables_dir).where(F.col("term_id") < k)
     kk = min(k, top.count())
     counts = FT.document_terms(docs, top)
     pairs = counts.groupBy("split", "Id").agg(F.map_from_entries(F.collect_list(F.struct("term_id", "tf"))).alias("m"))
@@ -160,9 +158,8 @@ def alphabetical_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def featurize_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _per_question_docs(spark, tables_dir)
-    vocab = FT.frequency_vocabulary(docs)
-    return FT.question_features(docs, vocab, FT.frequency_label_index(docs))
+    return FT.question_features(_per_question_docs(spark, tables_dir), frequency_vocabulary(spark, tables_dir),
+                                frequency_label_index(spark, tables_dir))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, seed: int = 1234, train_percent: int = 70) -> DataFrame:
@@ -255,9 +252,8 @@ def unseen_term_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     broadcast) vocabulary; the figures are then weighted by each question's
     number of stored copies.
     """
-    docs = _per_question_docs(spark, tables_dir)
-    vocab = F.broadcast(FT.frequency_vocabulary(docs).select("term"))
-    v = docs.where(F.col("split") == "valid")
+    vocab = F.broadcast(frequency_vocabulary(spark, tables_dir).select("term"))
+    v = _per_question_docs(spark, tables_dir).where(F.col("split") == "valid")
     known = (v.select("split", "Id", F.explode("tokens").alias("term")).join(vocab, "term")
              .groupBy("split", "Id").agg(F.count(F.lit(1)).alias("known")))
     per = v.select("split", "Id", "label", "copies", F.size("tokens").alias("t")) \

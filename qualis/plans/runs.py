@@ -57,6 +57,23 @@ def stage_cpu_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("after.cpu_time_s") - F.col("before.cpu_time_s")).alias("cpu_s"))
 
 
+def stage_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual stages of its engine that each valid stage log lacks, to find runs that stopped early.
+
+    Runs of engines without a list of usual stages are left out.
+    """
+    files = _stage_files(spark, tables_dir).where(R.stage_log_valid(F.col("content")))
+    stages = F.map_keys(F.from_json("content", "map<string,variant>"))
+    usual = F.create_map(*[x for engine, names in R.USUAL_STAGES.items()
+                           for x in (F.lit(engine), F.array(*map(F.lit, names)))])
+    runs = (_runs(spark, tables_dir).select("run_id", "engine", F.try_element_at(usual, F.col("engine")).alias("usual"))
+            .where("usual IS NOT NULL"))
+    return (files.select("path", "run_id", stages.alias("stages")).join(runs, "run_id")
+            .select("path", "run_id", "engine", F.array_except("usual", "stages").alias("missing"),
+                    F.try_element_at("stages", F.lit(-1)).alias("last_stage"),
+                    (~F.array_contains("stages", F.element_at("usual", -1))).alias("stopped_early")))
+
+
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run with a valid stage log: stage count, total, costliest stage, CPU peak, memory range."""
     files = _stage_files(spark, tables_dir)

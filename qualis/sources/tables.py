@@ -29,7 +29,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A question table stored as a few large row groups would otherwise be
     tokenized by a few tasks; a table already split into many partitions
-    (every table at scale) is returned unchanged.
+    (every table at scale) is returned unchanged.  Scans are split down to
+    ``spark.sql.files.openCostInBytes`` (4 MB) for each core, so what is
+    shuffled here is at most that much for each core.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

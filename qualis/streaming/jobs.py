@@ -35,6 +35,7 @@ def word_counts(spark: SparkSession, questions: DataFrame, out_dir: str) -> Data
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
     sink = BatchLog(f"{out_dir}/counts", ["term"])
     run_available(counts, f"{out_dir}/checkpoint", sink.write, "update")
+    sink.settle(spark)
     return sink.read(spark, "term string, count bigint")
 
 
@@ -131,6 +132,7 @@ def compact_stage_calls(spark: SparkSession, calls: DataFrame, out_dir: str) ->
                        "last_logged_at")
     sink = BatchLog(f"{out_dir}/stages", ["run_id", "stage"])
     run_available(table, f"{out_dir}/checkpoint", sink.write, "update")
+    sink.settle(spark)
     return sink.read(spark)
 
 

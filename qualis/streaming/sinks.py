@@ -2,7 +2,8 @@
 
 ``BatchLog`` stores each micro-batch in its own folder.  Readers either take
 every row (an append log) or, for an upsert log, the row of each key from the
-newest batch that wrote it.
+newest batch that wrote it.  ``settle`` keeps those rows as one table, so that
+later reads need not rank every version ever written.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ class BatchLog:
     def __init__(self, path: str, keys: list[str] | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.newest = f"{self.path}-newest"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; rewriting the same ``batch_id`` replaces it."""
@@ -28,6 +30,22 @@ class BatchLog:
         done = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/_SUCCESS")
         return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
+    def _finished(self, spark: SparkSession, folder: str) -> list[int]:
+        """The batches written to their end in ``folder``, in order."""
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+        found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+        return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+    def settle(self, spark: SparkSession) -> None:
+        """Write the newest row of each key as one table, from which later reads start.
+
+        For a stream that stopped after its last batch: no batch so far is
+        ever written again, and their folders may be deleted.
+        """
+        last = self._finished(spark, self.path)[-1:]
+        if last and last != self._finished(spark, self.newest)[-1:]:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.newest}/batch_id={last[0]}")
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read
         if schema is not None:
@@ -40,7 +58,11 @@ class BatchLog:
             return spark.createDataFrame([], schema)
         if not self.keys:
             return rows.drop("batch_id")
-        # Newest version of each key; a key's versions are few (one per batch that touched it).
+        settled = self._finished(spark, self.newest)
+        if settled:
+            rows = (rows.where(F.col("batch_id") > settled[-1])
+                    .unionByName(reader.parquet(self.newest).where(F.col("batch_id") == settled[-1])))
+        # Newest version of each key; a key's versions are few (one per batch since the last settling).
         w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
         return rows.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v", "batch_id")
 

@@ -104,3 +104,18 @@ def test_a_failed_read_is_not_an_empty_log(spark, tmp_path):
     assert BatchLog(str(tmp_path / "none")).read(spark, "a int").count() == 0
     with pytest.raises(Exception, match="(?i)scheme|filesystem"):
         BatchLog("nosuchstore://x/y").read(spark, "a int").count()
+
+
+def test_settled_rows_give_way_to_newer_batches(spark, tmp_path):
+    log = BatchLog(str(tmp_path / "log"), ["k"])
+    schema = "k string, v int"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 10)
+    for _ in range(2):
+        log.settle(spark)
+        assert sorted(map(tuple, log.read(spark, schema).collect())) == [("a", 2), ("b", 1)]
+    log.write(spark.createDataFrame([("b", 3), ("c", 3)], schema), 11)
+    want = [("a", 2), ("b", 3), ("c", 3)]
+    assert sorted(map(tuple, log.read(spark, schema).collect())) == want
+    log.settle(spark)
+    assert sorted(map(tuple, log.read(spark).collect())) == want

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from qualis.operators import runlogs as R
+from qualis.plans import runs
+from tests.conftest import write_tables
 
 # Invented host snapshots in the stage-log format.
 SNAP_B = '{"CPU in use": "1.50%", "Memory in use": "8.00GiB", "Disk in use": "40.00%", "Disk free": "60.00GiB"}'
@@ -57,3 +59,17 @@ def test_process_rows(spark):
 ])
 def test_process_log_validity(spark, content, valid):
     assert R.process_file_status(files(spark, [content])).first()["valid"] == valid
+
+
+def test_stage_log_gaps(spark, tmp_path):
+    done = "{%s}" % ", ".join(f'"{s}": [{{}}, {{}}, 1]' for s in R.USUAL_STAGES["dask"])
+    contents = ["{}", GOOD, done, done + "]}", done]  # GOOD has a stage outside the list
+    engines = ["dask", "spark", "dask", "dask", "other"]
+    folder = write_tables(spark, tmp_path, {
+        "stage_logs": ([(f"f{i}", i, c) for i, c in enumerate(contents)], "path string, run_id bigint, content string"),
+        "runs": (list(enumerate(engines)), "run_id bigint, engine string")})
+    got = {r["path"]: tuple(r)[1:] for r in runs.stage_log_gaps(spark, folder).collect()}
+    assert got == {
+        "f0": (0, "dask", R.USUAL_STAGES["dask"], None, True),
+        "f1": (1, "spark", [s for s in R.USUAL_STAGES["spark"] if s != "train"], "train", True),
+        "f2": (2, "dask", [], "train_model", False)}
