@@ -2,10 +2,18 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all documents that
 the one before it kept.  All but the last return the columns of ``docs``.
+
+Columns besides those of documents may have any name and go along unchanged.
+Null and empty texts are in no language, so the first stage drops them; a null
+source is a source of its own; a null id is the smallest; no documents give no
+batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +23,26 @@ from qualis.session import fresh_dir
 from qualis.sources.tables import read_table
 
 
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Hand all columns but those of documents to ``stage`` as one, so that none clashes with the stage's own."""
+
+    @wraps(stage)
+    def unclashed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in DOCUMENT]
+        if not others:
+            return stage(spark, docs, tables_dir)
+        packed = docs.select(*[c for c in docs.columns if c in DOCUMENT], F.struct(*others).alias("_others"))
+        return stage(spark, packed, tables_dir).select(
+            *[F.col("_others")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+    return unclashed
+
+
+@keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents mostly in one known language, and note it in ``lang``."""
     found = language.identify(docs, language.LanguageModel.fit(docs))
@@ -22,11 +50,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.without_near_duplicates(docs, shingle_words=3, radius=2)
 
 
+@keeping_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with nothing left go.
 
@@ -39,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
 
 
+@keeping_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's share of words; a document taken twice is there twice."""
     sized = docs.withColumn("size", word_count("text"))

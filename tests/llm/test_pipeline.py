@@ -26,3 +26,27 @@ def test_empty_documents_pass_through(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(small_dir))
     assert docs.count() == 0
+
+
+def test_odd_rows_and_clashing_columns_pass_through(spark):
+    # Made-up documents: copies, a shared passage, a very long text, and texts without words.
+    passage = "a passage of some fifty bytes and more that two documents share"
+    texts = [f"{n} made up text number {n * 7919} about {n * 104729} things" for n in range(12)]
+    texts += [texts[0], None, "", " \n", f"first {passage}", f"the second one has {passage} too", "long words " * 20_000]
+    rows = [(i, t, ["en", None][i % 3 == 1], ["a", None, "b"][i % 3], None, f"x{i}", i, i, i, i) for i, t in enumerate(texts)]
+    rows += [rows[3], (None, "this text came without any id", "en", "a", 1, "xNone", None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, "
+                                       "score string, size bigint, kept bigint, target bigint, _hash bigint")
+    names, seen = docs.columns, {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+        assert docs.columns == names
+        seen[name] = docs.collect()
+        assert all(r["score"] == f"x{r['doc_id']}" and r["size"] == r["kept"] == r["target"] == r["_hash"] == r["doc_id"]
+                   for r in seen[name])
+    assert {r["doc_id"] for r in seen["language_id"]} == {None, *range(13), 16, 17, 18}
+    assert {r["doc_id"] for r in seen["near_duplicates"]} == {None, *range(12), 16, 17, 18}
+    assert len(seen["near_duplicates"]) == 16
+    cut = {r["doc_id"]: r["text"] for r in seen["repeated_passages"]}
+    assert passage in cut[16] and passage not in cut[17] and cut[17].startswith("the second one has")
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(seen["source_mix"])
