@@ -55,8 +55,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 documents that match every twentieth benchmark passage best: ``query_id, rank, doc_id, score``."""
-    passages = read_table(spark, tables_dir, "benchmark").where(F.col("item_id") % 20 == 0)
+    """The 20 documents that match each benchmark passage best: ``query_id, rank, doc_id, score``."""
+    passages = read_table(spark, tables_dir, "benchmark")
     return search.search(read_table(spark, tables_dir, "documents"), passages.select(F.col("item_id").alias("query_id"), "text"), k=20)
 
 

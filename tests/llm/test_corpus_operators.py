@@ -16,6 +16,8 @@ from xxhash import xxh64_intdigest
 
 from qualis.llm import language, mixing, nearest, packing, quality, search, sharding, simhash, substrings, tokens
 from qualis.llm.common import word_count
+from qualis.llm.queries import benchmark_matches
+from tests.conftest import write_tables
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -215,6 +217,15 @@ def test_search_equals_scoring_every_document(spark, docs, rows, empty):
     assert search.search(empty, table).count() == 0
 
 
+def test_every_benchmark_passage_is_searched(spark, tmp_path):
+    rng = random.Random(6)
+    passages = [(i, words(rng, 12)) for i in range(25)]
+    held = [(100 + i, f"{words(rng, 40)} {text} {words(rng, 40)}", "en", "a", None) for i, text in passages]
+    folder = write_tables(spark, tmp_path, {"documents": (held, DOCS), "benchmark": (passages, "item_id bigint, text string")})
+    best = benchmark_matches(spark, folder).where("rank = 1").collect()
+    assert {r["query_id"]: r["doc_id"] for r in best} == {i: 100 + i for i, _ in passages}
+
+
 def test_quality_is_learned_from_document_labels(spark, docs):
     rng = random.Random(1)
     # Made-up documents: bad ones have one shouting passage among plain ones.
