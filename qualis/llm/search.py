@@ -21,12 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qualis.llm.common import broadcast_if_small
 from qualis.session import materialize
 
 TERM = re.compile(r"\w+")
 BLOCK = 64
 END = 2**62
 K1, B = 1.2, 0.75
+LENGTHS = ""  # no text has this term
+KEPT_TERMS = 100_000
 INDEX = "segment string, term string, docs array<bigint>, numbers array<int>"
 
 
@@ -93,8 +96,9 @@ def top_documents(lists: list[Postings], k: int) -> list[tuple[float, int]]:
             postings.move(after)
 
 
-def _index(docs: DataFrame, vocabulary: frozenset[str], segment_docs: int) -> DataFrame:
-    """Posting lists of ``vocabulary`` by segment, and a row without term for each segment's ids and lengths."""
+def _index(docs: DataFrame, vocabulary: frozenset[str] | None, segment_docs: int) -> DataFrame:
+    """Posting lists by segment, of ``vocabulary`` or of all terms; under ``LENGTHS`` each segment's ids and lengths."""
+    wanted = vocabulary.__contains__ if vocabulary is not None else bool
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def segment(rows: list[tuple[int, int, Counter]]) -> pa.RecordBatch:
@@ -104,7 +108,7 @@ def _index(docs: DataFrame, vocabulary: frozenset[str], segment_docs: int) -> Da
                 for term, n in found.items():
                     lists[term][0].append(at)
                     lists[term][1].append(n)
-            columns = [(None, [r[0] for r in rows], [r[1] for r in rows]), *((t, *x) for t, x in lists.items())]
+            columns = [(LENGTHS, [r[0] for r in rows], [r[1] for r in rows]), *((t, *x) for t, x in lists.items())]
             return pa.RecordBatch.from_pydict({
                 "segment": [f"{TaskContext.get().partitionId()}-{number}"] * len(columns),
                 "term": pa.array([c[0] for c in columns], pa.string()),
@@ -115,7 +119,7 @@ def _index(docs: DataFrame, vocabulary: frozenset[str], segment_docs: int) -> Da
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 terms = terms_of(text)
-                rows.append((doc_id, len(terms), Counter(filter(vocabulary.__contains__, terms))))
+                rows.append((doc_id, len(terms), Counter(filter(wanted, terms))))
                 if len(rows) == segment_docs:
                     yield segment(rows)
                     rows, number = [], number + 1
@@ -125,53 +129,71 @@ def _index(docs: DataFrame, vocabulary: frozenset[str], segment_docs: int) -> Da
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(build, INDEX)
 
 
+def _asked(queries: DataFrame) -> DataFrame:
+    """The distinct terms of each query and how often it has them; queries without terms are left out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Counter(terms_of(text)) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "query_id": batch["query_id"],
+                "terms": pa.array([list(terms) for terms in found], pa.list_(pa.string())),
+                "times": pa.array([list(terms.values()) for terms in found], pa.list_(pa.int32()))})
+
+    known = queries.where(F.col("query_id").isNotNull()).select(F.col("query_id").cast("bigint"), "text")
+    return known.mapInArrow(count, "query_id bigint, terms array<string>, times array<int>").where(F.size("terms") > 0)
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 20, segment_docs: int = 8_192, query_rows: int = 1_000) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each query.
 
     ``docs`` has ``doc_id`` and ``text``, ``queries`` has ``query_id`` and
-    ``text``; other columns are ignored.  Queries are answered ``query_rows``
-    at a time, each block in one pass over the documents.  Returns ``query_id,
-    rank, doc_id, score``; ranks start at 1 and ties go to the smaller id.
+    ``text``; other columns are ignored.  The documents are read and indexed
+    once.  Queries are dealt into blocks of about ``query_rows``, and every pair
+    of a segment and a query block is one task's work, so neither side has to
+    fit in one place.  Returns ``query_id, rank, doc_id, score``; ranks start
+    at 1 and ties go to the smaller id.
     Terms are lower-cased runs of word characters, and a term that a query
     repeats counts as often.  Documents without any term of the query are not
     returned, so empty and null texts on either side give no rows; rows with a
     null id take no part; repeated documents are ranked each.
     """
-    spark = docs.sparkSession
-    asked = queries.where(F.col("query_id").isNotNull()).select(F.col("query_id").cast("bigint"), "text")
-    out = spark.createDataFrame([], "query_id bigint, rank int, doc_id bigint, score double")
-    block: list[tuple[int, Counter]] = []
-    for row in asked.toLocalIterator():
-        block.append((row["query_id"], Counter(terms_of(row["text"]))))
-        if len(block) == query_rows:
-            out, block = out.unionByName(_answer(docs, block, k, segment_docs)), []
-    return out.unionByName(_answer(docs, block, k, segment_docs)) if block else out
-
-
-def _answer(docs: DataFrame, queries: list[tuple[int, Counter]], k: int, segment_docs: int) -> DataFrame:
-    index = materialize(_index(docs, frozenset(t for _, terms in queries for t in terms), segment_docs))
-    n, length = index.where("term is null").agg(
+    asked = materialize(_asked(queries))
+    blocks = max(1, -(-asked.count() // query_rows))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    wanted = asked.select("block", F.explode(F.concat(F.array(F.lit(LENGTHS)), "terms")).alias("term")).distinct()
+    terms = wanted.select("term").distinct().limit(KEPT_TERMS + 1).collect()
+    vocabulary = frozenset(r["term"] for r in terms) if len(terms) <= KEPT_TERMS else None
+    index = materialize(_index(docs, vocabulary, segment_docs))
+    segments = index.where(F.col("term") == LENGTHS)
+    n, length = segments.agg(
         F.coalesce(F.sum(F.size("docs")), F.lit(0)),
         F.coalesce(F.sum(F.aggregate("numbers", F.lit(0).cast("bigint"), lambda a, x: a + x)), F.lit(0))).first()
     mean = length / n if length else 1.0
-    counts = index.where("term is not null").groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
+    counts = index.groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
+    wanted = broadcast_if_small(materialize(wanted.join(counts, "term")), KEPT_TERMS)
 
-    def answer(segment: pa.Table) -> pa.Table:
+    def answer(segment: pa.Table, queries: pa.Table) -> pa.Table:
         rows = {t: i for i, t in enumerate(segment["term"].to_pylist())}
-        ids, lengths = (segment[c][rows[None]].values.to_numpy() for c in ("docs", "numbers"))
+        ids, lengths = (segment[c][rows[LENGTHS]].values.to_numpy() for c in ("docs", "numbers"))
         norm = K1 * (1 - B + B * lengths / mean)
         held = {}
         for term, i in rows.items():
-            if term is not None:
+            if term != LENGTHS:
                 at, tf, df = segment["docs"][i].values.to_numpy(), segment["numbers"][i].values.to_numpy(), segment["df"][i].as_py()
                 held[term] = at, log(1 + (n - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + norm[at])
-        found = [(query, int(ids[at]), score) for query, terms in queries for score, at in
-                 top_documents([Postings(held[t][0], held[t][1] * times) for t, times in terms.items() if t in held], k)]
+        found = [(query, int(ids[at]), score)
+                 for query, terms, times in zip(*(queries[c].to_pylist() for c in ("query_id", "terms", "times")), strict=True)
+                 for score, at in top_documents(
+                     [Postings(held[t][0], held[t][1] * often) for t, often in zip(terms, times, strict=True) if t in held], k)]
         columns = list(zip(*found, strict=True)) or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    found = (index.join(F.broadcast(counts), "term", "left").groupBy("segment")
+    everywhere = (asked.withColumnRenamed("block", "to_block")
+                  .crossJoin(F.broadcast(segments.select(F.col("segment").alias("to_segment")))))
+    found = (index.join(wanted, "term").groupBy("segment", "block")
+             .cogroup(everywhere.groupBy("to_segment", "to_block"))
              .applyInArrow(answer, "query_id bigint, doc_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -217,6 +217,23 @@ def test_search_equals_scoring_every_document(spark, docs, rows, empty):
     assert search.search(empty, table).count() == 0
 
 
+def test_search_reads_the_documents_once(spark, rows, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), DOCS)
+    queries = docs.where("doc_id < 30").select(F.col("doc_id").alias("query_id"), "text").localCheckpoint()
+    before = read.value
+    found = sorted(search.search(docs, queries, k=5, segment_docs=16, query_rows=4).collect())
+    assert read.value - before == len(rows)
+    assert {r["query_id"] for r in found} == set(range(30))
+    monkeypatch.setattr(search, "KEPT_TERMS", 10)  # more terms than are sent to every task
+    assert sorted(search.search(docs, queries, k=5, segment_docs=16, query_rows=1_000).collect()) == found
+
+
 def test_every_benchmark_passage_is_searched(spark, tmp_path):
     rng = random.Random(6)
     passages = [(i, words(rng, 12)) for i in range(25)]
