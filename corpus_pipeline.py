@@ -17,8 +17,9 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.llm import language, mixing, packing, simhash, substrings
+from qualis.llm import language, mixing, packing, simhash, substrings, tokens
 from qualis.llm.common import word_count
+from qualis.llm.queries import tokenizer_file
 from qualis.session import fresh_dir
 from qualis.sources.tables import read_table
 
@@ -78,8 +79,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal all words into padded batches."""
-    return packing.pack(docs.select("doc_id", word_count("text").alias("n_tokens")))
+    """Deal all tokens into padded batches."""
+    return packing.pack(tokens.total_tokens(docs, tokenizer_file()))
 
 
 STAGES = [

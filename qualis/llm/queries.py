@@ -16,6 +16,11 @@ SHARDS = [f"shard-{i:03}" for i in range(256)]
 TOKENIZER = "piece_bpe_32k.model"
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's model in ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product: ``query_id, rank, vec_id, score``."""
     return nearest.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
@@ -33,8 +38,7 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     ``fitting_chars`` is how much of the text that context holds.
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counted = tokens.count_tokens(read_table(spark, tables_dir, "documents"), model, budget=4_096)
+    counted = tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir), budget=4_096)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4_096).alias("over_limit"), "fitting_chars")
 
 
@@ -83,7 +87,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score", "languages")
 
 
-def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The padded batch of every stretch of at most 2,048 words of all documents."""
-    docs = read_table(spark, tables_dir, "documents")
-    return packing.pack(docs.select("doc_id", word_count("text").alias("n_tokens")))
+def packed_batches(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded batch of every stretch of at most 2,048 tokens of all documents.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    return packing.pack(tokens.total_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir)))

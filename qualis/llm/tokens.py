@@ -17,11 +17,15 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 SPACE = "▁"  # how the vocabulary writes a space
 KEPT_WORDS = 1_000_000
 NEVER = float("inf")
@@ -163,3 +167,26 @@ def count_tokens(docs: DataFrame, model_file: str, budget: int = 4_096, prefixes
     kind = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {kind}, n_bytes bigint, n_tokens bigint, fitting_chars bigint"
     return docs.select("doc_id", "text").mapInArrow(count, schema + ", prefix_tokens array<int>" * prefixes)
+
+
+@lru_cache(maxsize=2)
+def _encoder(model_file: str) -> SentencePieceProcessor:
+    from sentencepiece import SentencePieceProcessor
+    return SentencePieceProcessor(model_file=model_file)
+
+
+def total_tokens(docs: DataFrame, model_file: str) -> DataFrame:
+    """The ``n_tokens`` of :func:`count_tokens` alone: ``doc_id, n_tokens``.
+
+    Without prefixes to answer for, the model's own encoder is faster.
+    """
+    docs.sparkSession.sparkContext.addFile(model_file)
+    name = model_file.rstrip("/").rpartition("/")[2]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(SparkFiles.get(name))
+        for batch in batches:
+            totals = [len(encoder.encode(text or "")) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_tokens": pa.array(totals, pa.int64())})
+
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint")

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from qualis.llm import language, mixing, nearest, packing, quality, search, sharding, simhash, substrings, tokens
 from qualis.llm.common import word_count
-from qualis.llm.queries import benchmark_matches
+from qualis.llm.queries import benchmark_matches, packed_batches, tokenizer_file
 from tests.conftest import write_tables
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -339,6 +339,17 @@ def test_packing_holds_every_token_once(docs, empty):
     assert packing.pack(empty.withColumn("n_tokens", word_count("text"))).count() == 0
 
 
+def test_batches_are_sized_in_tokens(spark, docs, tmp_path):
+    made = [(1, "unbroken" * 2_000, "en", "a", None), (2, "two words", "en", "a", None), (3, None, "en", "a", None)]
+    folder = write_tables(spark, tmp_path, {"documents": (made, DOCS)})
+    exact = {r["doc_id"]: r["n_tokens"] for r in tokens.count_tokens(spark.createDataFrame(made, DOCS), tokenizer_file()).collect()}
+    packed = packed_batches(spark, folder).collect()
+    assert exact[1] > 2_048 and max(r["n_tokens"] for r in packed) == 2_048
+    assert {i: sum(r["n_tokens"] for r in packed if r["doc_id"] == i) for i in exact} == exact
+    by_prefix = tokens.count_tokens(docs, tokenizer_file()).select("doc_id", "n_tokens").collect()
+    assert Counter(tokens.total_tokens(docs, tokenizer_file()).collect()) == Counter(by_prefix)
+
+
 def test_held_out_documents_follow_the_checksum(docs):
     from qualis.llm.common import is_held_out
     for r in docs.select("doc_id", is_held_out("doc_id").alias("out")).collect():

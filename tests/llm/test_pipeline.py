@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from sentencepiece import SentencePieceProcessor
+
 import corpus_pipeline
-from qualis.llm.common import word_count
+from qualis.llm.queries import tokenizer_file
 
 
 def test_stages_keep_columns_and_clean_documents(spark, small_dir):
@@ -17,8 +19,9 @@ def test_stages_keep_columns_and_clean_documents(spark, small_dir):
             assert docs.where("n_chars <> length(text)").count() == 0
     assert kept["language_id"].count() == kept["start"].count()
     assert kept["near_duplicates"].select("text").distinct().count() == kept["near_duplicates"].count()
-    words = kept["source_mix"].select(word_count("text").alias("n")).groupBy().sum("n").first()[0]
-    assert kept["packing"].groupBy().sum("n_tokens").first()[0] == words
+    model = SentencePieceProcessor(model_file=tokenizer_file())
+    tokens = sum(len(model.encode(r["text"])) for r in kept["source_mix"].select("text").collect())
+    assert kept["packing"].groupBy().sum("n_tokens").first()[0] == tokens
 
 
 def test_empty_documents_pass_through(spark, small_dir):
