@@ -45,10 +45,9 @@ def keeping_columns(stage: Stage) -> Stage:
 
 @keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents mostly in one known language, and note it in ``lang``."""
+    """Keep documents in known languages, one or several, and note the main one in ``lang``."""
     found = language.identify(docs, language.LanguageModel.fit(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)
-    return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 @keeping_columns

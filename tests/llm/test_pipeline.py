@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -24,6 +26,21 @@ def test_stages_keep_columns_and_clean_documents(spark, small_dir):
     assert kept["packing"].groupBy().sum("n_tokens").first()[0] == tokens
 
 
+def test_documents_in_three_languages_are_kept(spark):
+    rng = random.Random(8)
+    # Three made-up languages with letters of their own, and a text of which none has the greater part.
+    letters = {"xx": "abcdefg", "yy": "hijklmn", "zz": "opqrstu"}
+
+    def text(lang: str, n: int) -> str:
+        return " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(n))
+
+    rows = [(i, text(lang, 60), lang, "a", None) for i, lang in enumerate([*letters] * 20)]
+    rows += [(100, f"{text('xx', 80)} {text('yy', 70)} {text('zz', 50)}", None, "a", None), (101, "12 345", None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {**{i: lang for i, _, lang, *_ in rows[:60]}, 100: "xx"}
+
+
 def test_empty_documents_pass_through(spark, small_dir):
     docs = spark.read.parquet(str(small_dir / "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
