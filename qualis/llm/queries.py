@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.llm import language, mixing, nearest, packing, quality, search, sharding, simhash, substrings, tokens
-from qualis.llm.common import is_held_out, word_count
+from qualis.llm import (audit, clustering, language, mixing, nearest, packing, privacy, quality, search, sharding,
+                        simhash, substrings, tokens)
+from qualis.llm.common import WORD, is_held_out, word_count
 from qualis.session import materialize
 from qualis.sources.tables import read_table
 
@@ -93,3 +94,40 @@ def packed_batches(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     return packing.pack(tokens.total_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir)))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors: ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``."""
+    found = clustering.centroid_clusters(read_table(spark, tables_dir, "embeddings"), clusters=8, rounds=10, components=64)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five usual filters remove from each source in each of their 120 orders.
+
+    A: too few words, B: too many repeated words, C: too many capitals, D:
+    symbols, E: text of an earlier document.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    filters = {"A": F.size("words") < 50,
+               "B": 100 * F.size(F.array_distinct("words")) < 65 * F.size("words"),
+               "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text"),
+               "D": F.col("text").rlike("[#$%&*|]")}
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).cast("int").alias("good"), (F.col("toxic") == 1).cast("int").alias("toxic"))
+    return audit.audit(docs.withColumn("words", words), labels, filters, repeats="E")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``.
+
+    ``spans`` also holds the terms that give personal data away, ``base_sha256``
+    stands for the rest.
+    """
+    found = privacy.sanitise(read_table(spark, tables_dir, "documents").select("doc_id", "text"), redact=False)
+    base = privacy.KINDS[:4]
+    counts = [F.size(privacy.of_kinds(F.col("spans"), kind)).cast("bigint").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(privacy.listed(privacy.of_kinds(F.col("spans"), *base)), 256).alias("base_sha256"),
+                        privacy.listed(F.col("spans")).alias("spans"))
