@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
 # Each pattern starts where a match must start, so that long runs are read once.
 EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+NUMBERS = re.compile(r"[0-9][0-9.]{6,}+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -61,7 +63,7 @@ def personal_data(text: str) -> list[Span]:
     Spans of different kinds may overlap.
     """
     found = list(emails(text))
-    for m in IP.finditer(text):
+    for m in (m for near in NUMBERS.finditer(text) if near[0].count(".") > 2 for m in IP.finditer(text, *near.span())):
         if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
@@ -113,6 +115,21 @@ class Disclosure:
     generalise: float = 0.85
 
 
+def near_entities(text: str, near: int) -> dict[tuple[str | None, int], tuple[int, int]]:
+    """The terms near each entity of a text, and each entity alone, with the least and largest hash of the words around."""
+    spans = personal_data(text)
+    terms = free_terms(text, spans) if spans else []
+    starts, found = [t.start() for t in terms], {}
+    for span in spans:
+        who, at = entity(text, span), bisect_left(starts, span[1])
+        around = [t[0].lower() for t in terms[max(at - near, 0):at + near]]
+        words = xxh64_intdigest(" ".join(around).encode()) - 2**63
+        for key in [(None, who), *((t, who) for t in around)]:
+            least, most = found.get(key, (words, words))
+            found[key] = min(least, words), max(most, words)
+    return found
+
+
 def count_terms(docs: DataFrame, near: int) -> DataFrame:
     """``term, entity, n, least, most``: documents with the term, the entity (no term), or both near each other.
 
@@ -122,42 +139,31 @@ def count_terms(docs: DataFrame, near: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str | None, int | None], list[int]] = {}
-
-        def flushed() -> pa.RecordBatch:
-            keys = list(zip(*held, strict=True)) or [(), ()]
-            sums = list(zip(*held.values(), strict=True)) or [(), (), ()]
-            held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys[0], pa.string()), *(pa.array(c, pa.int64()) for c in (keys[1], *sums))],
-                names=["term", "entity", "n", "least", "most"])
+        alone: Counter[str] = Counter()
+        beside: dict[tuple[str | None, int], tuple[int, int, int]] = {}
+
+        def flushed() -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_pydict({
+                "term": pa.array(alone.keys(), pa.string()), "entity": pa.nulls(len(alone), pa.int64()),
+                "n": pa.array(alone.values(), pa.int64()), **dict.fromkeys(("least", "most"), pa.repeat(0, len(alone)))})
+            if beside:
+                columns = [*zip(*beside, strict=True), *zip(*beside.values(), strict=True)]
+                yield pa.RecordBatch.from_pydict({
+                    "term": pa.array(columns[0], pa.string()),
+                    **{c: pa.array(v, pa.int64()) for c, v in zip(("entity", "n", "least", "most"), columns[1:], strict=True)}})
+            alone.clear()
+            beside.clear()
 
         for batch in batches:
             for text in batch["text"]:
                 text = text.as_py() or ""
-                spans = personal_data(text)
-                seen: dict[tuple[str | None, int | None], tuple[int, int]] = {}
-                if spans:
-                    terms = free_terms(text, spans)
-                    starts = [t.start() for t in terms]
-                    for span in spans:
-                        who, at = entity(text, span), bisect_left(starts, span[1])
-                        around = [t[0].lower() for t in terms[max(at - near, 0):at + near]]
-                        words = xxh64_intdigest(" ".join(around).encode()) - 2**63
-                        for key in [(None, who), *((t, who) for t in around)]:
-                            least, most = seen.get(key, (words, words))
-                            seen[key] = min(least, words), max(most, words)
-                seen.update(dict.fromkeys(((t, None) for t in terms_of(text)), (0, 0)))
-                for key, (least, most) in seen.items():
-                    sums = held.get(key)
-                    if sums is None:
-                        held[key] = [1, least, most]
-                    else:
-                        sums[0] += 1
-                        sums[1], sums[2] = min(sums[1], least), max(sums[2], most)
-                if len(held) > KEPT_COUNTS:
-                    yield flushed()
-        yield flushed()
+                alone.update(terms_of(text))
+                for key, (least, most) in near_entities(text, near).items():
+                    n, low, high = beside.get(key, (0, least, most))
+                    beside[key] = n + 1, min(low, least), max(high, most)
+                if len(alone) + len(beside) > KEPT_COUNTS:
+                    yield from flushed()
+        yield from flushed()
 
     return (docs.select("text").mapInArrow(count, "term string, entity bigint, n bigint, least bigint, most bigint")
             .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")))
