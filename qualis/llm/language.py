@@ -8,7 +8,6 @@ set only if it raises the likelihood by more than a penalty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from qualis.llm.common import widened
 
 GRAMS = 16_384
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -95,7 +93,7 @@ class LanguageModel:
 
     def predict(self, text: str | None, penalty: float = 8.0) -> tuple[str, float, list[str]]:
         """The main language, its proportion, and all languages of the text, largest proportion first."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, []
         chosen, part = self.mixture(*gram_counts(text), penalty)
         order = np.argsort(-part, kind="stable")
@@ -107,7 +105,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``docs`` has ``text``; other columns are kept, and earlier ones of the added
     names replaced.  ``lang_pred`` is ``und`` with score 0 and no languages for
-    a text that is null or has no letter, or if no language was learned.
+    a text that is null or has no letter, or if no language was learned.  An
+    empty table stays empty.
     """
     added = ["lang_pred", "score", "languages"]
     kept = docs.drop(*added)

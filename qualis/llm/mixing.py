@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qualis.llm.common import broadcast_if_small
+from qualis.llm.common import broadcast_if_small, set_aside
 from qualis.operators.ranking import with_position
 from qualis.session import materialize
 
@@ -112,6 +112,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), sizes: DataFrame | None = Non
     documents give nothing; rows sharing an id share their part of a quota by
     size; an empty table stays empty.
     """
+    docs, restored = set_aside(docs, "doc_id", "source", "size")
     thin = _keyed((docs if sizes is None else sizes).select("doc_id", "source", "size"), mix)
     targets = materialize(source_targets(thin, mix)
                           .withColumn("_shards", F.ceil(F.col("source_size") / mix.shard_words)))
@@ -142,7 +143,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), sizes: DataFrame | None = Non
              .when(F.col("_order") == F.col("_last"), F.floor(F.col("_part") * F.col("size") / F.col("_group")))
              .otherwise(0))
     taken = F.coalesce(F.col("_passes") * F.col("size") + extra, F.lit(0)).cast("bigint")
-    return (_keyed(docs.drop("source_size", "target", "taken"), mix).join(targets, SOURCE_KEYS)
+    return restored(_keyed(docs, mix).join(targets, SOURCE_KEYS)
             .withColumn("_shard", shard).join(plan, SHARD_KEYS, "left").withColumn("taken", taken)
             .drop(*SHARD_KEYS, "_order", "_shards", "_passes", "_last", "_part", "_group"))
 

@@ -131,7 +131,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 6_000, se
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the chance of label 1, to every document; null and empty texts are scored as one empty passage."""
+    """Add ``score``, the chance of label 1, to every document.
+
+    Null and empty texts are scored as one empty passage; other columns are
+    kept, and an earlier ``score`` replaced.  An empty table stays empty.
+    """
     kept = docs.drop("score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,11 +51,11 @@ def place(rows: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> D
     The lookup table has ``slots`` narrow rows whatever the input, so it is
     broadcast and each row is placed by one probe without a shuffle.  Equal
     keys share a shard; null keys share one too.  Columns named ``slot`` or
-    ``shard`` are replaced.
+    ``shard`` are replaced.  An empty table stays empty.
     """
     owner = lookup_table(shards, slots)
     table = rows.sparkSession.createDataFrame(
-        [(slot, shards[i]) for slot, i in enumerate(owner.tolist())], "_slot int, shard string")
+        [(slot, shards[i]) for slot, i in enumerate(owner.tolist())], "slot int, shard string")
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")
-    return (rows.drop("slot", "shard").withColumn("slot", slot)
-            .join(F.broadcast(table), F.col("slot") == F.col("_slot"), "left").drop("_slot"))
+    kept = [c for c in rows.columns if c not in ("slot", "shard")]
+    return rows.withColumn("slot", slot).drop("shard").join(F.broadcast(table), "slot", "left").select(*kept, "slot", "shard")

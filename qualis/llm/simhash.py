@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from qualis.llm.common import set_aside
 from qualis.llm.components import components
 from qualis.session import materialize
 
@@ -139,7 +140,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     ``fingerprint`` and ``group`` are 64-bit patterns (signed), ``group`` being
     shared by all linked documents; ``component_id`` is the smallest id among
     them; ``text_hash`` tells apart rows that share an id.  Texts that are null
-    or hold no word have fingerprint 0 and are linked like any other.
+    or hold no word have fingerprint 0 and are linked like any other.  An empty
+    table gives no rows.
     """
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -161,9 +163,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id; all columns are kept."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     kept = (near_duplicates(docs, shingle_words, radius)
             .groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")))
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
     same = hashed["doc_id"].eqNullSafe(F.col("kept.doc_id")) & (hashed["_hash"] == F.col("kept.text_hash"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    return restored(hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash"))

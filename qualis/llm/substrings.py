@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from qualis.llm.common import widened
+from qualis.llm.common import set_aside, widened
 
 ANCHOR = 8
 LONGEST = ANCHOR + 63  # offsets of an anchor fit the bits of one word
@@ -339,7 +339,7 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
             .applyInArrow(receive, "doc_id bigint, text_check bigint, start int, stop int"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
     """Add ``removed`` and ``kept`` to every document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are kept, and earlier
@@ -347,13 +347,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     removed if a string of ``length`` bytes around it also starts in a document
     with a smaller id; all strings are judged on the texts as given.
     ``removed`` lists the maximal removed ranges (``start``, ``stop``) and
-    ``kept`` holds the remaining bytes.  A null text counts as empty.  Rows that
+    ``kept`` holds the remaining bytes or, with ``as_text``, the characters that
+    remain whole.  A null text counts as empty.  Rows that
     share an id, and rows with a null id, remove nothing from each other.
     """
     ranges = (repeated_ranges(docs, length).groupBy("doc_id", "text_check")
               .agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
               .withColumnsRenamed({"doc_id": "_id", "text_check": "_check"}))
-    rows = docs.drop("removed", "kept")
+    rows, restored = set_aside(docs, "doc_id", "text")
     names = rows.columns
     joined = rows.join(ranges, (rows["doc_id"] == F.col("_id")) & (F.crc32(rows["text"]) == F.col("_check")), "left").drop("_id", "_check")
 
@@ -373,10 +374,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     rest.append(value[end:start])
                     end = stop
                 removed.append([{"start": a, "stop": b} for a, b in merged])
-                kept.append(b"".join([*rest, value[end:]]))
+                rest.append(value[end:])
+                kept.append("".join(piece.decode(errors="ignore") for piece in rest) if as_text else b"".join(rest))
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in names),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), pa.array(kept, pa.binary())],
+                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), pa.array(kept, pa.string() if as_text else pa.binary())],
                 names=[*names, "removed", "kept"])
 
-    return joined.mapInArrow(cut, widened(rows, "removed array<struct<start:int,stop:int>>, kept binary"))
+    kind = "string" if as_text else "binary"
+    return restored(joined.mapInArrow(cut, widened(rows, f"removed array<struct<start:int,stop:int>>, kept {kind}")))

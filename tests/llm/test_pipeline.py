@@ -70,3 +70,13 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
     cut = {r["doc_id"]: r["text"] for r in seen["repeated_passages"]}
     assert passage in cut[16] and passage not in cut[17] and cut[17].startswith("the second one has")
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(seen["source_mix"])
+
+
+def test_nothing_is_lost_without_languages_or_with_replacement_characters(spark):
+    passage = "é a passage of some fifty bytes and more that two documents share é"
+    # Made-up texts; the last holds replacement characters of its own, and a letter that the cut splits.
+    texts = [f"first {passage}", f"\uFFFD second one \uFFFD {passage.replace('é', 'è')} end \uFFFD"]
+    docs = spark.createDataFrame([(i, t, None, "a", None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 2
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept[0] == texts[0] and kept[1].count("\uFFFD") == 3 and passage[1:-1] not in kept[1]
