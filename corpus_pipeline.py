@@ -4,9 +4,9 @@ Each stage takes ``(spark, docs, tables_dir)`` and works on all documents that
 the one before it kept.  All but the last return the columns of ``docs``.
 
 Columns besides those of documents may have any name and go along unchanged.
-Null and empty texts are in no language, so the first stage drops them; a null
-source is a source of its own; a null id is the smallest; no documents give no
-batches.
+Null and empty texts are in no language, so the first stage drops them, unless
+no document says its language; a null source is a source of its own; a null id
+is the smallest; no documents give no batches.
 """
 
 from __future__ import annotations
@@ -45,8 +45,14 @@ def keeping_columns(stage: Stage) -> Stage:
 
 @keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in known languages, one or several, and note the main one in ``lang``."""
-    found = language.identify(docs, language.LanguageModel.fit(docs))
+    """Keep documents in known languages, one or several, and note the main one in ``lang``.
+
+    If no document says its language, none is known, and all are kept as they are.
+    """
+    model = language.LanguageModel.fit(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
@@ -62,9 +68,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character cut in part goes as a whole.
     """
-    cut = substrings.remove_repeats(docs, length=50)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit(""))
-    changed = F.when(F.size("removed") > 0, rest).otherwise(F.col("text"))
+    cut = substrings.remove_repeats(docs, length=50, as_text=True)
+    changed = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", changed).where((F.size("removed") == 0) | (word_count("text") > 0))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
 
