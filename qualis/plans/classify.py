@@ -57,10 +57,17 @@ def fit_and_score(spark: SparkSession, tables_dir: str, stop: str = "file", stem
     With ``stem`` the model's terms are stems, while ``docs`` keeps the tokens:
     each distinct token is stemmed once and found through a table.
     """
-    grid = list(NB.GRID if grid is None else grid)
     log = log or StageLog()
     with log.stage("load_data"):
         docs = FT.load_documents(spark, tables_dir, "ascii", stop, split=None if valid else "train")
+    return fit_documents(docs, stem, grid, folds, log, random_fold_seed, valid)
+
+
+def fit_documents(docs: DataFrame, stem: bool = False, grid: list | None = None, folds: int = 3, log: StageLog | None = None,
+                  random_fold_seed: int | None = None, valid: bool = True) -> Fitted:
+    """``fit_and_score`` for any document table: ``split, Id, label, tokens``."""
+    grid = list(NB.GRID if grid is None else grid)
+    log = log or StageLog()
     with log.stage("build_labels"):
         labels = FT.frequency_label_index(docs)
         K = labels.count()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from qualis.sources.csv_files import read_csv
+
 QUESTION_SCHEMA = StructType([
     StructField("Id", LongType()),
     StructField("Title", StringType()),
@@ -18,20 +20,9 @@ CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 VALID_LABELS = ["HQ", "LQ_EDIT", "LQ_CLOSE"]
 
 
-def csv_options() -> dict:
-    """Header line, quoted multi-line fields, doubled quotes, nothing trimmed, empty field = null."""
-    return {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "nullValue": "", "emptyValue": "", "timestampNTZFormat": CSV_TIMESTAMP, "mode": "FAILFAST"}
-
-
 def read_question_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of question CSV files with the explicit question schema (no inference).
-
-    A multi-line CSV file cannot be split, so each file is read by one task;
-    callers repartition before heavy work.
-    """
-    return spark.read.options(**csv_options()).schema(QUESTION_SCHEMA).csv(folder)
+    """Read a folder of question CSV files with the explicit question schema (no inference), large files by many tasks."""
+    return read_csv(spark, folder, QUESTION_SCHEMA, {"timestampNTZFormat": CSV_TIMESTAMP})
 
 
 def load_question_files(spark: SparkSession, train_dir: str, valid_dir: str, out_dir: str) -> DataFrame:
