@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 ASCII_TOKEN = "[a-z0-9_]+"
 NON_WORD_RUN = "[^\\p{L}\\p{N}_]+"
+RUN = r"( [^ ]*+)\1*(?= |$)"
 ASCII_WORD = "^[a-z0-9_]+$"
 
 
@@ -66,5 +67,21 @@ def long_tokens(tokens: Column, min_chars: int = 2) -> Column:
     return F.filter(tokens, lambda t: F.length(t) >= min_chars)
 
 
+def term_counts(tokens: Column) -> Column:
+    """Each distinct token with its number of occurrences: ``array<struct<term, n>>``, in order of the terms.
+
+    Sorted and joined by spaces, the occurrences of a token follow one another,
+    so one pattern finds each run, and its length tells the number.  Tokens hold
+    no spaces.
+    """
+    runs = F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(F.sort_array(tokens), " ")), F.lit(RUN), F.lit(0))
+    return F.transform(F.filter(runs, lambda r: r != " "), _counted)
+
+
+def _counted(run: Column) -> Column:
+    term = F.split(run, " ", 3)[1]
+    return F.struct(term.alias("term"), (F.length(run) / (F.length(term) + 1)).cast("int").alias("n"))
+
+
 def join_tokens(tokens: Column) -> Column:
     return F.array_join(tokens, " ")

@@ -6,8 +6,7 @@ A *document table* has ``split, Id, label, tokens`` (``array<string>``) and
 either one row per stored question row, or (``distinct=True``) one row per
 question with ``copies``, the number of stored rows it stands for.  Corpus
 statistics count every stored row in both forms (weighting by ``copies``);
-per-question outputs use the second form, which is partitioned by
-``(split, Id)`` so their per-question aggregations need no further shuffle.
+per-question outputs use the second form.
 
 A *vocabulary* is a table ``(term_id, term, tf, df)`` that never passes
 through the driver; a *label index* ``(label, label_index, n)`` is a small
@@ -89,7 +88,7 @@ def load_documents(spark: SparkSession, tables_dir: str, profile: str = "ascii",
     question and a ``copies`` column instead of one row per stored row.
     """
     from qualis.sources.tables import distinct_question_rows, stop_words
-    rows = distinct_question_rows(spark, tables_dir, split) if distinct else question_rows(spark, tables_dir, split)
+    rows = distinct_question_rows(spark, tables_dir, split, spread_scan=True) if distinct else question_rows(spark, tables_dir, split)
     if profile == "ascii":
         words = None
         if stop == "file":
@@ -160,30 +159,42 @@ def alphabetical_label_index(docs: DataFrame) -> DataFrame:
     return _index_labels(label_counts(docs), [F.asc("label")])
 
 
+def term_entries(docs: DataFrame, *kept: str) -> DataFrame:
+    """``kept + [term, n]``: each document's distinct terms with their counts, taken where the text is read.
+
+    One more row without a term, and ``n`` 0, keeps documents that have none.
+    """
+    last = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("n")))
+    return docs.select(*kept, F.inline(F.concat(T.term_counts(F.col("tokens")), last)))
+
+
 def document_terms(docs: DataFrame, vocab: DataFrame, capped: bool = True) -> DataFrame:
     """``(split, Id, term_id, term, tf)``: in-vocabulary term counts per question.
 
-    ``docs`` has one row per question (``distinct=True``) and is partitioned
-    by ``(split, Id)``, so counting per ``(split, Id, term)`` needs no new
-    shuffle; the (capped) vocabulary is broadcast.
+    ``docs`` has one row per question, which is counted by itself; the
+    (capped) vocabulary is broadcast, so nothing is shuffled.
     """
     v = vocab.select("term", "term_id")
-    v = F.broadcast(v) if capped else v
-    toks = docs.select("split", "Id", F.explode("tokens").alias("term")).join(v, "term")
-    return toks.groupBy("split", "Id", "term_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    return (term_entries(docs, "split", "Id").join(F.broadcast(v) if capped else v, "term")
+            .select("split", "Id", "term_id", "term", F.col("n").alias("tf")))
 
 
-def question_features(docs: DataFrame, vocab: DataFrame, labels: DataFrame, capped: bool = True) -> DataFrame:
-    """One row per question: ``split, Id, label_index, term_ids, counts``.
+def gathered_terms(docs: DataFrame, vocab: DataFrame, capped: bool = True) -> DataFrame:
+    """``(split, Id, label, pairs)``: each question's vocabulary terms as ``(term_id, tf)``, ascending.
 
-    ``docs`` has one row per question.  Term counts per question are gathered
-    into arrays sorted by term id; a question with no vocabulary term keeps a
-    row with two empty arrays.
+    ``docs`` has one row per question.  Only term numbers and counts are
+    shuffled; a question without vocabulary terms has no pairs.
     """
-    counts = document_terms(docs, vocab, capped)
-    pairs = counts.groupBy("split", "Id").agg(F.array_sort(F.collect_list(F.struct("term_id", "tf"))).alias("pairs"))
+    v = vocab.select("term", "term_id")
+    known = (term_entries(docs, "split", "Id", "label").join(F.broadcast(v) if capped else v, "term", "left")
+             .where("term_id IS NOT NULL OR term IS NULL"))
+    pair = F.when(F.col("term_id").isNotNull(), F.struct("term_id", F.col("n").alias("tf")))
+    return known.select("split", "Id", "label", pair.alias("pair")).groupBy("split", "Id", "label").agg(
+        F.array_sort(F.collect_list("pair")).alias("pairs"))
+
+
+def question_features(docs: DataFrame, vocab: DataFrame, labels: DataFrame, capped: bool = True) -> DataFrame:
+    """One row per question: ``split, Id, label_index, term_ids, counts``, the last two ordered by term id."""
     lab = F.broadcast(labels.select("label", "label_index"))
-    return (docs.select("split", "Id", "label").join(pairs, ["split", "Id"], "left").join(lab, "label", "left")
-            .select("split", "Id", F.col("label_index").cast("int"),
-                    F.coalesce(F.transform("pairs", lambda p: p["term_id"]), F.array().cast("array<int>")).alias("term_ids"),
-                    F.coalesce(F.transform("pairs", lambda p: p["tf"]), F.array().cast("array<int>")).alias("counts")))
+    return gathered_terms(docs, vocab, capped).join(lab, "label", "left").select(
+        "split", "Id", F.col("label_index").cast("int"), F.col("pairs.term_id").alias("term_ids"), F.col("pairs.tf").alias("counts"))

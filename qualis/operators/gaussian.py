@@ -17,43 +17,37 @@ document contains, so no dense document-term matrix is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualis.operators.features import copies_of, term_entries
 from qualis.session import materialize
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(split, Id, label, copies, term, x)``: each question's count of each of its terms.
-
-    ``docs`` has one row per question and is partitioned by ``(split, Id)``,
-    so this aggregation runs without a shuffle.
-    """
-    toks = docs.select("split", "Id", "label", "copies", F.explode("tokens").alias("term"))
-    return toks.groupBy("split", "Id", "label", "copies", "term").agg(F.count(F.lit(1)).cast("double").alias("x"))
+MODEL = "label string, class_index int, term string, prior double, mean double, variance double"
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(label, class_index, term, prior, mean, variance)`` for every class and training term.
 
-    ``docs``: one row per question with ``copies``; labelled training
-    questions are used, each weighted by its number of stored rows.
+    ``docs``: labelled training rows count, each ``copies`` times if there is
+    such a column.  Terms are counted within each row, so the first shuffle
+    carries sums by class and term only.  Without any labelled row the model
+    is empty.
     """
-    train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-    classes = labels.collect()  # bounded when the labels were indexed
-    n_all = float(sum(r["n"] for r in classes))
-    x = term_counts(train)
+    train = docs.where((F.col("split") == "train") & F.col("label").isNotNull()).withColumn("w", copies_of(docs))
+    x = term_entries(train, "label", "w").where("term IS NOT NULL").withColumn("x", F.col("n").cast("double"))
     # Per-class sums are read twice (the variance floor and the model): written once.
     sums = materialize(x.groupBy("label", "term").agg(
-        F.sum(F.col("copies") * F.col("x")).alias("s1"), F.sum(F.col("copies") * F.col("x") * F.col("x")).alias("s2")))
+        F.sum(F.col("w") * F.col("x")).alias("s1"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("s2")))
     overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2"))
-    eps = 1e-9 * overall.agg(F.max(F.col("a2") / n_all - F.pow(F.col("a1") / n_all, 2))).first()[0]
-    # Every (class, term) pair, zeros included: each term is paired with the (few) classes.
-    per_class = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["label_index"]).alias("class_index"),
-                                   F.lit(r["n"]).cast("double").alias("n")) for r in classes])
-    grid = overall.select("term", F.explode(per_class).alias("c")).select("term", "c.*")
+    n_all = labels.agg(F.sum("n").cast("double")).first()[0]
+    if not n_all:
+        return docs.sparkSession.createDataFrame([], MODEL)
+    eps = 1e-9 * (overall.agg(F.max(F.col("a2") / n_all - F.pow(F.col("a1") / n_all, 2))).first()[0] or 0.0)
+    # Every (class, term) pair, zeros included, as in the result: each term is paired with all classes.
+    classes = labels.agg(F.collect_list(F.struct("label", F.col("label_index").alias("class_index"), F.col("n").cast("double").alias("n")))).scalar()
+    grid = overall.select("term", F.inline(classes))
     model = (grid.join(sums, ["label", "term"], "left")
              .select("label", F.col("class_index").cast("int"), "term",
                      (F.col("n") / n_all).alias("prior"),
@@ -63,43 +57,54 @@ def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(model)
 
 
-def _per_term(model: DataFrame, num_classes: int) -> DataFrame:
-    """``(term, mean array[K], inv array[K])`` with ``inv = 1 / variance``."""
-    def by_class(c: Column) -> Column:
-        return F.array(*[F.max(F.when(F.col("class_index") == k, c)) for k in range(num_classes)])
-    return model.groupBy("term").agg(by_class(F.col("mean")).alias("mean"),
-                                     by_class(1.0 / F.col("variance")).alias("inv"))
+class Scorer:
+    """What scoring needs of a model, as two tables.
+
+    ``terms``: ``(term, mean array[K], inv array[K])`` with ``inv = 1 / variance``;
+    ``classes``: ``(class_index, label, base)``.
+    """
+
+    def __init__(self, terms: DataFrame, classes: DataFrame):
+        self.terms, self.classes = terms, classes
+
+    @classmethod
+    def of(cls, model: DataFrame) -> Scorer:
+        by_class = F.array_sort(F.collect_list(F.struct("class_index", "mean", (1.0 / F.col("variance")).alias("inv"))))
+        terms = model.groupBy("term").agg(by_class.alias("c")).select("term", F.col("c.mean").alias("mean"), F.col("c.inv").alias("inv"))
+        base = F.log(F.first("prior")) - 0.5 * F.sum(F.log("variance") + F.col("mean") * F.col("mean") / F.col("variance"))
+        return cls(materialize(terms), materialize(model.groupBy("class_index", "label").agg(base.alias("base"))))
 
+    def save(self, folder: str) -> None:
+        """Write the two tables to the new folders ``terms`` and ``classes`` of ``folder``."""
+        self.terms.write.parquet(f"{folder}/terms")
+        self.classes.write.parquet(f"{folder}/classes")
 
-def _base(model: DataFrame, num_classes: int) -> list[float]:
-    """``base(c)`` for every class: one aggregate over the model, K values fetched."""
-    per = model.groupBy("class_index").agg(
-        (F.log(F.first("prior")) - 0.5 * F.sum(F.log("variance") + F.col("mean") * F.col("mean") / F.col("variance")))
-        .alias("base")).collect()
-    values = {r["class_index"]: r["base"] for r in per}
-    return [values[k] for k in range(num_classes)]
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Scorer:
+        return cls(spark.read.parquet(f"{folder}/terms"), spark.read.parquet(f"{folder}/classes"))
 
 
-def score(docs: DataFrame, model: DataFrame, num_classes: int) -> DataFrame:
-    """Predict ``docs`` rows; one row per distinct ``(split, Id, label)`` with ``prediction_index``.
+def score(docs: DataFrame, model: Scorer) -> DataFrame:
+    """``(split, Id, label, copies, scores, prediction_index, prediction)`` for every question.
 
-    The per-term model has ``V`` rows; it is broadcast only when ``V * K``
-    fits the broadcast limit, otherwise the join shuffles on the term and the
-    adaptive planner splits skewed term partitions.
+    ``docs`` has one row per question with ``copies``.  The terms are broadcast
+    only when they fit the broadcast limit; otherwise the join shuffles on the
+    term and the adaptive planner splits skewed term partitions.  No rows come
+    of a model without classes.
     """
-    K = num_classes
-    per_term = materialize(_per_term(model, K))
-    if per_term.count() * (16 * K + 64) <= BROADCAST_LIMIT_BYTES:
-        per_term = F.broadcast(per_term)
-    joined = term_counts(docs).join(per_term, "term")
-    sums = [F.sum((F.col("x") * F.col("x") - 2 * F.col("x") * F.col("mean")[k]) * F.col("inv")[k]) for k in range(K)]
-    agg = joined.groupBy("split", "Id").agg(F.array(*sums).alias("q"))
-    # Questions without any vocabulary term score the class bases alone.
-    per_doc = docs.select("split", "Id", "label", "copies").join(agg, ["split", "Id"], "left")
-    base = F.array(*[F.lit(b) for b in _base(model, K)])
-    zero = F.array(*[F.lit(0.0)] * K)
-    scored = per_doc.select(
-        "split", "Id", "label", "copies",
-        F.zip_with(base, F.coalesce("q", zero), lambda b, q: b - 0.5 * q).alias("scores"))
-    return scored.select("split", "Id", "label", "copies", "scores",
-                         (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction_index"))
+    bases = [r["base"] for r in model.classes.orderBy("class_index").select("base").collect()]  # the model has as many columns
+    K, terms = len(bases), model.terms
+    if not K:
+        return docs.limit(0).select("split", "Id", "label", "copies", F.array().cast("array<double>").alias("scores"),
+                                    F.lit(0).alias("prediction_index"), F.lit("").alias("prediction"))
+    if terms.count() * (16 * K + 64) <= BROADCAST_LIMIT_BYTES:
+        terms = F.broadcast(terms)
+    x = F.col("n").cast("double")
+    sums = [F.coalesce(F.sum((x * x - 2 * x * F.col("mean")[k]) * F.col("inv")[k]), F.lit(0.0)) for k in range(K)]
+    entries = term_entries(docs, "split", "Id", "label", "copies").join(terms, "term", "left")
+    per_doc = entries.groupBy("split", "Id", "label", "copies").agg(F.array(*sums).alias("q"))
+    scored = per_doc.select("split", "Id", "label", "copies", F.zip_with(F.array(*map(F.lit, bases)), "q", lambda b, q: b - 0.5 * q).alias("scores"))
+    names = F.broadcast(model.classes.select(F.col("class_index").alias("prediction_index"), F.col("label").alias("prediction")))
+    best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    return scored.withColumn("prediction_index", best).join(names, "prediction_index", "left").select(
+        "split", "Id", "label", "copies", "scores", "prediction_index", "prediction")

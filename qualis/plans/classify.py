@@ -20,10 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualis.functions.stemmer import stem_tokens
 from qualis.operators import features as FT
 from qualis.operators import metrics as M
 from qualis.operators import multinomial as NB
+from qualis.operators.stems import stem_table
 from qualis.plans.stagelog import StageLog
 from qualis.session import fresh_dir, materialize
 from qualis.sources.tables import question_rows
@@ -101,12 +101,6 @@ def fit_documents(docs: DataFrame, stem: bool = False, grid: list | None = None,
     return Fitted(docs, labels, vocab, models, grid, scored)
 
 
-def stem_table(docs: DataFrame) -> DataFrame:
-    """``(term, stem)`` for every distinct token."""
-    terms = docs.select(F.explode("tokens").alias("term")).distinct()
-    return materialize(terms.select("term", stem_tokens(F.array("term"))[0].alias("stem")))
-
-
 def _at_grid(scored: DataFrame) -> DataFrame:
     """One row per scored question and grid position ``g`` with its prediction."""
     return scored.select("*", F.posexplode("prediction_index").alias("g", "pred"))
@@ -209,12 +203,11 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_label_pairs(labels: DataFrame, counts: DataFrame) -> DataFrame:
     """``(label, prediction, n)`` for every pair of labels, zeros included.
 
-    The label set is bounded (checked when indexed), so its K*K cells are
-    few; they are made by exploding the label list beside each label.
+    Its size is that of the result, the square of the number of labels; they
+    don't pass through the driver's Python.
     """
-    names = [r["label"] for r in labels.select("label").collect()]
-    cells = labels.select("label", F.explode(F.array(*[F.lit(x) for x in names])).alias("prediction"))
-    return (cells.join(counts, ["label", "prediction"], "left")
+    names = labels.agg(F.sort_array(F.collect_list("label"))).scalar()
+    return (labels.select("label", F.explode(names).alias("prediction")).join(counts, ["label", "prediction"], "left")
             .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 

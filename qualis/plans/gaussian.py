@@ -11,28 +11,27 @@ from qualis.operators import features as FT
 from qualis.operators import gaussian as G
 from qualis.operators import metrics as M
 from qualis.operators.ranking import with_position
+from qualis.plans.classify import all_label_pairs
 from qualis.session import fresh_dir
 from qualis.sources.tables import question_rows
 
 
 @dataclass
 class GaussianFit:
-    docs: DataFrame
     labels: DataFrame
     model: DataFrame
 
 
 def fit_gaussian(spark: SparkSession, tables_dir: str) -> GaussianFit:
-    docs = FT.load_documents(spark, tables_dir, "unicode", "file", distinct=True)
+    """Fit on the stored training rows; repeated ones count each."""
+    docs = FT.load_documents(spark, tables_dir, "unicode", "file", split="train")
     labels = FT.alphabetical_label_index(question_rows(spark, tables_dir, "train").select("split", F.col("Y").alias("label")))
-    return GaussianFit(docs, labels, G.fit(docs, labels))
+    return GaussianFit(labels, G.fit(docs, labels))
 
 
-def validation_term_counts(fit: GaussianFit) -> DataFrame:
-    """Sparse ``(Id, term_id, x)`` counts of validation questions under the training vocabulary."""
-    valid = fit.docs.where(F.col("split") == "valid")
-    vocab = with_position(fit.model.select("term").distinct(), [F.asc("term")], "term_id").withColumn("term_id", F.col("term_id").cast("int"))
-    return G.term_counts(valid).join(vocab, "term").select("Id", "term_id", "x")
+def validation_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per validation question with its tokens and number of stored copies."""
+    return FT.load_documents(spark, tables_dir, "unicode", "file", split="valid", distinct=True)
 
 
 def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,34 +39,44 @@ def fit_gaussian_question_model(spark: SparkSession, tables_dir: str, out_dir: s
     and written to ``out_dir/validation_counts`` (by default a new folder under the shared folder)."""
     fit = fit_gaussian(spark, tables_dir)
     out_dir = out_dir or fresh_dir(spark, "gaussian-fit")
-    validation_term_counts(fit).write.mode("errorifexists").parquet(f"{out_dir}/validation_counts")
+    vocab = with_position(fit.model.select("term").distinct(), [F.asc("term")], "term_id").withColumn("term_id", F.col("term_id").cast("int"))
+    counts = FT.document_terms(validation_questions(spark, tables_dir), vocab, capped=False)
+    counts.select("Id", "term_id", "tf").write.mode("errorifexists").parquet(f"{out_dir}/validation_counts")
     return fit.model
 
 
-def _validation_predictions(fit: GaussianFit) -> DataFrame:
-    K = fit.labels.count()
-    valid = fit.docs.where(F.col("split") == "valid")
-    scored = G.score(valid, fit.model, K)
-    names = F.broadcast(fit.labels.select(F.col("label_index").alias("prediction_index"),
-                                          F.col("label").alias("prediction")))
-    return scored.join(names, "prediction_index", "left")
+def validation_predictions(spark: SparkSession, tables_dir: str, fit: GaussianFit) -> DataFrame:
+    return G.score(validation_questions(spark, tables_dir), G.Scorer.of(fit.model))
 
 
 def score_questions_gaussian(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _validation_predictions(fit_gaussian(spark, tables_dir))
+    p = validation_predictions(spark, tables_dir, fit_gaussian(spark, tables_dir))
     return p.select("Id", "label", "prediction", "prediction_index")
 
 
+def predict_with_saved_gaussian_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict all validation questions with the model saved in ``model_dir``, fitted and saved first if none is named.
+
+    Predicting reads the saved model, the stop words and the questions only.
+    """
+    if model_dir is None:
+        model_dir = fresh_dir(spark, "gaussian-model")
+        G.Scorer.of(fit_gaussian(spark, tables_dir).model).save(model_dir)
+    return G.score(validation_questions(spark, tables_dir), G.Scorer.load(spark, model_dir)).select(
+        "Id", "label", "prediction", "prediction_index")
+
+
+def _confusion(spark: SparkSession, tables_dir: str, fit: GaussianFit) -> DataFrame:
+    """Labelled validation rows, repeats counted, by true and predicted class."""
+    p = validation_predictions(spark, tables_dir, fit).where(F.col("label").isNotNull())
+    return p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
+
+
 def gaussian_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _validation_predictions(fit_gaussian(spark, tables_dir)).where(F.col("label").isNotNull())
-    confusion = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
-    return M.weighted_metrics(confusion, [], "label", "prediction")
+    return M.weighted_metrics(_confusion(spark, tables_dir, fit_gaussian(spark, tables_dir)), [], "label", "prediction")
 
 
 def gaussian_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled validation rows (repeats counted) by true and predicted class under the Gaussian model."""
     fit = fit_gaussian(spark, tables_dir)
-    p = _validation_predictions(fit).where(F.col("label").isNotNull())
-    counts = p.groupBy("label", "prediction").agg(F.sum("copies").alias("n"))
-    from qualis.plans.classify import all_label_pairs
-    return all_label_pairs(fit.labels, counts)
+    return all_label_pairs(fit.labels, _confusion(spark, tables_dir, fit))

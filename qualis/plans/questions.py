@@ -1,14 +1,13 @@
 """Question-table jobs: text projections, tokens, vocabularies, labels, features, data quality.
 
 "Per question" outputs have one row per distinct ``(split, Id)``: stored rows
-repeated under one Id are exact copies, so they are collapsed with
-``dropDuplicates`` before any text work.  Corpus statistics instead count every
-stored row.
+repeated under one Id are exact copies, of which the first is kept where it is
+read.  Corpus statistics instead count every stored row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualis.functions import hashing as H
@@ -16,19 +15,17 @@ from qualis.functions import text as T
 from qualis.functions.numbers import seconds_between
 from qualis.operators import features as FT
 from qualis.operators.ordering import max_before
-from qualis.session import fresh_dir
-from qualis.sources.tables import QUESTION_COLUMNS, question_rows, questions_table, read_table, stop_words
+from qualis.operators.ranking import with_position
+from qualis.operators.stems import stem_table, stemmed
+from qualis.session import fresh_dir, materialize
+from qualis.sources.tables import (QUESTION_COLUMNS, distinct_question_rows, question_rows, questions_table, read_table,
+                                   stop_words)
 
 VALID_LABELS = ["HQ", "LQ_EDIT", "LQ_CLOSE"]
 
 
-def distinct_questions(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
-    """One stored row per ``(split, Id)``."""
-    return question_rows(spark, tables_dir, split).dropDuplicates(["split", "Id"])
-
-
 def question_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = distinct_questions(spark, tables_dir)
+    q = distinct_question_rows(spark, tables_dir)
     return q.select("split", "Id", T.question_text().alias("text"), F.col("Y").alias("label"))
 
 
@@ -46,56 +43,45 @@ def preview_questions(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
 
 
 def tokenize_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = distinct_questions(spark, tables_dir)
+    q = distinct_question_rows(spark, tables_dir)
     return q.select("split", "Id", T.ascii_tokens(T.question_text()).alias("tokens"))
 
 
-def _ascii_stop(spark: SparkSession, tables_dir: str) -> list[str]:
-    return FT.word_list(stop_words(spark, tables_dir), lowercase=True)
-
-
-def _exact_stop(spark: SparkSession, tables_dir: str) -> list[str]:
-    return FT.word_list(stop_words(spark, tables_dir))
+def _filtered(spark: SparkSession, tables_dir: str, rows: DataFrame, tokens: Column, lowercase: bool) -> DataFrame:
+    """``rows`` with ``tokens`` rid of the table's stop words, matched in lower case or exactly."""
+    return FT.without_words(rows.withColumn("tokens", tokens), FT.word_list(stop_words(spark, tables_dir), lowercase=lowercase))
 
 
 def filter_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = _ascii_stop(spark, tables_dir)
-    q = distinct_questions(spark, tables_dir)
-    return q.select("split", "Id", T.drop_words(T.ascii_tokens(T.question_text()), words).alias("tokens"))
+    q = distinct_question_rows(spark, tables_dir).select("split", "Id", "Title", "Body")
+    return _filtered(spark, tables_dir, q, T.ascii_tokens(T.question_text()), lowercase=True).select("split", "Id", "tokens")
 
 
 def stem_question_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from qualis.functions.stemmer import stem_tokens
-    words = _ascii_stop(spark, tables_dir)
-    q = distinct_questions(spark, tables_dir)
-    toks = q.select("split", "Id", T.drop_words(T.ascii_tokens(T.question_text()), words).alias("tokens"))
-    return toks.select("split", "Id", stem_tokens(F.col("tokens")).alias("stems"))
+    return stemmed(filter_stop_words(spark, tables_dir)).select("split", "Id", F.col("tokens").alias("stems"))
 
 
 def normalize_question_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = distinct_questions(spark, tables_dir)
+    q = distinct_question_rows(spark, tables_dir)
     return q.select("split", "Id", T.normalize_unicode(T.question_text()).alias("text"))
 
 
 def split_normalized_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = distinct_questions(spark, tables_dir)
+    q = distinct_question_rows(spark, tables_dir)
     return q.select("split", "Id", T.unicode_tokens(T.question_text()).alias("tokens"))
 
 
-def _clean_tokens(spark: SparkSession, tables_dir: str):
-    return T.drop_words(T.unicode_tokens(T.question_text()), _exact_stop(spark, tables_dir))
+def _clean_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    q = distinct_question_rows(spark, tables_dir).select("split", "Id", "Title", "Body", F.col("Y").alias("label"))
+    return _filtered(spark, tables_dir, q, T.unicode_tokens(T.question_text()), lowercase=False)
 
 
 def clean_question_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    toks = _clean_tokens(spark, tables_dir)
-    q = distinct_questions(spark, tables_dir)
-    return q.select("split", "Id", T.join_tokens(toks).alias("text"), F.col("Y").alias("label"))
+    return _clean_questions(spark, tables_dir).select("split", "Id", T.join_tokens(F.col("tokens")).alias("text"), "label")
 
 
 def long_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    toks = _clean_tokens(spark, tables_dir)
-    q = distinct_questions(spark, tables_dir)
-    return q.select("split", "Id", T.long_tokens(toks).alias("tokens"))
+    return _clean_questions(spark, tables_dir).select("split", "Id", T.long_tokens(F.col("tokens")).alias("tokens"))
 
 
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,19 +116,12 @@ def dense_term_rows(spark: SparkSession, tables_dir: str, k: int = 1000) -> Data
     Only the sparse counts are shuffled; each question's dense row is filled
     in place from its own (at most ``k``) entries.
     """
-    docs = _per_question_docs(spark, tables_dir)
     top = frequency_vocabulary(spark, tables_dir).where(F.col("term_id") < k)
     kk = min(k, top.count())
-    counts = FT.document_terms(docs, top)
-    pairs = counts.groupBy("split", "Id").agg(F.map_from_entries(F.collect_list(F.struct("term_id", "tf"))).alias("m"))
-    per = docs.select("split", "Id", "label").join(pairs, ["split", "Id"], "left")
-    if kk > 0:
-        zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(kk - 1)), F.array_repeat(F.lit(0), kk))
-        filled = F.map_zip_with(zeros, F.coalesce("m", F.create_map().cast("map<int,int>")), lambda _, z, c: F.coalesce(c, z))
-        dense = F.map_values(filled)
-    else:
-        dense = F.array().cast("array<int>")
-    return per.select("split", "Id", dense.cast("array<int>").alias("counts"), "label")
+    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(kk - 1)), F.array_repeat(F.lit(0), kk)) if kk else F.create_map().cast("map<int,int>")
+    filled = F.map_zip_with(zeros, F.map_from_entries("pairs"), lambda _, z, c: F.coalesce(c, z))
+    return FT.gathered_terms(_per_question_docs(spark, tables_dir), top).select(
+        "split", "Id", F.map_values(filled).cast("array<int>").alias("counts"), "label")
 
 
 def frequency_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +132,7 @@ def frequency_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alphabetical_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = question_rows(spark, tables_dir).select("split", "Id", F.col("Y").alias("label"))
     index = FT.alphabetical_label_index(rows).select("label", "label_index")
-    q = rows.dropDuplicates(["split", "Id"])
+    q = rows.dropDuplicates(["split", "Id"])  # ids and labels only
     return q.join(F.broadcast(index), "label", "left").select("split", "Id", "label", "label_index")
 
 
@@ -228,7 +207,7 @@ def reposted_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions created before some question with a smaller Id, with the lag in seconds."""
-    q = distinct_questions(spark, tables_dir).select("split", "Id", "CreationDate")
+    q = question_rows(spark, tables_dir).select("split", "Id", "CreationDate").dropDuplicates(["split", "Id"])
     prior = max_before(q, "Id", "CreationDate", "latest_before")
     lag = seconds_between(F.col("CreationDate"), F.col("latest_before"))
     return (prior.where(F.col("latest_before") > F.col("CreationDate"))
@@ -252,12 +231,10 @@ def unseen_term_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     broadcast) vocabulary; the figures are then weighted by each question's
     number of stored copies.
     """
-    vocab = F.broadcast(frequency_vocabulary(spark, tables_dir).select("term"))
-    v = _per_question_docs(spark, tables_dir).where(F.col("split") == "valid")
-    known = (v.select("split", "Id", F.explode("tokens").alias("term")).join(vocab, "term")
-             .groupBy("split", "Id").agg(F.count(F.lit(1)).alias("known")))
-    per = v.select("split", "Id", "label", "copies", F.size("tokens").alias("t")) \
-        .join(known, ["split", "Id"], "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    vocab = F.broadcast(frequency_vocabulary(spark, tables_dir).select("term", F.lit(True).alias("known")))
+    v = FT.load_documents(spark, tables_dir, split="valid", distinct=True)
+    per = (FT.term_entries(v, "Id", "label", "copies").join(vocab, "term", "left").groupBy("Id", "label", "copies")
+           .agg(F.sum("n").alias("t"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("known")))
     return per.groupBy("label").agg(
         F.sum(F.col("copies") * F.col("t")).cast("bigint").alias("tokens"),
         F.sum(F.col("copies") * (F.col("t") - F.col("known"))).cast("bigint").alias("unseen"),
@@ -268,23 +245,17 @@ def unseen_term_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals, distinct terms and shared terms of the two profiles on labelled training rows."""
-    rows = question_rows(spark, tables_dir, "train").where(F.col("Y").isNotNull())
-    a = T.drop_words(T.ascii_tokens(T.question_text()), _ascii_stop(spark, tables_dir))
-    u = T.long_tokens(T.drop_words(T.unicode_tokens(T.question_text()), _exact_stop(spark, tables_dir)))
-    both = rows.select(a.alias("ascii"), u.alias("unicode"))
-    totals = both.agg(
-        F.sum(F.size("ascii")).alias("tok_a"), F.sum(F.size("unicode")).alias("tok_u"),
-        F.count_if(F.size("ascii") == 0).alias("empty_a"), F.count_if(F.size("unicode") == 0).alias("empty_u")).first()
-    terms = (both.select(F.explode("ascii").alias("term"), F.lit(1).alias("a"), F.lit(0).alias("u"))
-             .unionByName(both.select(F.explode("unicode").alias("term"), F.lit(0).alias("a"), F.lit(1).alias("u")))
+    docs = {p: FT.load_documents(spark, tables_dir, p, "file", split="train").where(F.col("label").isNotNull()) for p in ("ascii", "unicode")}
+    totals = [d.agg(F.lit(p).alias("profile"), F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("tokens"),
+                    F.count_if(F.size("tokens") == 0).alias("questions_without_tokens")) for p, d in docs.items()]
+    terms = (docs["ascii"].select(F.explode("tokens").alias("term"), F.lit(1).alias("a"), F.lit(0).alias("u"))
+             .unionByName(docs["unicode"].select(F.explode("tokens").alias("term"), F.lit(0).alias("a"), F.lit(1).alias("u")))
              .groupBy("term").agg(F.max("a").alias("a"), F.max("u").alias("u")))
-    sets = terms.agg(F.sum("a").alias("terms_a"), F.sum("u").alias("terms_u"),
-                     F.count_if((F.col("a") == 1) & (F.col("u") == 1)).alias("shared")).first()
-    rows = [("ascii", totals["tok_a"], sets["terms_a"], sets["shared"], totals["empty_a"]),
-            ("unicode", totals["tok_u"], sets["terms_u"], sets["shared"], totals["empty_u"])]
-    return spark.createDataFrame([tuple(r[0:1]) + tuple(int(x or 0) for x in r[1:]) for r in rows],
-                                 "profile string, tokens bigint, terms bigint, shared_terms bigint, "
-                                 "questions_without_tokens bigint")
+    sets = materialize(terms.agg(F.count_if(F.col("a") == 1).alias("ascii"), F.count_if(F.col("u") == 1).alias("unicode"),
+                                 F.count_if((F.col("a") == 1) & (F.col("u") == 1)).alias("shared_terms")))
+    distinct = sets.select(F.inline(F.array(*[F.struct(F.lit(p).alias("profile"), F.col(p).alias("terms"), "shared_terms") for p in docs])))
+    return totals[0].unionByName(totals[1]).join(F.broadcast(distinct), "profile").select(
+        "profile", "tokens", "terms", "shared_terms", "questions_without_tokens")
 
 
 def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,29 +265,13 @@ def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     and ``df`` count the stem; ``surface_terms`` is the number of distinct
     tokens that share it.  Capped like the frequency vocabulary.
 
-    Each row is stemmed once: one explode emits a tagged row per token
-    occurrence, per distinct stem of the row and per distinct (token, stem)
-    pair, and one aggregation counts them.
+    Each distinct term is stemmed once and counted under its stem.
     """
-    from qualis.functions.stemmer import stem_tokens
-    from qualis.operators.ranking import with_position
-    from qualis.session import materialize
-    rows = question_rows(spark, tables_dir, "train").where(F.col("Y").isNotNull())
-    toks = rows.select(T.drop_words(T.ascii_tokens(T.question_text()), _ascii_stop(spark, tables_dir)).alias("t"))
-    z = toks.select(F.arrays_zip("t", stem_tokens(F.col("t")).alias("s")).alias("z"))
-
-    def tagged(kind: int, stem_of, term_of):
-        return lambda p: F.struct(F.lit(kind).alias("k"), stem_of(p).alias("stem"), term_of(p).alias("term"))
-
-    none = F.lit(None).cast("string")
-    rows_out = F.concat(
-        F.transform("z", tagged(0, lambda p: p["s"], lambda p: none)),
-        F.transform(F.array_distinct(F.transform("z", lambda p: p["s"])), tagged(1, lambda x: x, lambda x: none)),
-        F.transform(F.array_distinct("z"), tagged(2, lambda p: p["s"], lambda p: p["t"])))
-    e = z.select(F.explode(rows_out).alias("r")).select("r.*")
-    counts = e.groupBy("stem").agg(
-        F.count_if(F.col("k") == 0).alias("tf"), F.count_if(F.col("k") == 1).alias("df"),
-        F.count_distinct(F.when(F.col("k") == 2, F.col("term"))).alias("surface_terms"))
-    ranked = with_position(counts, [F.desc("tf"), F.asc("stem")], "term_id")
+    docs = FT.load_documents(spark, tables_dir, split="train").where(F.col("label").isNotNull())
+    stems = stem_table(docs)
+    counts = docs.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
+    merged = counts.join(stems, "term").groupBy("stem").agg(F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("surface_terms"))
+    rows = stemmed(docs).select(F.explode(F.array_distinct("tokens")).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("df"))
+    ranked = with_position(merged.join(rows, "stem"), [F.desc("tf"), F.asc("stem")], "term_id")
     return materialize(ranked.where(F.col("term_id") < FT.MAX_VOCABULARY)
                        .select(F.col("term_id").cast("int"), "stem", "tf", "df", "surface_terms"))

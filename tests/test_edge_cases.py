@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from qualis.operators import features as FT
 from qualis.operators import runlogs as R
-from qualis.plans import classify, runs, streams
+from qualis.plans import classify, gaussian, questions, runs, streams
+from qualis.sources import tables
 from qualis.sources.files import read_stop_word_file
 from qualis.streaming.sinks import BatchLog
 
@@ -119,3 +120,38 @@ def test_settled_rows_give_way_to_newer_batches(spark, tmp_path):
     assert sorted(map(tuple, log.read(spark, schema).collect())) == want
     log.settle(spark)
     assert sorted(map(tuple, log.read(spark).collect())) == want
+
+
+def test_long_stop_word_lists_change_no_result(spark, small_dir, monkeypatch):
+    jobs = [questions.filter_stop_words, questions.stem_question_tokens, questions.clean_question_text, questions.long_tokens,
+            questions.compare_profiles, questions.stemmed_vocabulary]
+    few = [sorted(map(repr, job(spark, str(small_dir)).collect())) for job in jobs]
+    monkeypatch.setattr(FT, "INLINE_WORDS", 1)  # longer lists are joined
+    assert [sorted(map(repr, job(spark, str(small_dir)).collect())) for job in jobs] == few
+
+
+def carried(df):
+    """The columns of every shuffle in the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+
+
+def test_questions_without_copies_are_projected_in_place(spark, tmp_path, monkeypatch):
+    rows = [question(i, f"alpha beta {i % 3}", "HQ") for i in range(20)]
+    folder = write_tables(spark, tmp_path, {"train_questions": (rows, QUESTIONS), "valid_questions": ([*rows[:3], rows[0], rows[0]], QUESTIONS),
+                                            "stop_words": ([(1, "the")], "line_no int, word string")})
+    for job in (questions.question_text, questions.tokenize_questions, questions.filter_stop_words, questions.clean_question_text):
+        assert carried(job(spark, folder)) == [] and job(spark, folder).count() == 23
+    texts = sorted(map(tuple, questions.question_text(spark, folder).collect()))
+    monkeypatch.setattr(tables, "BROADCAST_IDS", 0)  # more repeated ids than are sent to every task
+    assert sorted(map(tuple, questions.question_text(spark, folder).collect())) == texts
+
+
+def test_a_saved_gaussian_model_predicts_without_training_questions(spark, small_dir, tmp_path):
+    fitted = sorted(gaussian.predict_with_saved_gaussian_model(spark, str(small_dir)).collect())
+    assert fitted == sorted(gaussian.score_questions_gaussian(spark, str(small_dir)).collect())
+    gaussian.G.Scorer.of(gaussian.fit_gaussian(spark, str(small_dir)).model).save(str(tmp_path / "model"))
+    for table in ("valid_questions", "stop_words"):
+        (tmp_path / "only").mkdir(exist_ok=True)
+        (tmp_path / "only" / f"{table}.parquet").symlink_to(small_dir / f"{table}.parquet")
+    assert sorted(gaussian.predict_with_saved_gaussian_model(spark, str(tmp_path / "only"), str(tmp_path / "model")).collect()) == fitted
