@@ -21,18 +21,32 @@ where a document's score splits into
     score(c) = log_prior(c) + sum_t x_t ln(T_ct + a) - (sum_t x_t) ln(T_c + V a)
 
 so each grid value costs a few extra sums in the same pass instead of a refit.
+
+Many classes
+------------
+Those sums are one expression for each class and grid value.  Beyond
+``SUMMED_CLASSES`` classes only the counts above 0 travel with each term, and a
+task adds up its questions as matrices: a term absent from a class adds
+``x_t ln a`` to it, which needs no row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualis.functions.hashing import fold_of
+from qualis.operators.features import term_entries
 from qualis.session import materialize
 
 FULL_MODEL = -1
 BROADCAST_BYTES = 512 << 20
+SUMMED_CLASSES = 16
+MATRIX_CELLS = 1 << 22
 GRID = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 NEG_INF = float("-inf")
 
@@ -138,11 +152,9 @@ class ModelSet(Models):
             in_vocab = in_vocab.withColumn("model", F.explode(_targets(folds)))
         else:
             in_vocab = in_vocab.withColumn("model", F.lit(FULL_MODEL))
-        arrays = in_vocab.groupBy("model", "term").agg(
-            F.array(*[F.sum(F.when(F.col("label_index") == k, F.col("n")).otherwise(0)).cast("bigint")
-                      for k in range(self.K)]).alias("T"))
+        arrays = class_arrays(in_vocab, self.K)
         every = vocab.select("term", F.explode(F.array(*[F.lit(m) for m in ids])).alias("model"))
-        zeros = F.array(*[F.lit(0).cast("bigint")] * self.K)
+        zeros = F.array_repeat(F.lit(0).cast("bigint"), self.K)
         self.terms = materialize(every.join(arrays, ["model", "term"], "left")
                                  .select("model", "term", F.coalesce("T", zeros).alias("T")))
         # Vocabulary size as a one-row table, joined where needed instead of fetched.
@@ -171,6 +183,18 @@ class ModelSet(Models):
             local, "model int, label_index int, n_c bigint, T_c bigint, V bigint")
 
 
+def class_arrays(counts: DataFrame, num_classes: int) -> DataFrame:
+    """``(model, term, T array<bigint>[K])`` from ``(model, term, label_index, n)``, zeros included."""
+    if num_classes <= SUMMED_CLASSES:
+        return counts.groupBy("model", "term").agg(
+            F.array(*[F.sum(F.when(F.col("label_index") == k, F.col("n")).otherwise(0)).cast("bigint")
+                      for k in range(num_classes)]).alias("T"))
+    held = (counts.groupBy("model", "term", "label_index").agg(F.sum("n").cast("bigint").alias("n")).groupBy("model", "term")
+            .agg(F.map_from_entries(F.collect_list(F.struct("label_index", "n"))).alias("held")))
+    classes = F.sequence(F.lit(0), F.lit(num_classes - 1))
+    return held.select("model", "term", F.transform(classes, lambda k: F.coalesce(F.try_element_at("held", k), F.lit(0).cast("bigint"))).alias("T"))
+
+
 def _pick(field: str, g: int):
     return lambda e: e[field][g]
 
@@ -187,6 +211,8 @@ def score_rows(rows: DataFrame, models: Models, grid: list[float], keys: list[st
     one question's value while the shuffle carries one partial row per
     question and partition.
     """
+    if models.K > SUMMED_CLASSES:
+        return _with_predictions(_matrix_scores(rows, models, grid, keys), keys)
     K = models.K
     marker = F.array(F.lit(None).cast("string"))
     toks = rows.select(*keys, "model", F.explode(F.concat("tokens", marker)).alias("term"))
@@ -209,12 +235,84 @@ def score_rows(rows: DataFrame, models: Models, grid: list[float], keys: list[st
     scored = agg.join(consts, "model").select(
         *keys, "model", "copies",
         F.array(*[F.array(*[score(g, c) for c in range(K)]) for g in range(G)]).alias("scores"))
+    return _with_predictions(scored, keys)
+
+
+def _with_predictions(scored: DataFrame, keys: list[str]) -> DataFrame:
     return scored.select(
         *keys, "model", "copies", "scores",
         softmax(F.col("scores")).alias("probabilities"),
         F.transform("scores", argmax).alias("prediction_index"))
 
 
+def _matrix_scores(rows: DataFrame, models: Models, grid: list[float], keys: list[str]) -> DataFrame:
+    """``keys + [model, copies, scores array[G][K]]`` for any number of classes.
+
+    The rows of a question's terms stay together, its row without a term coming
+    last, so a task can add them up as they pass.
+    """
+    K, constants = models.K, {r["model"]: (np.array(r["lp"]), np.array(r["lz"])) for r in models.constants(grid).collect()}
+    held = F.filter(F.sequence(F.lit(0), F.lit(K - 1)), lambda k: F.get("T", k) > 0)
+    table = models.terms.select("model", "term", held.alias("at"), F.filter("T", lambda t: t > 0).alias("T"))
+    numbered = rows.withColumn("number", F.monotonically_increasing_id()).withColumn("row", F.struct(*keys))
+    entries = term_entries(numbered, "number", "row", "model")
+    size = table.agg(F.sum(12 * F.size("at") + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = entries.join(F.broadcast(table), ["model", "term"], "left")
+    else:
+        joined = entries.join(table, ["model", "term"], "left").repartition("number").sortWithinPartitions("number", F.col("term").asc_nulls_last())
+    last = F.col("term").isNull()
+    slim = joined.select(F.when(last, F.col("row")).alias("row"), "model", last.alias("last"), "n", "at", "T")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            ends = np.flatnonzero(batch["last"].to_numpy(zero_copy_only=False))
+            if not len(ends):
+                waiting.append(batch)
+                continue
+            cut = int(ends[-1]) + 1
+            whole = pa.Table.from_batches([*waiting, batch.slice(0, cut)]).combine_chunks()
+            waiting = [batch.slice(cut)] if cut < len(batch) else []
+            ends = np.flatnonzero(whole["last"].to_numpy()) + 1
+            step = max(1, MATRIX_CELLS // (K * len(grid)))
+            for at in range(0, len(ends), step):
+                start = int(ends[at - 1]) if at else 0
+                yield scored(whole.slice(start, int(ends[min(at + step, len(ends)) - 1]) - start))
+
+    def scored(part: pa.Table) -> pa.RecordBatch:
+        last = part["last"].to_numpy()
+        question = np.cumsum(last) - last
+        known = part["at"].is_valid().to_numpy() & ~last
+        entry = part.filter(pa.array(known))
+        sizes = entry["at"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+        times = entry["n"].to_numpy()
+        total = np.bincount(question[known], times, minlength=last.sum())[:, None]
+        cell = np.repeat(question[known] * K, sizes) + entry["at"].combine_chunks().flatten().to_numpy()
+        counts, weight = entry["T"].combine_chunks().flatten().to_numpy(), np.repeat(times, sizes)
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            return np.bincount(cell, values, minlength=len(total) * K).reshape(-1, K)
+
+        model = part["model"].to_numpy()[last]
+        prior, scale = (np.stack([constants[m][i] for m in model]) for i in (0, 1))
+        scores = np.empty((len(total), len(grid), K))
+        for g, a in enumerate(grid):
+            absent = np.log(a) if a else 0.0
+            body = sums(weight * (np.log(counts + a) - absent)) + total * absent - np.where(total > 0, total * scale[:, g], 0)
+            impossible = sums(weight) < total if not a else False  # a term that the class never had
+            scores[:, g] = prior[:, g] + np.where(impossible, NEG_INF, body)
+        offsets = [pa.array(np.arange(n + 1, dtype=np.int32) * size) for n, size in ((len(total) * len(grid), K), (len(total), len(grid)))]
+        nested = pa.ListArray.from_arrays(offsets[1], pa.ListArray.from_arrays(offsets[0], pa.array(scores.ravel())))
+        return pa.RecordBatch.from_arrays([part["row"].combine_chunks().filter(pa.array(last)), pa.array(model, pa.int32()), nested],
+                                          names=["row", "model", "scores"])
+
+    kind = dict(slim.dtypes)["row"]
+    return (slim.mapInArrow(add, f"row {kind}, model int, scores array<array<double>>")
+            .groupBy("row", "model").agg(F.count(F.lit(1)).alias("copies"), F.first("scores").alias("scores"))
+            .select("row.*", "model", "copies", "scores"))
+
+
 def argmax(scores: Column) -> Column:
     """Index of the highest score, lowest index on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

@@ -136,3 +136,30 @@ def test_gaussian_matches_mllib(spark, small_dir):
     assert theirs.keys() == ours.keys()
     agree = sum(int(theirs[k]) == ours[k] for k in ours)
     assert agree == len(ours)
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_any_number_of_classes_scores_alike(spark, small_dir, monkeypatch, fits):
+    from qualis.operators import multinomial as NB
+
+    def results():
+        scored = classify.score_questions_multinomial(spark, str(small_dir)).orderBy("Id").collect()
+        confusion = sorted(map(tuple, classify.per_fold_confusion(spark, str(small_dir)).collect()))
+        return scored, confusion
+
+    few, confusion = results()
+    monkeypatch.setattr(NB, "SUMMED_CLASSES", 1)  # three classes are many now
+    monkeypatch.setattr(NB, "MATRIX_CELLS", 100)
+    monkeypatch.setattr(NB, "BROADCAST_BYTES", NB.BROADCAST_BYTES if fits else 0)
+    many, same_confusion = results()
+    assert same_confusion == confusion and len(many) == len(few)
+    for a, b in zip(few, many, strict=True):
+        assert a[:4] == b[:4] and all(_close(x, y, 1e-6) for x, y in zip(a["scores"], b["scores"], strict=True))
+
+
+def test_a_thousand_classes_are_tuned(spark, tmp_path):
+    # Made-up questions: each class has a word of its own.
+    rows = [(i, f"word{i % 1000} common", "", "<a>", T0, f"class{i % 1000}") for i in range(6_000)]
+    folder = write_tables(spark, tmp_path, {"train_questions": (rows, Q), "valid_questions": ([(10_000 + r[0], *r[1:]) for r in rows[:1_000]], Q),
+                                            "stop_words": ([], "line_no int, word string")})
+    assert classify.classify_questions(spark, folder).first()["accuracy"] == 1
