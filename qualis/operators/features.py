@@ -58,10 +58,10 @@ def ascii_documents(rows: DataFrame, stop: list[str] | DataFrame | None, stem: b
 
     ``stop`` must already be lowercased (matching ignores case); ``None`` keeps
     every token.  With ``stem`` each remaining token is replaced by its stem.
-    ``copies`` and ``year`` are kept if ``rows`` has them.
+    ``copies``, ``year`` and ``tags`` are kept if ``rows`` has them.
     """
     tokens = T.ascii_tokens(T.question_text())
-    extra = [c for c in ("copies", "year") if c in rows.columns]
+    extra = [c for c in ("copies", "year", "tags") if c in rows.columns]
     out = without_words(rows.select("split", "Id", F.col("Y").alias("label"), tokens.alias("tokens"), *extra), stop)
     if stem:
         from qualis.functions.stemmer import stem_tokens
@@ -159,6 +159,14 @@ def alphabetical_label_index(docs: DataFrame) -> DataFrame:
     return _index_labels(label_counts(docs), [F.asc("label")])
 
 
+def number_of_classes(labels: DataFrame) -> int:
+    """The size of a label index to learn from, which must not be empty."""
+    n = labels.count()
+    if not n:
+        raise ValueError("there are no labelled training questions to learn from")
+    return n
+
+
 def term_entries(docs: DataFrame, *kept: str) -> DataFrame:
     """``kept + [term, n]``: each document's distinct terms with their counts, taken where the text is read.
 

@@ -20,11 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.operators.features import copies_of, term_entries
+from qualis.operators.features import copies_of, number_of_classes, term_entries
 from qualis.session import materialize
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-MODEL = "label string, class_index int, term string, prior double, mean double, variance double"
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,9 +31,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs``: labelled training rows count, each ``copies`` times if there is
     such a column.  Terms are counted within each row, so the first shuffle
-    carries sums by class and term only.  Without any labelled row the model
-    is empty.
+    carries sums by class and term only.
     """
+    number_of_classes(labels)
     train = docs.where((F.col("split") == "train") & F.col("label").isNotNull()).withColumn("w", copies_of(docs))
     x = term_entries(train, "label", "w").where("term IS NOT NULL").withColumn("x", F.col("n").cast("double"))
     # Per-class sums are read twice (the variance floor and the model): written once.
@@ -42,8 +41,6 @@ def fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.col("w") * F.col("x")).alias("s1"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("s2")))
     overall = sums.groupBy("term").agg(F.sum("s1").alias("a1"), F.sum("s2").alias("a2"))
     n_all = labels.agg(F.sum("n").cast("double")).first()[0]
-    if not n_all:
-        return docs.sparkSession.createDataFrame([], MODEL)
     eps = 1e-9 * (overall.agg(F.max(F.col("a2") / n_all - F.pow(F.col("a1") / n_all, 2))).first()[0] or 0.0)
     # Every (class, term) pair, zeros included, as in the result: each term is paired with all classes.
     classes = labels.agg(F.collect_list(F.struct("label", F.col("label_index").alias("class_index"), F.col("n").cast("double").alias("n")))).scalar()
@@ -89,14 +86,10 @@ def score(docs: DataFrame, model: Scorer) -> DataFrame:
 
     ``docs`` has one row per question with ``copies``.  The terms are broadcast
     only when they fit the broadcast limit; otherwise the join shuffles on the
-    term and the adaptive planner splits skewed term partitions.  No rows come
-    of a model without classes.
+    term and the adaptive planner splits skewed term partitions.
     """
     bases = [r["base"] for r in model.classes.orderBy("class_index").select("base").collect()]  # the model has as many columns
     K, terms = len(bases), model.terms
-    if not K:
-        return docs.limit(0).select("split", "Id", "label", "copies", F.array().cast("array<double>").alias("scores"),
-                                    F.lit(0).alias("prediction_index"), F.lit("").alias("prediction"))
     if terms.count() * (16 * K + 64) <= BROADCAST_LIMIT_BYTES:
         terms = F.broadcast(terms)
     x = F.col("n").cast("double")

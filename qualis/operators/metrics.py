@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qualis.operators.ordering import sum_before
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den).otherwise(F.lit(0.0))
@@ -48,19 +50,18 @@ def area_under_roc(scored: DataFrame, score: str, positive: Column, weight: str
     """ROC area per ``keys`` group: P(random positive scores above random negative), ties half.
 
     Computed from counts per distinct score: for each score value the
-    negatives strictly below it come from a running sum over that group's
-    distinct scores, so only the small table of distinct scores is ordered.
-    Null when either class is empty.
+    negatives strictly below it come from a running sum over the distinct
+    scores, which are ordered in ranges by many tasks.  Null when either class
+    is empty.
     """
-    from pyspark.sql import Window
     keys = keys or []
     w = F.col(weight) if weight else F.lit(1)
     per_score = scored.groupBy(*keys, F.col(score).alias("score")).agg(
         F.sum(F.when(positive, w).otherwise(0)).alias("pos"),
         F.sum(F.when(~positive, w).otherwise(0)).alias("neg"))
-    below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ranked = sum_before(per_score, [*keys, "score"], "neg", "neg_below")
+    # The sum runs on over all groups; what came before a group is its least value.
     return ranked.groupBy(*keys).agg(
         F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
-               F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).cast("double")
+               (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))) - F.sum("pos") * F.min("neg_below")).cast("double")
                / (F.sum("pos").cast("double") * F.sum("neg"))).alias("area_under_roc"))

@@ -70,7 +70,7 @@ def fit_documents(docs: DataFrame, stem: bool = False, grid: list | None = None,
     log = log or StageLog()
     with log.stage("build_labels"):
         labels = FT.frequency_label_index(docs)
-        K = labels.count()
+        K = FT.number_of_classes(labels)
     with log.stage("count_terms"):
         train = NB.labelled_training(docs, labels, folds)
         if random_fold_seed is not None:
@@ -300,7 +300,7 @@ def tune_smoothing_auc(spark: SparkSession, tables_dir: str, grid: list | None =
     grid = list(NB.GRID if grid is None else grid)
     docs = FT.load_documents(spark, tables_dir, "ascii", "file", split="train")
     labels = FT.frequency_label_index(docs)
-    K = labels.count()
+    K = FT.number_of_classes(labels)
     every = NB.labelled_training(docs, labels, folds).withColumn("side", holdout_side(F.col("Id")))
     vocab = NB.vocabulary_from_counts(materialize(NB.fold_class_term_counts(every)), FT.MAX_VOCABULARY)
     part = every.where(F.col("side") == "train")

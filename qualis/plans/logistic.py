@@ -30,6 +30,7 @@ def classify_questions_logistic(spark: SparkSession, tables_dir: str, penalty: f
     """
     docs = FT.load_documents(spark, tables_dir).where(F.col("label").isNotNull())
     labels = FT.frequency_label_index(docs)
+    FT.number_of_classes(labels)
     rows = with_vectors(docs, FT.frequency_vocabulary(docs)).join(F.broadcast(labels.drop("n")), "label", "left")
     train = materialize(rows.where(F.col("split") == "train").select("label_index", "features"))
     model = LogisticRegression(labelCol="label_index", family="multinomial", regParam=2 * penalty, elasticNetParam=0.0,

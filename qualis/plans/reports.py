@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qualis.functions import text as T
+from qualis.functions.hashing import holdout_side
 from qualis.operators import features as FT
 from qualis.operators import metrics as M
 from qualis.operators import multinomial as NB
+from qualis.operators.ordering import sum_before
 from qualis.plans import classify
 from qualis.plans.saved import class_counts, model_from_counts
 from qualis.session import materialize
-from qualis.sources.tables import distinct_question_rows, question_rows, stop_words
+from qualis.sources.tables import BROADCAST_IDS, distinct_question_rows, question_rows, stop_words
 
 HIGH_QUALITY = "HQ"
 
@@ -41,13 +44,17 @@ def question_feedback(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
             .select("Id", "rank", "prediction", "term", "count", "weight"))
 
 
+def tag_list() -> Column:
+    """The distinct tags of a question, from ``Tags`` like ``<a><b>``."""
+    return F.array_distinct(F.regexp_extract_all("Tags", F.lit("<([^>]+)>"), F.lit(1)))
+
+
 def quality_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag: labelled questions, the share of high quality, and how often the classifier is right on validation ones."""
     predicted = (classify.validation_predictions(classify.holdout_fit(spark, tables_dir), 0)
                  .select(F.lit("valid").alias("split"), "Id", "prediction"))
-    tags = F.array_distinct(F.regexp_extract_all("Tags", F.lit("<([^>]+)>"), F.lit(1)))
     tagged = (distinct_question_rows(spark, tables_dir).where(F.col("Y").isNotNull())
-              .select("split", "Id", "Y", tags.alias("tags")).join(predicted, ["split", "Id"], "left")
+              .select("split", "Id", "Y", tag_list().alias("tags")).join(predicted, ["split", "Id"], "left")
               .select("split", "Y", "prediction", F.explode("tags").alias("tag")))
     tested = F.col("split") == "valid"
     return tagged.groupBy("tag").agg(
@@ -84,3 +91,73 @@ def backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(scores.select(F.lit(cutoff).alias("cutoff_year"), F.col("year").alias("test_year"),
                                             F.lit(trained).cast("bigint").alias("train_rows"), "test_rows", "accuracy", "weighted_f1"))
     return out
+
+
+def suggest_tags(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest tags of every validation question, learned from the words of the tagged training questions.
+
+    A multinomial model with a class for each tag; a question counts in full
+    under each of its tags.  Ties go to the tag that comes first.
+    """
+    words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
+    known = distinct_question_rows(spark, tables_dir, "train", spread_scan=True).drop("copies").withColumn("tags", tag_list())
+    docs = FT.ascii_documents(known.where(F.size("tags") > 0), words)
+    vocab = NB.vocabulary_from_counts(FT.term_entries(docs).where("term IS NOT NULL"), FT.MAX_VOCABULARY)
+    tagged = docs.select(F.lit("train").alias("split"), "tokens", F.explode("tags").alias("label"))
+    labels = FT.alphabetical_label_index(tagged)
+    train = NB.labelled_training(tagged, labels, folds=1)
+    model = NB.ModelSet(materialize(NB.fold_class_term_counts(train)), NB.class_rows(train), vocab, FT.number_of_classes(labels), folds=1)
+    asked = FT.ascii_documents(question_rows(spark, tables_dir, "valid").withColumn("tags", tag_list()), words)
+    scored = NB.score_rows(asked.withColumn("model", F.lit(NB.FULL_MODEL)), model, [1.0], ["Id", "tags"])
+    ranked = F.array_sort(F.transform(F.col("scores")[0], lambda s, i: F.struct((-F.round(s, 6)).alias("worse"), i.alias("label_index"))))
+    return (scored.select("Id", "tags", F.posexplode(F.slice(ranked, 1, k)).alias("at", "found"))
+            .join(F.broadcast(labels), F.col("found.label_index") == F.col("label_index"))
+            .select("Id", (F.col("at") + 1).cast("int").alias("rank"), F.col("label").alias("tag"),
+                    F.array_contains("tags", F.col("label")).alias("correct")))
+
+
+def moderation_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many questions moderators must read, least promising first, to find 10, 20, ... 100% of the low-quality ones.
+
+    A question's margin is the score of high quality less the best other one.
+    Questions with equal margins are read together.
+    """
+    fit = classify.holdout_fit(spark, tables_dir)
+    high = fit.labels.where(F.col("label") == HIGH_QUALITY).first()
+    schema = "share_pct int, cut double, reviewed bigint, found bigint, precision double, effort double"
+    if high is None or fit.labels.count() < 2:
+        return spark.createDataFrame([], schema)
+    at = high["label_index"]
+    others = F.array_max(F.filter("score", lambda _, i: i != at))
+    read = (classify.validation_predictions(fit, 0).where(F.col("label").isNotNull())
+            .groupBy(F.round(F.col("score")[at] - others, 6).alias("cut"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") != HIGH_QUALITY).alias("low")))
+    running = materialize(sum_before(sum_before(read, ["cut"], "n", "n_before"), ["cut"], "low", "low_before"))
+    every, low = running.agg(F.sum("n"), F.sum("low")).first()
+    reviewed, found = F.col("n_before") + F.col("n"), F.col("low_before") + F.col("low")
+    reached = F.filter(F.array(*[F.lit(s) for s in range(10, 101, 10)]),
+                       lambda s: (100 * F.col("low_before") < s * F.lit(low)) & (s * F.lit(low) <= 100 * found))
+    return running.where("low > 0").select(
+        F.explode(reached).alias("share_pct"), "cut", reviewed.alias("reviewed"), found.alias("found"),
+        (found / reviewed).alias("precision"), (reviewed / F.lit(every)).alias("effort"))
+
+
+def evaluate_without_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smoothing-1 classifier on a test set that shares no text with its training part: sizes and four metrics.
+
+    Labelled questions of both tables are pooled; questions with the same text
+    go to one side together, by the hash of their smallest id.
+    """
+    pool = (distinct_question_rows(spark, tables_dir, spread_scan=True).drop("copies").where(F.col("Y").isNotNull())
+            .withColumn("digest", F.sha2(T.question_text(), 256)))
+    reposts = materialize(pool.groupBy("digest").agg(F.min("Id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                          .where("n > 1").select("digest", "first_id"))
+    if reposts.count() <= BROADCAST_IDS:
+        reposts = F.broadcast(reposts)
+    side = holdout_side(F.coalesce("first_id", "Id"))
+    rows = pool.join(reposts, "digest", "left").withColumn("split", F.when(side == "train", "train").otherwise("valid"))
+    words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
+    fit = classify.fit_documents(FT.ascii_documents(rows, words), grid=[1.0], folds=1)
+    tested = fit.scored.where("split = 'valid'").agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).first()[0]
+    return classify.validation_metrics(fit, 0).select(
+        F.lit(fit.labels.agg(F.sum("n")).first()[0]).cast("bigint").alias("train_size"), F.lit(tested).cast("bigint").alias("test_size"), "*")

@@ -6,11 +6,15 @@ file) and any number of runs can be analysed together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualis.operators import runlogs as R
-from qualis.session import fresh_dir
+from qualis.operators.ranking import with_position
+from qualis.session import fresh_dir, materialize
 from qualis.sources.tables import read_table
 
 
@@ -205,3 +209,29 @@ def stage_cpu_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("run_id").alias("runs"),
         F.avg(F.col("cpu_s") / F.col("duration_s")).alias("mean_cpu_per_s"),
         F.max(F.col("cpu_s") / F.col("duration_s")).alias("max_cpu_per_s"))
+
+
+def slow_stages(spark: SparkSession, tables_dir: str, times: float = 2.0) -> DataFrame:
+    """Stages that took more than ``times`` their usual time, logged in files or streamed.
+
+    The usual time is the median over all entries of the same stage, engine and
+    engine version.  Of a stage called more than once in a streamed run the
+    last call counts.
+    """
+    files = R.parse_stage_logs(_stage_files(spark, tables_dir)).select(F.lit("file").alias("source"), "run_id", "stage", "duration_s")
+    calls = read_table(spark, tables_dir, "stage_calls").groupBy("run_id", "stage").agg(F.max_by("duration_s", "call_seq").alias("duration_s"))
+    engines = _runs(spark, tables_dir).select("run_id", "engine", "engine_version")
+    stages = files.unionByName(calls.select(F.lit("stream").alias("source"), "run_id", "stage", "duration_s")).join(engines, "run_id", "left")
+    group = ["stage", "engine", "engine_version"]
+    ordered = materialize(with_position(stages, [F.asc(c) for c in (*group, "duration_s", "source", "run_id")], "at"))
+    # The middle rows of each group, found by position: no group has to meet in one task.
+    groups = ordered.groupBy(*group).agg(F.min("at").alias("start"), F.count("duration_s").alias("n"), F.count(F.lit(1)).alias("rows"))
+    first = F.col("start") + F.col("rows") - F.col("n")  # nulls come first
+    middle = F.array_distinct(F.array(first + F.floor((F.col("n") - 1) / 2), first + F.floor(F.col("n") / 2)))
+    usual = (groups.where("n > 0").select("start", F.explode(middle).alias("at")).join(ordered.select("at", "duration_s"), "at")
+             .groupBy("start").agg(F.avg("duration_s").alias("usual_s")))
+    known = groups.join(usual, "start").select(*[F.col(c).alias(f"_{c}") for c in group], "usual_s")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    return (ordered.join(known, same).where(F.col("duration_s") > times * F.col("usual_s"))
+            .select("source", "run_id", *group, "duration_s", "usual_s", F.try_divide("duration_s", "usual_s").alias("ratio"))
+            .select("source", "run_id", "stage", "engine", "engine_version", "duration_s", "usual_s", "ratio"))

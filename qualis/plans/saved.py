@@ -84,4 +84,4 @@ def model_from_counts(counts: DataFrame) -> tuple[DataFrame, NB.ModelSet]:
     indexed = counts.join(F.broadcast(labels.select("label", "label_index")), "label").withColumn("fold", F.lit(0))
     terms = indexed.where("term IS NOT NULL")
     rows = indexed.where("term IS NULL").select("fold", "label_index", F.col("n").alias("n_c"))
-    return labels, NB.ModelSet(terms, rows, NB.vocabulary_from_counts(terms, FT.MAX_VOCABULARY), labels.count(), folds=1)
+    return labels, NB.ModelSet(terms, rows, NB.vocabulary_from_counts(terms, FT.MAX_VOCABULARY), FT.number_of_classes(labels), folds=1)

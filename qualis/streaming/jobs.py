@@ -78,11 +78,12 @@ def score_stream(spark: SparkSession, questions: DataFrame, out_dir: str, scorer
 def added_counts(spark: SparkSession, known: DataFrame, arriving: DataFrame, out_dir: str,
                  count: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The counts ``(label, term, n)`` that ``count`` takes of ``known`` rows, counted once, and of all arriving ones."""
-    sink = BatchLog(f"{out_dir}/counts")
+    sink = BatchLog(f"{out_dir}/counts", ["label", "term"], added="n")
     if not sink.has(spark, -1):
         sink.write(count(known), -1)
     run_available(arriving, f"{out_dir}/checkpoint", lambda df, batch_id: sink.write(count(df), batch_id))
-    return sink.read(spark).groupBy("label", "term").agg(F.sum("n").alias("n"))
+    sink.settle(spark)
+    return sink.read(spark)
 
 
 def stage_log_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
