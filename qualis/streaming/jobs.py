@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions import text as T
 from qualis.operators import runlogs as R
+from qualis.streaming.ranges import first_deliveries
 from qualis.streaming.sinks import BatchLog, run_available
 
 
@@ -116,25 +117,34 @@ def process_log_files(spark: SparkSession, files: DataFrame, out_dir: str) -> Da
     return procs.read(spark)
 
 
+def merge_stage_entries(entries: DataFrame) -> DataFrame:
+    """One entry per ``(run_id, stage)`` from entries of different calls, the last call winning."""
+    return entries.groupBy("run_id", "stage").agg(
+        F.min("first_seq").alias("first_seq"), F.sum("calls").alias("calls"),
+        F.max_by("last", F.col("last.call_seq")).alias("last"), F.max("last_logged_at").alias("last_logged_at"))
+
+
 def compact_stage_calls(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
     """Upsert arriving stage calls into one entry per ``(run_id, stage)``, the last call winning.
 
-    The aggregates are unchanged by a call delivered twice (``min``,
-    ``max_by`` and a set of call numbers), so duplicates need no separate
-    deduplication state; each key's state is one row.
+    A call delivered again, however late, is recognised by its number and left
+    out; state holds the ranges of the numbers seen.  Each micro-batch adds the
+    entries of its own calls, so a run with very many calls is merged from
+    small partial entries.
     """
-    last = F.struct("call_seq", "before", "after", "duration_s", "logged_at")
-    agg = calls.groupBy("run_id", "stage").agg(
-        F.min("call_seq").alias("first_seq"), F.max_by(last, F.col("call_seq")).alias("last"),
-        F.collect_set("call_seq").alias("seqs"), F.max("logged_at").alias("last_logged_at"))
-    table = agg.select("run_id", "stage", "first_seq", F.col("last.call_seq").alias("call_seq"),
-                       F.size("seqs").cast("bigint").alias("calls"), F.col("last.before").alias("before"),
-                       F.col("last.after").alias("after"), F.col("last.duration_s").alias("duration_s"),
-                       "last_logged_at")
-    sink = BatchLog(f"{out_dir}/stages", ["run_id", "stage"])
-    run_available(table, f"{out_dir}/checkpoint", sink.write, "update")
+    sink = BatchLog(f"{out_dir}/stages", ["run_id", "stage"], merge=merge_stage_entries)
+    once = first_deliveries(calls.select("run_id", "call_seq", "stage", "before", "after", "duration_s",
+                                         F.unix_micros("logged_at").alias("logged")), "run_id", "call_seq")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        sink.write(merge_stage_entries(df.select(
+            "run_id", "stage", F.col("call_seq").alias("first_seq"), F.lit(1).cast("bigint").alias("calls"),
+            F.struct("call_seq", "before", "after", "duration_s").alias("last"),
+            F.timestamp_micros("logged").alias("last_logged_at"))), batch_id)
+
+    run_available(once, f"{out_dir}/checkpoint", on_batch)
     sink.settle(spark)
-    return sink.read(spark)
+    return sink.read(spark).select("run_id", "stage", "first_seq", "calls", "last.*", "last_logged_at")
 
 
 def run_progress(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:

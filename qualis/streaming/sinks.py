@@ -2,9 +2,10 @@
 
 ``BatchLog`` stores each micro-batch in its own folder.  Readers take every row
 (an append log), the row of each key from the newest batch that wrote it (an
-upsert log), or the sum of each key's values (a log of increments).  ``settle``
-keeps what they get as one table, so that later reads need not go through
-every batch ever written.
+upsert log), the sum of each key's values (a log of increments), or whatever
+``merge`` makes of all rows (one row for each key).  ``settle`` keeps what they
+get as one table, so that later reads need not go through every batch ever
+written.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 
 class BatchLog:
-    def __init__(self, path: str, keys: list[str] | None = None, added: str | None = None):
+    def __init__(self, path: str, keys: list[str] | None = None, added: str | None = None,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.added = added
+        self.merge = merge
         self.newest = f"{self.path}-newest"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -66,6 +69,8 @@ class BatchLog:
             return rows.drop("batch_id")
         if settled:
             rows = rows.where(F.col("batch_id") > settled[-1]).unionByName(table.withColumn("batch_id", F.lit(settled[-1])))
+        if self.merge:
+            return self.merge(rows.drop("batch_id"))
         if self.added:
             return rows.groupBy(*self.keys).agg(F.sum(self.added).cast(rows.schema[self.added].dataType).alias(self.added))
         # Newest version of each key; a key's versions are few (one per batch since the last settling).
