@@ -26,6 +26,7 @@ from qualis.session import materialize
 
 TERM = re.compile(r"\w+")
 BLOCK = 64
+SEGMENT_BYTES = 64 << 20
 END = 2**62
 K1, B = 1.2, 0.75
 LENGTHS = ""  # no text has this term
@@ -115,14 +116,15 @@ def _index(docs: DataFrame, vocabulary: frozenset[str] | None, segment_docs: int
                 "docs": pa.array([c[1] for c in columns], pa.list_(pa.int64())),
                 "numbers": pa.array([c[2] for c in columns], pa.list_(pa.int32()))})
 
-        rows, number = [], 0
+        rows, held, number = [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                terms = terms_of(text)
-                rows.append((doc_id, len(terms), Counter(filter(wanted, terms))))
-                if len(rows) == segment_docs:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                terms = terms_of(text.as_py())
+                rows.append((doc_id.as_py(), len(terms), Counter(filter(wanted, terms))))
+                held += text.as_buffer().size if text.is_valid else 0
+                if len(rows) == segment_docs or held >= SEGMENT_BYTES:
                     yield segment(rows)
-                    rows, number = [], number + 1
+                    rows, held, number = [], 0, number + 1
         if rows:
             yield segment(rows)
 
@@ -149,7 +151,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, segment_docs: int =
 
     ``docs`` has ``doc_id`` and ``text``, ``queries`` has ``query_id`` and
     ``text``; other columns are ignored.  The documents are read and indexed
-    once.  Queries are dealt into blocks of about ``query_rows``, and every pair
+    once, in segments of at most ``segment_docs`` documents that are closed
+    after ``SEGMENT_BYTES`` of text.  Queries are dealt into blocks of about ``query_rows``, and every pair
     of a segment and a query block is one task's work, so neither side has to
     fit in one place.  Returns ``query_id, rank, doc_id, score``; ranks start
     at 1 and ties go to the smaller id.
@@ -190,8 +193,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, segment_docs: int =
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    everywhere = (asked.withColumnRenamed("block", "to_block")
-                  .crossJoin(F.broadcast(segments.select(F.col("segment").alias("to_segment")))))
+    pairs = segments.select(F.col("segment").alias("to_segment"),
+                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"))
+    everywhere = pairs.join(asked, "block").withColumnRenamed("block", "to_block")
     found = (index.join(wanted, "term").groupBy("segment", "block")
              .cogroup(everywhere.groupBy("to_segment", "to_block"))
              .applyInArrow(answer, "query_id bigint, doc_id bigint, score double"))

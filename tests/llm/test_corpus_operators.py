@@ -225,13 +225,15 @@ def test_search_reads_the_documents_once(spark, rows, monkeypatch):
         return row
 
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), DOCS)
-    queries = docs.where("doc_id < 30").select(F.col("doc_id").alias("query_id"), "text").localCheckpoint()
+    queries = docs.where("doc_id < 30").select(F.col("doc_id").alias("query_id"), "text").checkpoint()
     before = read.value
     found = sorted(search.search(docs, queries, k=5, segment_docs=16, query_rows=4).collect())
     assert read.value - before == len(rows)
     assert {r["query_id"] for r in found} == set(range(30))
     monkeypatch.setattr(search, "KEPT_TERMS", 10)  # more terms than are sent to every task
     assert sorted(search.search(docs, queries, k=5, segment_docs=16, query_rows=1_000).collect()) == found
+    monkeypatch.setattr(search, "SEGMENT_BYTES", 100)  # a few texts each
+    assert sorted(search.search(docs, queries, k=5).collect()) == found
 
 
 def test_every_benchmark_passage_is_searched(spark, tmp_path):
@@ -258,6 +260,9 @@ def test_quality_is_learned_from_document_labels(spark, docs):
     assert np.mean([(r["score"] >= 0.5) == bool(r["label"]) for r in scored]) > 0.95
     odd = quality.score_quality(docs.withColumn("score", F.lit("x")), model).collect()
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
+    small = quality.fit_quality(table, table.select("doc_id", "label"), sample_bytes=200_000)  # a part of the texts, whole
+    scored = quality.score_quality(table, small).collect()
+    assert np.mean([(r["score"] >= 0.5) == bool(r["label"]) for r in scored]) > 0.9
     untrained = quality.fit_quality(table, table.limit(0).select("doc_id", "label"))
     assert quality.score_quality(table.limit(1), untrained).first()["score"] == 0.5
 
