@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualis.llm.common import widened
+from qualis.session import materialize
 
 PASSAGE_WORDS = 128
 KINDS = np.full(256, 7, dtype=np.uint8)  # bytes past ASCII
@@ -116,18 +117,27 @@ class QualityModel:
         return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 6_000, seed: int = 1) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 6_000, sample_bytes: int = 256 << 20, seed: int = 1) -> QualityModel:
     """Learn from at most ``sample_docs`` labelled documents, drawn by the hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``label`` (0 or 1).  The bound keeps the sample within the driver's memory;
-    rows with a null label or id are left out, and of an id's labels the
-    largest counts.  Without any label every score is 1/2.
+    ``label`` (0 or 1).  Texts are taken whole, in the order drawn, and one
+    that would bring them above ``sample_bytes`` together is passed over.  The bounds keep the sample within
+    the driver's memory; rows with a null label or id are left out, and of an
+    id's labels the largest counts.  Without any label every score is 1/2.
     """
     drawn = (labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-             .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(sample_docs))
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").orderBy("doc_id").select("text", "label").limit(2 * sample_docs).toArrow()
-    return QualityModel.fit(sample["text"].to_pylist(), sample["label"].to_numpy().astype(np.float32))
+             .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id")).orderBy("turn", "doc_id").limit(sample_docs))
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+                         .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")))
+    chosen, left = [], sample_bytes
+    for doc in sample.groupBy("turn", "doc_id").agg(F.sum("size").alias("size")).orderBy("turn", "doc_id").collect():
+        if doc["size"] <= left:
+            chosen.append(doc["doc_id"])
+            left -= doc["size"]
+    taken = (sample.where(F.col("doc_id").isin(chosen)).orderBy("doc_id").select("text", "label")
+             .limit(2 * sample_docs).toArrow())
+    return QualityModel.fit(taken["text"].to_pylist(), taken["label"].to_numpy().astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
