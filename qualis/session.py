@@ -18,12 +18,25 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir``, else the one set with
-    ``SparkContext.setCheckpointDir``, else ``DEFAULT_SHARED_DIR``.
+    ``SparkContext.setCheckpointDir``, else ``DEFAULT_SHARED_DIR``.  That last
+    one needs a default file system that all hosts share: on a cluster whose
+    default is each host's own disk, a folder must be named.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if base is None:
+        default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+        _refuse_own_disks(context.master, default.getScheme())
     return (base or DEFAULT_SHARED_DIR).rstrip("/")
 
 
+def _refuse_own_disks(master: str, scheme: str) -> None:
+    """Raise an error where the default file system is local and executors run on other hosts."""
+    if scheme == "file" and not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                         "the default file system is each host's own disk")
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/qualis/{purpose}-{uuid.uuid4().hex[:12]}"
