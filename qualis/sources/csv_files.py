@@ -122,7 +122,8 @@ def csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     blocks = Blocks.of(lines)
     edges = pieces(lines, blocks, whole=False)
     # Records started so far in a file: a few short rows for each of its blocks meet in one task.
-    started = F.sum(F.col("starts").cast("int")).over(Window.partitionBy("file").orderBy("block", "starts"))
+    # A file's first record comes before the one that starts at the end of the same block.
+    started = F.sum(F.col("starts").cast("int")).over(Window.partitionBy("file").orderBy("block", "starts", F.desc("kind")))
     joined = materialize(edges.withColumn("number", started).groupBy("file", "number")
                          .agg(F.max("kind").alias("kind"), F.array_sort(F.collect_list(F.struct("block", "record"))).alias("parts"))
                          .select("kind", unended(F.array_join(F.col("parts.record"), "\n"))))

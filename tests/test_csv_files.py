@@ -7,6 +7,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from qualis.plans import classify
 from qualis.plans.own_files import classify_files
@@ -49,6 +50,15 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, small_blocks):
     assert sorted(map(tuple, found.collect())) == rows
 
 
+def test_a_record_that_leaves_the_block_of_the_header_is_kept(spark, tmp_path, small_blocks):
+    for n in range(2):
+        write(tmp_path / f"part-{n}.csv", ["id", "text"], [(n * 10 + i, f"{n} {i}\n" * 30) for i in range(10)])
+    expected = [(n * 10 + i, f"{n} {i}\n" * 30) for n in range(2) for i in range(10)]
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path)).collect())) == expected
+    schema = StructType([StructField("id", LongType()), StructField("text", StringType())])
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), schema).collect())) == expected
+
+
 def test_types_are_found_and_text_stays(spark, tmp_path):
     write(tmp_path / "a.csv", ["n", "x", "at", "flag", "text", "none", "mixed"],
           [("007", "1.5", "2020-03-08 02:30:00.25", "true", "01", None, "1"), (None, "2", "2020-03-09 00:00:00", "false", "2", None, "one")])
