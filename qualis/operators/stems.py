@@ -1,4 +1,4 @@
-"""Stems of whole tables: each distinct term is stemmed once, and token lists are rebuilt from the stems."""
+"""The stem of every distinct term of a table, for models that count stems."""
 
 from __future__ import annotations
 
@@ -8,29 +8,8 @@ from pyspark.sql import functions as F
 from qualis.functions.stemmer import stem_tokens
 from qualis.session import materialize
 
-BROADCAST_STEMS = 1_000_000
-
 
 def stem_table(docs: DataFrame) -> DataFrame:
     """``(term, stem)`` for every distinct token of ``docs``."""
     terms = docs.select(F.explode("tokens").alias("term")).distinct()
     return materialize(terms.select("term", stem_tokens(F.array("term"))[0].alias("stem")))
-
-
-def stemmed(docs: DataFrame) -> DataFrame:
-    """``docs`` with every token replaced by its stem; order and repeats are kept.
-
-    Stems are looked up by term and put back by position.  Up to
-    ``BROADCAST_STEMS`` of them are sent to every task, so that only the
-    finished lists are shuffled.
-    """
-    stems = stem_table(docs)
-    looked_up = F.broadcast(stems) if stems.count() <= BROADCAST_STEMS else stems
-    others = [c for c in docs.columns if c != "tokens"]
-    # The row number keeps equal rows apart; the last entry, without a term, keeps rows without tokens.
-    entries = (docs.select(F.struct(*others).alias("row"), F.monotonically_increasing_id().alias("number"), "tokens")
-               .select("row", "number", F.posexplode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("at", "term"))
-               .join(looked_up, "term", "left"))
-    lists = entries.groupBy("number").agg(
-        F.first("row").alias("row"), F.array_sort(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("at", "stem")))).alias("found"))
-    return lists.select("row.*", F.col("found.stem").alias("tokens")).select(docs.columns)

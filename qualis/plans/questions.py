@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from qualis.functions import hashing as H
 from qualis.functions import text as T
 from qualis.functions.numbers import seconds_between
+from qualis.functions.stemmer import stem_tokens
 from qualis.operators import features as FT
 from qualis.operators.ordering import max_before
 from qualis.operators.ranking import with_position
-from qualis.operators.stems import stem_table, stemmed
+from qualis.operators.stems import stem_table
 from qualis.session import fresh_dir, materialize
 from qualis.sources.tables import (QUESTION_COLUMNS, distinct_question_rows, question_rows, questions_table, read_table,
                                    stop_words)
@@ -58,7 +59,8 @@ def filter_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stem_question_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stemmed(filter_stop_words(spark, tables_dir)).select("split", "Id", F.col("tokens").alias("stems"))
+    """Questions are stemmed where they are read: no tokens are shuffled."""
+    return filter_stop_words(spark, tables_dir).select("split", "Id", stem_tokens(F.col("tokens")).alias("stems"))
 
 
 def normalize_question_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,13 +267,14 @@ def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     and ``df`` count the stem; ``surface_terms`` is the number of distinct
     tokens that share it.  Capped like the frequency vocabulary.
 
-    Each distinct term is stemmed once and counted under its stem.
+    ``tf`` comes from the count of each distinct term, ``df`` from the stems of
+    each row.
     """
     docs = FT.load_documents(spark, tables_dir, split="train").where(F.col("label").isNotNull())
     stems = stem_table(docs)
     counts = docs.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
     merged = counts.join(stems, "term").groupBy("stem").agg(F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("surface_terms"))
-    rows = stemmed(docs).select(F.explode(F.array_distinct("tokens")).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("df"))
+    rows = docs.select(F.explode(F.array_distinct(stem_tokens(F.col("tokens")))).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("df"))
     ranked = with_position(merged.join(rows, "stem"), [F.desc("tf"), F.asc("stem")], "term_id")
     return materialize(ranked.where(F.col("term_id") < FT.MAX_VOCABULARY)
                        .select(F.col("term_id").cast("int"), "stem", "tf", "df", "surface_terms"))

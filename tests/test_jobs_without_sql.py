@@ -18,6 +18,11 @@ def test_stems_equal_python_stemmer_on_filtered_tokens(spark, small_dir):
         assert r["stems"] == [stem(t) for t in filtered[(r["split"], r["Id"])]]
 
 
+def test_tokens_are_stemmed_without_a_shuffle(spark, small_dir, capsys):
+    questions.stem_question_tokens(spark, str(small_dir)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_exported_stage_logs_round_trip(spark, small_dir, tmp_path):
     from qualis.operators import runlogs as R
     out = str(tmp_path / "export")

@@ -94,3 +94,11 @@ def test_stem_column_keeps_length(spark):
     from qualis.functions.stemmer import stem_tokens
     got = one(spark, stem_tokens(F.col("t")), ["running", "queries", "running"], "t array<string>")
     assert got == ["run", "queri", "run"]
+
+
+def test_stem_column_keeps_nulls_and_empty_lists(spark):
+    from qualis.functions.stemmer import stem_tokens
+    lists = [["running", "a"], None, [], ["boys", "running"]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "i int, t array<string>").coalesce(1)
+    got = [r[1] for r in rows.select("i", stem_tokens(F.col("t"))).orderBy("i").collect()]
+    assert got == [["run", "a"], None, [], ["boy", "run"]]
