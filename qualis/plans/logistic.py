@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.operators import features as FT
 from qualis.operators import metrics as M
-from qualis.session import materialize
+from qualis.operators.regression import fit_softmax, predicted
 
 
 def with_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -30,13 +29,13 @@ def classify_questions_logistic(spark: SparkSession, tables_dir: str, penalty: f
     """
     docs = FT.load_documents(spark, tables_dir).where(F.col("label").isNotNull())
     labels = FT.frequency_label_index(docs)
-    FT.number_of_classes(labels)
-    rows = with_vectors(docs, FT.frequency_vocabulary(docs)).join(F.broadcast(labels.drop("n")), "label", "left")
-    train = materialize(rows.where(F.col("split") == "train").select("label_index", "features"))
-    model = LogisticRegression(labelCol="label_index", family="multinomial", regParam=2 * penalty, elasticNetParam=0.0,
-                               standardization=False, maxIter=500, tol=1e-6).fit(train)
+    classes = FT.number_of_classes(labels)
+    vocab = FT.frequency_vocabulary(docs)
+    rows = with_vectors(docs, vocab)
+    train = rows.where(F.col("split") == "train").join(F.broadcast(labels.drop("n")), "label").select("label_index", "features")
+    weights, loss = fit_softmax(train, classes, vocab.count(), penalty)
+    counts = predicted(rows.where(F.col("split") == "valid").select("label", "features"), weights)
     names = F.broadcast(labels.select(F.col("label").alias("prediction"), F.col("label_index").alias("pred")))
-    confusion = (model.setPredictionCol("pred").transform(rows.where(F.col("split") == "valid"))
-                 .select("label", F.col("pred").cast("int")).join(names, "pred")
-                 .groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")))
-    return M.weighted_metrics(confusion, []).select(F.lit(float(model.summary.objectiveHistory[-1])).alias("loss"), "*")
+    confusion = (spark.createDataFrame(counts.map(lambda c: (*c[0], c[1])), "label string, pred int, n bigint")
+                 .join(names, "pred").select("label", "prediction", "n"))
+    return M.weighted_metrics(confusion, []).select(F.lit(loss).alias("loss"), "*")

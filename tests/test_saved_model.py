@@ -64,3 +64,23 @@ def test_logistic_loss_is_the_minimum(spark, tmp_path):
     loss = -np.log((p * y).sum(axis=1)).mean() + 0.05 * (w**2).sum()
     assert got["loss"] == pytest.approx(loss, rel=1e-3)
     assert got["accuracy"] == got["weighted_recall"]
+
+
+def test_rare_terms_take_no_more_steps(spark, monkeypatch):
+    from pyspark.ml.linalg import SparseVector
+
+    from qualis.operators import regression
+    monkeypatch.setattr(regression, "MAX_STEPS", 30)
+    # Made-up rows: two common terms, and one that no other row has.
+    rows = [(i % 2, SparseVector(402, [i % 2, 2 + i], [3.0, 1.0])) for i in range(400)]
+    train = spark.createDataFrame(rows, ["class", "features"])
+    weights, loss = regression.fit_softmax(train, 2, 402, 0.05)
+    _, lower = regression.minimize(lambda w: _softmax_loss(rows, w), weights, lambda _, g: float((g**2).sum()) < 1e-16)
+    assert loss == pytest.approx(lower, rel=1e-4)
+
+
+def _softmax_loss(rows, weights):
+    from qualis.operators.regression import blocks
+    loss, gradient = next(blocks(rows)).loss_and_gradient(weights)
+    free = np.hstack([weights[:, :-1], np.zeros((len(weights), 1))])
+    return loss / len(rows) + 0.05 * (free**2).sum(), gradient / len(rows) + 0.1 * free
