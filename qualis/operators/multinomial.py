@@ -25,17 +25,20 @@ so each grid value costs a few extra sums in the same pass instead of a refit.
 Many classes
 ------------
 Those sums are one expression for each class and grid value.  Beyond
-``SUMMED_CLASSES`` classes only the counts above 0 travel with each term, and a
-task adds up its questions as matrices: a term absent from a class adds
-``x_t ln a`` to it, which needs no row.
+``SUMMED_CLASSES`` classes a task adds up its questions as matrices, from the
+counts above 0 only: a term absent from a class adds ``x_t ln a`` to it, which
+needs no entry.  Each task holds the counts itself, so questions are read
+where they lie; counts too large for that travel with each term instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +76,67 @@ def fold_class_term_counts(train: DataFrame) -> DataFrame:
     return toks.groupBy("fold", "label_index", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def shared_term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(term, n, labels, counts)`` of questions that count in full under each of their ``tags``.
+
+    ``n`` counts a term once for each time it stands in a question, ``counts``
+    does so under each of the ``labels`` (their indexes) that it stands with.
+    Every task adds up its own questions, so a term comes in several rows, whose
+    numbers are to be summed.
+    """
+    names = pa.array([r["label"] for r in labels.orderBy("label_index").select("label").toLocalIterator()], pa.string())
+    width = len(names) + 1  # the last place counts a term whatever the tags
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        cells, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+        return cells, np.bincount(at, np.concatenate([n for _, n in parts]), len(cells)).astype(np.int64)
+
+    def rows(terms: dict[str, int], cells: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        whole = cells % width == width - 1
+        ends = np.flatnonzero(whole)
+        offsets = pa.array(np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(terms), pa.string()), pa.array(n[whole]),
+             pa.ListArray.from_arrays(offsets, pa.array((cells[~whole] % width).astype(np.int32))),
+             pa.ListArray.from_arrays(offsets, pa.array(n[~whole]))], names=["term", "n", "labels", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms: dict[str, int] = {}
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            length, tags = (pc.list_value_length(batch[c]).to_numpy() for c in ("tokens", "tags"))
+            for start, stop in _stretches(length * (tags + 1), MATRIX_CELLS):
+                part = batch.slice(start, stop - start)
+                words = part["tokens"].flatten().dictionary_encode()
+                numbers = np.array([terms.setdefault(t, len(terms)) for t in words.dictionary.to_pylist()], np.int64)
+                term = numbers[words.indices.to_numpy()] * width
+                size, label = length[start:stop], pc.index_in(part["tags"].flatten(), names).to_numpy()
+                asked = np.repeat(np.arange(len(part)), tags[start:stop])
+                under = term[_runs((np.cumsum(size) - size)[asked], size[asked])] + np.repeat(label, size[asked])
+                parts.append(np.unique(np.concatenate([term + width - 1, under]), return_counts=True))
+                if sum(len(c) for c, _ in parts) > MATRIX_CELLS:
+                    parts = [merged(parts)]
+                    if 2 * len(parts[0][0]) > MATRIX_CELLS:
+                        yield rows(terms, *parts[0])
+                        terms, parts = {}, []
+        if parts:
+            yield rows(terms, *merged(parts))
+
+    return docs.select("tokens", "tags").mapInArrow(count, "term string, n bigint, labels array<int>, counts array<bigint>")
+
+
+def _stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut rows of the given ``sizes`` into stretches that exceed ``limit`` by less than one row."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    return pairwise([0, *cuts.tolist(), len(sizes)])
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of each run, one run after the other."""
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
 def vocabulary_from_counts(counts: DataFrame, cap: int) -> DataFrame:
     """``(term_id, term, tf)``: terms by total count descending, ties by term, first ``cap``."""
     from qualis.operators.ranking import with_position
@@ -246,18 +310,59 @@ def _with_predictions(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _matrix_scores(rows: DataFrame, models: Models, grid: list[float], keys: list[str]) -> DataFrame:
-    """``keys + [model, copies, scores array[G][K]]`` for any number of classes.
+    """``keys + [model, copies, scores array[G][K]]`` for any number of classes."""
+    constants = {r["model"]: (np.array(r["lp"]), np.array(r["lz"])) for r in models.constants(grid).collect()}
+    held = F.filter(F.sequence(F.lit(0), F.lit(models.K - 1)), lambda k: F.get("T", k) > 0)
+    table = models.terms.select("model", "term", held.alias("at"), F.filter("T", lambda t: t > 0).alias("T"))
+    size = table.agg(F.sum(12 * F.size("at") + 64)).first()[0] or 0
+    row = F.struct(*keys).alias("row")
+    if size <= BROADCAST_BYTES // 4:  # every task of an executor has its own
+        scored = _scores_from_held_counts(rows.select(row, "model", "tokens"), table, constants, grid, models.K)
+    else:
+        scored = _scores_from_joined_counts(rows.select(row, "model", "tokens"), table, constants, grid, models.K, size <= BROADCAST_BYTES)
+    return (scored.groupBy("row", "model").agg(F.count(F.lit(1)).alias("copies"), F.first("scores").alias("scores"))
+            .select("row.*", "model", "copies", "scores"))
+
+
+def _scores_from_held_counts(rows: DataFrame, table: DataFrame, constants: dict, grid: list[float], K: int) -> DataFrame:
+    """``(row, model, scores)`` where each task looks up the terms of its questions in its own copy of ``table``."""
+    counts = table.toArrow()
+    sent = rows.sparkSession.sparkContext.broadcast({m: counts.filter(pc.field("model") == m) for m in constants})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = {}
+        for m, held in sent.value.items():
+            term, at, T = (held[c].combine_chunks() for c in ("term", "at", "T"))
+            sizes, T = pc.list_value_length(at).to_numpy(), T.flatten().to_numpy()
+            models[m] = term, np.cumsum(sizes) - sizes, sizes, at.flatten().to_numpy(), [_log_gain(T, a) for a in grid]
+        for batch in batches:
+            for m in batch["model"].unique().to_pylist():
+                terms, starts, sizes, at, gains = models[m]
+                part = batch.filter(pc.equal(batch["model"], m))
+                term = pc.fill_null(pc.index_in(part["tokens"].flatten(), terms), -1).to_numpy()
+                question = np.repeat(np.arange(len(part)), pc.list_value_length(part["tokens"]).to_numpy())[term >= 0]
+                term = term[term >= 0]
+                work = np.bincount(question, sizes[term], len(part)).astype(np.int64) + K * len(grid)
+                for start, stop in _stretches(work, MATRIX_CELLS):
+                    first, last = np.searchsorted(question, [start, stop])
+                    asked, found = question[first:last] - start, term[first:last]
+                    places = _runs(starts[found], sizes[found])
+                    total = np.bincount(asked, minlength=stop - start)
+                    scores = _class_scores(np.repeat(asked * K, sizes[found]) + at[places], None, [g[places] for g in gains], total,
+                                           *(np.broadcast_to(c, (stop - start, *c.shape)) for c in constants[m]), grid)
+                    yield _score_batch(part["row"].slice(start, stop - start), part["model"].slice(start, stop - start), scores)
+
+    return rows.mapInArrow(score, _score_schema(rows))
+
+
+def _scores_from_joined_counts(rows: DataFrame, table: DataFrame, constants: dict, grid: list[float], K: int, fits: bool) -> DataFrame:
+    """``(row, model, scores)`` where each term of a question brings its counts along.
 
     The rows of a question's terms stay together, its row without a term coming
     last, so a task can add them up as they pass.
     """
-    K, constants = models.K, {r["model"]: (np.array(r["lp"]), np.array(r["lz"])) for r in models.constants(grid).collect()}
-    held = F.filter(F.sequence(F.lit(0), F.lit(K - 1)), lambda k: F.get("T", k) > 0)
-    table = models.terms.select("model", "term", held.alias("at"), F.filter("T", lambda t: t > 0).alias("T"))
-    numbered = rows.withColumn("number", F.monotonically_increasing_id()).withColumn("row", F.struct(*keys))
-    entries = term_entries(numbered, "number", "row", "model")
-    size = table.agg(F.sum(12 * F.size("at") + 64)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    entries = term_entries(rows.withColumn("number", F.monotonically_increasing_id()), "number", "row", "model")
+    if fits:
         joined = entries.join(F.broadcast(table), ["model", "term"], "left")
     else:
         joined = entries.join(table, ["model", "term"], "left").repartition("number").sortWithinPartitions("number", F.col("term").asc_nulls_last())
@@ -287,30 +392,51 @@ def _matrix_scores(rows: DataFrame, models: Models, grid: list[float], keys: lis
         entry = part.filter(pa.array(known))
         sizes = entry["at"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
         times = entry["n"].to_numpy()
-        total = np.bincount(question[known], times, minlength=last.sum())[:, None]
+        total = np.bincount(question[known], times, minlength=last.sum())
         cell = np.repeat(question[known] * K, sizes) + entry["at"].combine_chunks().flatten().to_numpy()
         counts, weight = entry["T"].combine_chunks().flatten().to_numpy(), np.repeat(times, sizes)
-
-        def sums(values: np.ndarray) -> np.ndarray:
-            return np.bincount(cell, values, minlength=len(total) * K).reshape(-1, K)
-
         model = part["model"].to_numpy()[last]
         prior, scale = (np.stack([constants[m][i] for m in model]) for i in (0, 1))
-        scores = np.empty((len(total), len(grid), K))
-        for g, a in enumerate(grid):
-            absent = np.log(a) if a else 0.0
-            body = sums(weight * (np.log(counts + a) - absent)) + total * absent - np.where(total > 0, total * scale[:, g], 0)
-            impossible = sums(weight) < total if not a else False  # a term that the class never had
-            scores[:, g] = prior[:, g] + np.where(impossible, NEG_INF, body)
-        offsets = [pa.array(np.arange(n + 1, dtype=np.int32) * size) for n, size in ((len(total) * len(grid), K), (len(total), len(grid)))]
-        nested = pa.ListArray.from_arrays(offsets[1], pa.ListArray.from_arrays(offsets[0], pa.array(scores.ravel())))
-        return pa.RecordBatch.from_arrays([part["row"].combine_chunks().filter(pa.array(last)), pa.array(model, pa.int32()), nested],
-                                          names=["row", "model", "scores"])
-
-    kind = dict(slim.dtypes)["row"]
-    return (slim.mapInArrow(add, f"row {kind}, model int, scores array<array<double>>")
-            .groupBy("row", "model").agg(F.count(F.lit(1)).alias("copies"), F.first("scores").alias("scores"))
-            .select("row.*", "model", "copies", "scores"))
+        scores = _class_scores(cell, weight, [weight * _log_gain(counts, a) for a in grid], total, prior, scale, grid)
+        return _score_batch(part["row"].combine_chunks().filter(pa.array(last)), pa.array(model, pa.int32()), scores)
+
+    return slim.mapInArrow(add, _score_schema(rows))
+
+
+def _log_gain(counts: np.ndarray, a: float) -> np.ndarray:
+    """What a term that a class has adds to its score, beyond one that it lacks (``ln a``, or 0 without smoothing)."""
+    return np.log(counts + a) - (np.log(a) if a else 0.0)
+
+
+def _class_scores(cell: np.ndarray, weight: np.ndarray | None, gains: list[np.ndarray], total: np.ndarray, prior: np.ndarray,
+                  scale: np.ndarray, grid: list[float]) -> np.ndarray:
+    """``scores[question, grid value, class]`` from the ``gains`` of each ``cell``, numbered by question and class.
+
+    ``weight`` tells how often a cell's term occurs (``None``: once), ``total``
+    the vocabulary terms of each question.
+    """
+    K, total = prior.shape[-1], total[:, None]
+
+    def sums(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(cell, values, minlength=len(total) * K).reshape(-1, K)
+
+    scores = np.empty((len(total), len(grid), K))
+    for g, a in enumerate(grid):
+        body = sums(gains[g]) + total * (np.log(a) if a else 0.0) - np.where(total > 0, total * scale[:, g], 0)
+        impossible = sums(weight) < total if not a else False  # a term that the class never had
+        scores[:, g] = prior[:, g] + np.where(impossible, NEG_INF, body)
+    return scores
+
+
+def _score_schema(rows: DataFrame) -> str:
+    return f"row {dict(rows.dtypes)['row']}, model int, scores array<array<double>>"
+
+
+def _score_batch(row: pa.Array, model: pa.Array, scores: np.ndarray) -> pa.RecordBatch:
+    n, G, K = scores.shape
+    offsets = [pa.array(np.arange(n + 1, dtype=np.int32) * size) for n, size in ((n * G, K), (n, G))]
+    nested = pa.ListArray.from_arrays(offsets[1], pa.ListArray.from_arrays(offsets[0], pa.array(scores.ravel())))
+    return pa.RecordBatch.from_arrays([row, model, nested], names=["row", "model", "scores"])
 
 
 def argmax(scores: Column) -> Column:

@@ -102,14 +102,16 @@ def suggest_tags(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     words = FT.word_list(stop_words(spark, tables_dir), lowercase=True)
     known = distinct_question_rows(spark, tables_dir, "train", spread_scan=True).drop("copies").withColumn("tags", tag_list())
     docs = FT.ascii_documents(known.where(F.size("tags") > 0), words)
-    vocab = NB.vocabulary_from_counts(FT.term_entries(docs).where("term IS NOT NULL"), FT.MAX_VOCABULARY)
-    tagged = docs.select(F.lit("train").alias("split"), "tokens", F.explode("tags").alias("label"))
-    labels = FT.alphabetical_label_index(tagged)
-    train = NB.labelled_training(tagged, labels, folds=1)
-    model = NB.ModelSet(materialize(NB.fold_class_term_counts(train)), NB.class_rows(train), vocab, FT.number_of_classes(labels), folds=1)
+    labels = FT.alphabetical_label_index(docs.select("split", F.explode("tags").alias("label")))
+    classes = FT.number_of_classes(labels)
+    counts = materialize(NB.shared_term_counts(docs, labels))
+    vocab = NB.vocabulary_from_counts(counts, FT.MAX_VOCABULARY)
+    by_tag = counts.select("term", F.inline(F.arrays_zip(F.col("labels").alias("label_index"), F.col("counts").alias("n"))))
+    rows = labels.select(F.lit(0).alias("fold"), "label_index", F.col("n").alias("n_c"))
+    model = NB.ModelSet(by_tag, rows, vocab, classes, folds=1)
     asked = FT.ascii_documents(question_rows(spark, tables_dir, "valid").withColumn("tags", tag_list()), words)
     scored = NB.score_rows(asked.withColumn("model", F.lit(NB.FULL_MODEL)), model, [1.0], ["Id", "tags"])
-    ranked = F.array_sort(F.transform(F.col("scores")[0], lambda s, i: F.struct((-F.round(s, 6)).alias("worse"), i.alias("label_index"))))
+    ranked = F.sort_array(F.transform(F.col("scores")[0], lambda s, i: F.struct((-F.round(s, 6)).alias("worse"), i.alias("label_index"))))
     return (scored.select("Id", "tags", F.posexplode(F.slice(ranked, 1, k)).alias("at", "found"))
             .join(F.broadcast(labels), F.col("found.label_index") == F.col("label_index"))
             .select("Id", (F.col("at") + 1).cast("int").alias("rank"), F.col("label").alias("tag"),

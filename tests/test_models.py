@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,34 @@ def test_any_number_of_classes_scores_alike(spark, small_dir, monkeypatch, fits)
         assert a[:4] == b[:4] and all(_close(x, y, 1e-6) for x, y in zip(a["scores"], b["scores"], strict=True))
 
 
+def test_many_classes_are_scored_where_the_text_is_read(spark, toy, monkeypatch, capsys):
+    from qualis.operators import multinomial as NB
+    monkeypatch.setattr(NB, "SUMMED_CLASSES", 1)
+    fit = classify.fit_and_score(spark, toy, grid=[1.0], folds=1)
+    asked = fit.docs.where("split = 'valid'").withColumn("model", F.lit(NB.FULL_MODEL))
+    NB.score_rows(asked, fit.models, [1.0], ["Id"]).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan and "Join" not in plan  # no row for each term
+
+
+@pytest.mark.parametrize("cells", [1, 12, 1 << 22])
+def test_terms_are_counted_under_every_tag(spark, monkeypatch, cells):
+    from qualis.operators import multinomial as NB
+    monkeypatch.setattr(NB, "MATRIX_CELLS", cells)
+    # Made-up questions: one without a word, some words repeated.
+    docs = [(["x", "y", "x"], ["a", "b"]), ([], ["a"]), (["y"], ["c"]), (["z", "x"], ["b", "c", "a"])]
+    labels = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "label string, label_index int")
+    got = NB.shared_term_counts(spark.createDataFrame(docs, "tokens array<string>, tags array<string>").coalesce(1), labels).collect()
+    every, tagged = Counter(), Counter()
+    for r in got:
+        every[r["term"]] += r["n"]
+        for label, n in zip(r["labels"], r["counts"], strict=True):
+            tagged[r["term"], "abc"[label]] += n
+    assert every == Counter(t for tokens, _ in docs for t in tokens)
+    assert tagged == Counter((t, tag) for tokens, tags in docs for t in tokens for tag in tags)
+    assert cells < 1 << 22 or len(got) == 3  # a task sends each term once, not once for each tag
+
+
 def test_a_thousand_classes_are_tuned(spark, tmp_path):
     # Made-up questions: each class has a word of its own.
     rows = [(i, f"word{i % 1000} common", "", "<a>", T0, f"class{i % 1000}") for i in range(6_000)]
