Gather a question's terms as they pass, without sorting

Symptom: dense_term_rows spilled to disk. Each task sorted a row for every term of its questions to bring them together again.
Evidence: over 1.2 million questions (0.7 GB) one stage spilled 368 MB to disk (4.7 GB in memory) and shuffled 467 MB; the plan aggregated rows that already lay side by side.
Fix: the vocabulary is broadcast, so the terms of a question stay together; gathered_terms now adds them up batch by batch, with no aggregation, sort or shuffle. Uncapped vocabularies are grouped as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1876 -> 1349 s, shuffle 0.83 -> 0.05 GB, spill 0.36 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 57 -> 72 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9056 -> 7776 s, shuffle 4.91 -> 0.24 GB, spill 2.63 -> 0.00 GB, read 9.05 -> 9.05 GB, longest task 71 -> 109 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1777 -> 1574 s, shuffle 0.83 -> 0.05 GB, spill 0.36 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 56 -> 72 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,10 @@ table, numbered once and kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,17 +194,47 @@ def document_terms(docs: DataFrame, vocab: DataFrame, capped: bool = True) -> Da
 def gathered_terms(docs: DataFrame, vocab: DataFrame, capped: bool = True) -> DataFrame:
     """``(split, Id, label, pairs)``: each question's vocabulary terms as ``(term_id, tf)``, ascending.
 
-    ``docs`` has one row per question.  Only term numbers and counts are
-    shuffled; a question without vocabulary terms has no pairs.
+    ``docs`` has one row per question; one without vocabulary terms has no
+    pairs.  The (capped) vocabulary is broadcast, which leaves the terms of a
+    question together, so they are gathered as they pass: nothing is shuffled,
+    sorted or held beyond a batch.  Otherwise term numbers and counts are
+    grouped by question.
     """
     v = vocab.select("term", "term_id")
     known = (term_entries(docs, "split", "Id", "label").join(F.broadcast(v) if capped else v, "term", "left")
              .where("term_id IS NOT NULL OR term IS NULL"))
+    if capped:
+        last = F.col("term").isNull()
+        question = [F.when(last, F.col(c)).alias(c) for c in ("split", "Id", "label")]
+        kinds = ", ".join(f"{c} {kind}" for c, kind in docs.select("split", "Id", "label").dtypes)
+        return known.select(*question, last.alias("last"), "term_id", F.col("n").alias("tf")).mapInArrow(
+            _gather, f"{kinds}, pairs array<struct<term_id: int, tf: int>>")
     pair = F.when(F.col("term_id").isNotNull(), F.struct("term_id", F.col("n").alias("tf")))
     return known.select("split", "Id", "label", pair.alias("pair")).groupBy("split", "Id", "label").agg(
         F.array_sort(F.collect_list("pair")).alias("pairs"))
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each question, from a row for each of its terms and a last one that holds the question's own columns."""
+    begun: list[pa.RecordBatch] = []  # of the question that goes on in the next batch
+    for batch in batches:
+        ends = np.flatnonzero(batch["last"].to_numpy(zero_copy_only=False))
+        if not len(ends):
+            begun.append(batch)
+            continue
+        cut = int(ends[-1]) + 1
+        rows = pa.concat_batches([*begun, batch.slice(0, cut)])
+        begun = [batch.slice(cut)]
+        last = rows["last"].to_numpy(zero_copy_only=False)
+        terms, questions = rows.filter(pa.array(~last)), rows.filter(rows["last"])
+        question = (np.cumsum(last) - last)[~last]
+        pairs = pa.StructArray.from_arrays([terms["term_id"], terms["tf"]], ["term_id", "tf"])
+        ordered = pairs.take(pa.array(np.lexsort((terms["term_id"].to_numpy(), question))))
+        offsets = np.searchsorted(question, np.arange(len(questions) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*(questions[c] for c in ("split", "Id", "label")), pa.ListArray.from_arrays(pa.array(offsets), ordered)],
+                                         names=["split", "Id", "label", "pairs"])
+
+
 def question_features(docs: DataFrame, vocab: DataFrame, labels: DataFrame, capped: bool = True) -> DataFrame:
     """One row per question: ``split, Id, label_index, term_ids, counts``, the last two ordered by term id."""
     lab = F.broadcast(labels.select("label", "label_index"))

@@ -155,3 +155,29 @@ def test_a_saved_gaussian_model_predicts_without_training_questions(spark, small
         (tmp_path / "only").mkdir(exist_ok=True)
         (tmp_path / "only" / f"{table}.parquet").symlink_to(small_dir / f"{table}.parquet")
     assert sorted(gaussian.predict_with_saved_gaussian_model(spark, str(tmp_path / "only"), str(tmp_path / "model")).collect()) == fitted
+
+
+@pytest.fixture
+def question_folder(spark, tmp_path):
+    """Questions with copies, without text, label or known terms; Arrow batches of three rows cut most of them."""
+    train = [question(*q) for q in [(1, "b a b the", "HQ"), (1, "b a b the", "HQ"), (2, "c b", "LQ_EDIT"), (3, None, "HQ"), (4, "the", "HQ"), (5, "a zeta", None)]]
+    valid = [question(*q) for q in [(1, "c c x b", "new"), (2, "", "LQ_EDIT")]]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    yield write_tables(spark, tmp_path, {"train_questions": (train, QUESTIONS), "valid_questions": (valid, QUESTIONS),
+                                         "stop_words": ([(1, "the")], "line_no int, word string")})
+    spark.conf.set(batch, before)
+
+
+def gathered_without_sorting(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" not in plan and "Sort" not in plan
+
+
+def test_dense_rows_hold_no_more_than_a_batch(spark, question_folder):
+    found = questions.dense_term_rows(spark, question_folder)
+    assert gathered_without_sorting(found)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        ("train", 1, [2, 1, 0], "HQ"), ("train", 2, [1, 0, 1], "LQ_EDIT"), ("train", 3, [0, 0, 0], "HQ"), ("train", 4, [0, 0, 0], "HQ"),
+        ("train", 5, [0, 1, 0], None), ("valid", 1, [1, 0, 2], "new"), ("valid", 2, [0, 0, 0], "LQ_EDIT")]
