Take CSV files without a schema apart once

Symptom: classify_own_question_files read and parsed its CSV files again for every step: to find the types, number the classes, count terms, count classes and predict.
Evidence: over 0.09 GB of questions (200,000) it read 9.8 million rows, nearly all of them lines of the files, with nine Python passes over them; parsing took most of the time.
Fix: read_csv needs a pass over all fields to find their types, so it now stores the fields by column first; types and all later steps read only the columns they need from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 1043 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 8.30 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7210 -> 4546 s, shuffle 0.44 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 75.22 -> 49.94 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 105 -> 107 MB; with hot keys, at 1 GB of input CPU 1507 -> 1030 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 8.29 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from qualis.session import materialize, ship_package
+from qualis.session import fresh_dir, materialize, ship_package
 
 WHOLE, EDGE, FIRST = 0, 1, 2  # a record inside one block, part of one that crosses blocks, (the start of) a file's first
 PIECES = "kind int, file int, block int, starts boolean, record string"
@@ -163,7 +163,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, o
 
     With a ``schema`` columns are taken by position; without one they are named
     by the header, which must then be the same in all files, and their types
-    are found by :func:`inferred`, except for the columns in ``text``.
+    are found by :func:`inferred`, except for the columns in ``text``.  As that
+    takes a pass of its own, the fields are first stored by column in the shared
+    folder, so that the files are taken apart once however often rows are read.
     ``options`` are those of Spark's CSV reader.  An empty field is null.
     """
     records, headers = csv_records(spark, path)
@@ -175,8 +177,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, o
         raise ValueError(f"the files under {path} have {'different headers' if headers else 'no header'}")
     names = header_names(spark, headers[0], options)
     fields = ", ".join(f"c{i} string" for i in range(len(names)))
-    rows = records.select(F.from_csv("record", fields, options).alias("r"))
-    return inferred(rows.select(*[F.col(f"r.c{i}").alias(name) for i, name in enumerate(names)]), text)
+    stored = fresh_dir(spark, "csv-fields")
+    records.select(F.from_csv("record", fields, options).alias("r")).select("r.*").write.parquet(stored)
+    rows = spark.read.schema(fields).parquet(stored)
+    return inferred(rows.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(names)]), text)
 
 
 def header_names(spark: SparkSession, header: str, options: dict) -> list[str]:

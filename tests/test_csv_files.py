@@ -91,3 +91,11 @@ def test_names_and_order_of_columns_never_change_a_prediction(spark, tmp_path):
     assert found.columns == ["rated", "no", "extra", "prediction"]
     expected = {r["Id"]: r["prediction"] for r in classify.score_questions_multinomial(spark, folder).collect()}
     assert {r["no"]: r["prediction"] for r in found.collect()} == expected
+
+
+def test_files_are_taken_apart_once(spark, tmp_path):
+    write(tmp_path / "a.csv", ["n", "text"], [(1, "a\nb"), (2, None), (2, None)])
+    found = read_csv(spark, str(tmp_path / "a.csv"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "Scan text" not in plan
+    assert sorted(map(repr, map(tuple, found.collect()))) == ["(1, 'a\\nb')", "(2, None)", "(2, None)"]
