@@ -181,3 +181,11 @@ def test_dense_rows_hold_no_more_than_a_batch(spark, question_folder):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
         ("train", 1, [2, 1, 0], "HQ"), ("train", 2, [1, 0, 1], "LQ_EDIT"), ("train", 3, [0, 0, 0], "HQ"), ("train", 4, [0, 0, 0], "HQ"),
         ("train", 5, [0, 1, 0], None), ("valid", 1, [1, 0, 2], "new"), ("valid", 2, [0, 0, 0], "LQ_EDIT")]
+
+
+def test_features_hold_no_more_than_a_batch(spark, question_folder):
+    found = questions.featurize_questions(spark, question_folder)
+    assert gathered_without_sorting(found)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        ("train", 1, 0, [0, 1], [2, 1]), ("train", 2, 1, [0, 2], [1, 1]), ("train", 3, 0, [], []), ("train", 4, 0, [], []),
+        ("train", 5, None, [1], [1]), ("valid", 1, None, [0, 2], [1, 2]), ("valid", 2, 1, [], [])]
