Fill dense term rows by runs of zeros instead of maps

Symptom: dense_term_rows spent much of its time on filling each question's row of 1000 counts.
Evidence: over 200,000 questions the stage that fills the rows took 218 CPU seconds; each row was built by merging two maps.
Fix: entries come in order, so each is now put after the zeros of the terms it skips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1876 -> 1349 s, shuffle 0.83 -> 0.05 GB, spill 0.36 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 57 -> 72 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9056 -> 7776 s, shuffle 4.91 -> 0.24 GB, spill 2.63 -> 0.00 GB, read 9.05 -> 9.05 GB, longest task 71 -> 109 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1777 -> 1574 s, shuffle 0.83 -> 0.05 GB, spill 0.36 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 56 -> 72 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -115,15 +115,16 @@ def document_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_term_rows(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     """Counts of the ``k`` most frequent vocabulary terms as a dense ``array<int>`` per question.
 
-    Only the sparse counts are shuffled; each question's dense row is filled
-    in place from its own (at most ``k``) entries.
+    Each question's dense row is filled in place: before each of its (at most
+    ``k``) entries come the zeros of the terms that it lacks.
     """
     top = frequency_vocabulary(spark, tables_dir).where(F.col("term_id") < k)
     kk = min(k, top.count())
-    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(kk - 1)), F.array_repeat(F.lit(0), kk)) if kk else F.create_map().cast("map<int,int>")
-    filled = F.map_zip_with(zeros, F.map_from_entries("pairs"), lambda _, z, c: F.coalesce(c, z))
+    end = F.array(F.struct(F.lit(kk).alias("term_id"), F.lit(0).alias("tf")))  # brings the zeros after the last entry
+    runs = F.zip_with(F.concat("pairs", end), F.concat(F.array(F.lit(-1)), "pairs.term_id"),
+                      lambda pair, before: F.concat(F.array_repeat(F.lit(0), pair["term_id"] - before - 1), F.array(pair["tf"])))
     return FT.gathered_terms(_per_question_docs(spark, tables_dir), top).select(
-        "split", "Id", F.map_values(filled).cast("array<int>").alias("counts"), "label")
+        "split", "Id", F.slice(F.flatten(runs), 1, kk).alias("counts"), "label")
 
 
 def frequency_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
